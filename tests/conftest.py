@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -59,6 +60,10 @@ def _norm(value, digits):
         return tuple(sorted((k, _norm(v, digits)) for k, v in value.items()))
     if hasattr(value, "asDict"):
         return _norm(tuple(value), digits)
+    if isinstance(value, datetime.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return value.isoformat()
     if hasattr(value, "isoformat"):
         return value.isoformat()
     return value
