@@ -62,6 +62,16 @@ def fit_with_overrides(estimator, df: DataFrame, *param_maps: dict):
     return model, effective
 
 
+def keep_model(model, path: str):
+    """Save a fitted model (or pipeline model) to ``path`` and return the saved copy.
+
+    The copy carries parameters and weights only, not the training summary, which
+    holds a reference to the session; scoring tasks therefore ship the weights alone.
+    """
+    model.write().overwrite().save(path)
+    return type(model).load(path)
+
+
 def text_classifier(num_buckets: int = 1000, max_iter: int = 10, reg_param: float = 0.001,
                     text_col: str = "text", label_col: str = "label") -> Pipeline:
     """Tokenize (a missing text is empty), hash term counts, fit logistic regression.

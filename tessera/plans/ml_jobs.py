@@ -199,6 +199,7 @@ def param_override_fit(spark: SparkSession, data_dir: str):
     first = {lr.maxIter: 30}
     second = {lr.regParam: 0.1, lr.threshold: 0.55, lr.probabilityCol: "my_probability"}
     model, effective = classify.fit_with_overrides(lr, points, first, second)
+    model = classify.keep_model(model, scratch_path(spark, "override-model"))
     scored = classify.score_above(model, points, "row_id", probability_col="my_probability",
                                   threshold=effective["threshold"])
     return scored, effective
@@ -276,7 +277,8 @@ WHERE f_measure = (SELECT max(f_measure) FROM g)
 def text_classifier_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the text chain on labelled texts and score the unlabelled ones."""
     texts = spread(load(spark, data_dir, "labeled_texts"))
-    model = classify.text_classifier().fit(texts.where(F.col("label").isNotNull()))
+    fitted = classify.text_classifier().fit(texts.where(F.col("label").isNotNull()))
+    model = classify.keep_model(fitted, scratch_path(spark, "text-classifier"))
     return classify.score_above(model, texts.where(F.col("label").isNull()), "text_id")
 
 
@@ -297,7 +299,8 @@ def passenger_survival(spark: SparkSession, data_dir: str, out_dir: str | None =
         complete = complete & F.col(c).isNotNull()
     usable = spread(passengers.where(complete).withColumn("label", F.col("survived").cast("double")))
     left_out = passengers.where(~complete).agg(F.count(F.lit(1)).alias("rows_left_out"))
-    model = classify.tabular_classifier(PASSENGER_FEATURES, "label").fit(usable.where(F.col("label").isNotNull()))
+    fitted = classify.tabular_classifier(PASSENGER_FEATURES, "label").fit(usable.where(F.col("label").isNotNull()))
+    model = classify.keep_model(fitted, scratch_path(spark, "passenger-model"))
     scored = classify.score_above(model, usable.where(F.col("label").isNull()), "passenger_id",
                                   prediction_type="int").withColumnRenamed("prediction", "survived")
     target = out_dir or scratch_path(spark, "passenger-predictions")

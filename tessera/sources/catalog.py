@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 GLOBAL_VIEW_DATABASE = "global_temp"
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -47,13 +48,16 @@ def create_table_if_absent(spark: SparkSession, name: str, columns_ddl: str,
 def load_delimited(spark: SparkSession, table: str, path: str, sep: str = "\x01") -> None:
     """Append the rows of delimited text files to ``table``; each load appends.
 
-    Fields are read with the table's own schema (an empty field is a missing value),
-    and written with ``insertInto``, which matches columns by position.
+    Each line is split at every ``sep``; fields go to the table's columns by position,
+    an empty field is a missing value and a missing trailing field is null. Quotes and
+    white space are ordinary characters, and a line of empty fields still loads as a
+    row. Values are cast to the table's column types.
     """
     schema = spark.table(_checked(table)).schema
-    rows = (spark.read.option("sep", sep).option("header", "false")
-                 .option("mode", "PERMISSIVE").schema(schema).csv(path))
-    rows.write.insertInto(table)
+    fields = F.split(F.col("value"), re.escape(sep), -1)
+    columns = [F.nullif(F.get(fields, i), F.lit("")).cast(f.dataType).alias(f.name)
+               for i, f in enumerate(schema.fields)]
+    spark.read.text(path).select(*columns).write.insertInto(table)
 
 
 def table_row_count(spark: SparkSession, table: str) -> DataFrame:
