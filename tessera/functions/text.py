@@ -61,14 +61,3 @@ def name_label(name: Column) -> Column:
     """``Name: <name>`` with a missing name printed as ``null``."""
     return F.concat(F.lit("Name: "), null_as_text(name))
 
-
-def split_space_words(line: str | None) -> list[str] | None:
-    """Plain-Python form of :func:`space_split`, for user functions that run per row."""
-    if line is None:
-        return None
-    if line == "":
-        return [""]
-    stripped = line.rstrip(" ")
-    if stripped == "":
-        return []
-    return stripped.split(" ")

@@ -139,13 +139,17 @@ SELECT h.hour, coalesce(l.total, []::DOUBLE[]) AS total FROM h LEFT JOIN l ON h.
 
 # --- LIBSVM points and elastic-net fits ----------------------------------------------
 
-def libsvm_read(spark: SparkSession, data_dir: str, num_features: int = SVM_FEATURES) -> DataFrame:
+def parse_points(points: DataFrame, num_features: int = SVM_FEATURES) -> DataFrame:
     """LIBSVM lines parsed into label, size and 0-based sparse indices and values."""
-    points = load(spark, data_dir, "svm_points")
     parsed = points.select("point_id", files.parse_libsvm_lines(F.col("line"), num_features).alias("p"))
     return parsed.select("point_id", "p.label", "p.size", "p.indices", "p.values")
 
 
+def libsvm_read(spark: SparkSession, data_dir: str, num_features: int = SVM_FEATURES) -> DataFrame:
+    """LIBSVM lines parsed into label, size and 0-based sparse indices and values."""
+    return parse_points(load(spark, data_dir, "svm_points"), num_features)
+
+
 LIBSVM_SQL = """
 WITH t AS (SELECT point_id, string_split(trim(line), ' ') AS tok FROM svm_points)
 SELECT point_id, tok[1]::DOUBLE AS label, 400 AS size,
@@ -157,9 +161,9 @@ FROM t
 
 def svm_training_points(spark: SparkSession, data_dir: str, num_features: int = SVM_FEATURES) -> DataFrame:
     """``(label, features)`` from the LIBSVM lines, ready for a classifier."""
-    parsed = libsvm_read(spark, data_dir, num_features)
-    return spread(parsed.select("label", features.dense_from_sparse(
-        F.col("indices"), F.col("values"), num_features).alias("features")))
+    parsed = parse_points(spread(load(spark, data_dir, "svm_points")), num_features)
+    return features.with_dense_vector(parsed, "indices", "values", num_features, "features").select(
+        "label", "features")
 
 
 ELASTIC_NET = {"maxIter": 10, "regParam": 0.3, "elasticNetParam": 0.8}

@@ -5,7 +5,7 @@ import operator
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.functions.text import space_split, split_space_words
+from tessera.functions.text import space_split
 from tessera.operators import udfs
 from tessera.plans import udf_jobs as uj
 from tests.conftest import assert_matches_sql, rows_of
@@ -27,10 +27,30 @@ def test_udf_job_matches_sql(spark, job, sql, folder, request):
     assert_matches_sql(job(spark, data_dir), sql, data_dir, digits=6)
 
 
-@pytest.mark.parametrize("line", ["", " ", "   ", "a", " a", "a ", "a  b", "\ta b\t ", "x y  "])
-def test_python_split_matches_column_split(spark, line):
+EDGE_LINES = ["", " ", "   ", "a", " a", "a ", "a  b", "\ta b\t ", "x y  ", "\u00e9t\u00e9 \U0001F600", "  lead"]
+
+
+def java_space_split(line):
+    """Plain-Python model of splitting at single spaces with trailing empties dropped."""
+    if line == "":
+        return [""]
+    parts = line.split(" ")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+@pytest.mark.parametrize("line", EDGE_LINES)
+def test_column_split_matches_model(spark, line):
     got = spark.createDataFrame([(line,)], "line string").select(space_split(F.col("line"))).first()[0]
-    assert got == split_space_words(line)
+    assert got == java_space_split(line)
+
+
+def test_table_function_matches_model(spark):
+    lines = spark.createDataFrame(list(enumerate(EDGE_LINES)), "line_id bigint, line string")
+    got = sorted(map(tuple, udfs.flat_map_words(spark, lines).collect()))
+    want = sorted((i, w) for i, line in enumerate(EDGE_LINES) for w in java_space_split(line))
+    assert got == want
 
 
 def test_fold_does_not_depend_on_partitioning(spark):
