@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.running import running_totals
+from tessera.operators.running import range_bounds, running_totals
 
 
 def score_counts(df: DataFrame, score: str, label: str) -> DataFrame:
@@ -27,7 +27,8 @@ def score_counts(df: DataFrame, score: str, label: str) -> DataFrame:
 def cumulative_counts(df: DataFrame, score: str, label: str) -> DataFrame:
     """Per distinct score, descending: ``cum_pos`` and ``cum_neg`` at or above it, its
     rank ``cum_one`` (1 for the top score) and the totals ``P`` and ``N``."""
-    running = running_totals(score_counts(df, score, label), "score", ("pos", "neg", "one"))
+    bounds = range_bounds(df.where(F.col(label).isNotNull()), score)
+    running = running_totals(score_counts(df, score, label), "score", ("pos", "neg", "one"), bounds=bounds)
     return running.withColumnsRenamed({"total_pos": "P", "total_neg": "N", "total_one": "D"})
 
 
@@ -50,8 +51,8 @@ def roc_curve(df: DataFrame, score: str, label: str) -> DataFrame:
 def area_under_roc(df: DataFrame, score: str, label: str) -> DataFrame:
     """Trapezoid area under the exact ROC curve: the chance that a random positive
     outranks a random negative, ties counting one half. Null without both classes."""
-    counts = score_counts(df, score, label)
-    cum = running_totals(counts, "score", ("pos",), descending=True)
+    bounds = range_bounds(df.where(F.col(label).isNotNull()), score)
+    cum = running_totals(score_counts(df, score, label), "score", ("pos",), bounds=bounds)
     area = cum.agg(F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2.0)).alias("_a"),
                    F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
     both = (F.col("_p") > 0) & (F.col("_n") > 0)

@@ -27,16 +27,29 @@ def _range_id(order_col: str, bounds: list[float], descending: bool):
     return functools.reduce(operator.add, [t.cast("int") for t in tests])
 
 
+def range_bounds(df: DataFrame, col: str, ranges: int = DEFAULT_RANGES,
+                 relative_error: float = 0.001) -> list[float]:
+    """Approximate quantiles of ``col`` that cut it into about ``ranges`` value ranges.
+
+    One scan with a mergeable sketch per task; no shuffle and no sort.
+    """
+    probabilities = [i / ranges for i in range(1, ranges)]
+    return sorted(set(df.where(F.col(col).isNotNull()).approxQuantile(col, probabilities, relative_error)))
+
+
 def running_totals(df: DataFrame, order_col: str, value_cols: tuple[str, ...],
                    descending: bool = True, ranges: int = DEFAULT_RANGES,
-                   relative_error: float = 0.001) -> DataFrame:
+                   relative_error: float = 0.001, bounds: list[float] | None = None) -> DataFrame:
     """Add ``cum_<col>`` (inclusive running sum in the order of ``order_col``) and
     ``total_<col>`` (sum over all rows) for each of ``value_cols``.
 
     The values of ``order_col`` must be distinct (for example, after a ``groupBy``).
+    ``bounds`` may be computed beforehand from the raw values (see :func:`range_bounds`),
+    which spares a second evaluation of ``df``.
     """
-    probabilities = [i / ranges for i in range(1, ranges)]
-    bounds = sorted(set(df.approxQuantile(order_col, probabilities, relative_error)))
+    if bounds is None:
+        bounds = range_bounds(df, order_col, ranges, relative_error)
+    bounds = sorted(bounds)
     if descending:
         bounds = sorted(bounds, reverse=True)
     ranged = df.withColumn("_range", _range_id(order_col, bounds, descending))

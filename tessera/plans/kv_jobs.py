@@ -46,11 +46,16 @@ FIRST_ROWS_SQL = "SELECT key, value, weight FROM kv_lookup ORDER BY key LIMIT 5"
 
 
 def kv_small_keys_sorted(spark: SparkSession, data_dir: str, below: int = 10) -> DataFrame:
-    """Records with key below ``below``, ascending by key, each with a printable label."""
+    """Records with key below ``below``, ascending by key, each with a printable label.
+
+    Rows of equal key may come in any order, so a seeded random tiebreaker is added to
+    the sort: the range partitioner can then split a key that holds a large share of
+    the rows over several tasks instead of sending all of it to one.
+    """
     records = load(spark, data_dir, "kv_records")
     return (records.where(F.col("key") < below)
                    .select("key", "value", key_value_label(F.col("key"), F.col("value")).alias("label"))
-                   .orderBy("key"))
+                   .orderBy(F.col("key"), F.rand(seed=7)))
 
 
 SMALL_KEYS_SQL = """

@@ -75,7 +75,8 @@ def ml_tf_idf(spark: SparkSession, data_dir: str, num_buckets: int = 20) -> Data
 def ml_word2vec_doc_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-dimensional word vectors learnt from the texts, averaged per text."""
     texts = features.whitespace_tokens(spread(load(spark, data_dir, "labeled_texts").select("text_id", "text")))
-    _model, vectors = features.word2vec_document_vectors(texts, size=3, min_count=0)
+    parallelism = spark.sparkContext.defaultParallelism
+    _model, vectors = features.word2vec_document_vectors(texts, size=3, min_count=0, num_partitions=parallelism)
     return vectors.select("text_id", vector_to_array("vector").alias("vector"))
 
 
