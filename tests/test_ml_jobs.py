@@ -146,12 +146,12 @@ def test_param_overrides_win(spark, sf001):
     assert all(0.0 <= r.my_probability <= 1.0 for r in rows)
 
 
-def test_text_classifier_beats_majority_on_held_out_rows(spark, sf001):
+def test_text_classifier_beats_majority_on_held_out_rows(spark, sf001, tmp_path):
     from tessera.ml import classify
     texts = spark.read.parquet(f"{sf001}/labeled_texts.parquet").where(F.col("label").isNotNull())
     train = texts.where(F.col("text_id") % 5 != 0)
     test = texts.where(F.col("text_id") % 5 == 0)
-    model = classify.text_classifier().fit(train)
+    model = classify.keep_model(classify.text_classifier().fit(train), str(tmp_path / "model"))
     scored = classify.score_above(model, test, "text_id").join(test.select("text_id", "label"), "text_id")
     rows = scored.collect()
     accuracy = sum(r.prediction == r.label for r in rows) / len(rows)
