@@ -86,3 +86,9 @@ def text_file_line_stats(spark: SparkSession, text_path: str) -> DataFrame:
     Both figures come from one aggregation over one read of the lines.
     """
     return text_ops.line_stats(files.read_text_lines(spark, text_path))
+
+
+# Jobs of this module that take (session, data folder).
+JOBS = (
+    "csv_roundtrip",
+)

@@ -185,3 +185,23 @@ def observed_totals(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 OBSERVED_TOTALS_SQL = "SELECT count(*)::BIGINT AS row_count, sum(weight) AS weight_sum FROM kv_lookup"
+
+
+# Jobs of this module that take (session, data folder).
+JOBS = (
+    "kv_key_frequency",
+    "global_max_arg_max",
+    "first_rows_by_key",
+    "kv_small_keys_sorted",
+    "kv_join_lookup_sql",
+    "pair_join_inner",
+    "pair_join_left",
+    "pair_join_right",
+    "pair_join_full",
+    "pair_cogroup",
+    "pair_subtract",
+    "pair_intersect",
+    "broadcast_weight_lookup",
+    "sql_on_parquet_path",
+    "observed_totals",
+)

@@ -317,3 +317,27 @@ def passenger_survival_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival probability and prediction for each unlabelled passenger."""
     scored, _target, _left_out = passenger_survival(spark, data_dir)
     return scored
+
+
+# Jobs of this module that take (session, data folder).
+JOBS = (
+    "ml_tokenize_whitespace",
+    "ml_tokenize_regex",
+    "ml_hashing_tf",
+    "ml_tf_idf",
+    "ml_word2vec_doc_vectors",
+    "ml_vector_assemble",
+    "ml_vector_slice_by_name",
+    "vector_sum_by_group",
+    "libsvm_read",
+    "logreg_binomial_elastic_net",
+    "logreg_multinomial_elastic_net",
+    "logreg_objective_history",
+    "logreg_param_override_scoring",
+    "roc_curve_exact",
+    "area_under_roc",
+    "f_measure_by_threshold",
+    "best_threshold_by_f1",
+    "text_classifier_train_score",
+    "passenger_survival_scoring",
+)

@@ -162,3 +162,18 @@ TEENAGERS_FROM_TEXT_SQL = _PARSED + """
 SELECT line_no, 'Name: ' || name AS label FROM parsed WHERE age BETWEEN 13 AND 19
 """
 
+
+# Jobs of this module that take (session, data folder).
+JOBS = (
+    "people_age_plus_one",
+    "people_older_than",
+    "people_count_by_age",
+    "people_teenagers_sql",
+    "people_conform_schema",
+    "people_global_view",
+    "users_color_projection",
+    "people_profile_parse",
+    "people_text_parse",
+    "people_text_runtime_schema",
+    "people_teenagers_from_text",
+)

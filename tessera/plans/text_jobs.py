@@ -136,3 +136,18 @@ def line_frequency_by_word_split(spark: SparkSession, data_dir: str) -> DataFram
 WORD_ARRAY_FREQUENCY_SQL = f"""
 SELECT {_SPLIT} AS words, count(*)::BIGINT AS count FROM text_lines GROUP BY ALL
 """
+
+
+# Jobs of this module that take (session, data folder).
+JOBS = (
+    "text_lines_row_count",
+    "text_file_word_count",
+    "text_line_frequency",
+    "text_word_count_by_source",
+    "text_top_words",
+    "split_words_per_line",
+    "explode_words",
+    "string_length",
+    "line_length_summary",
+    "line_frequency_by_word_split",
+)
