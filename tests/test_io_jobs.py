@@ -100,3 +100,19 @@ def test_text_file_line_stats_reads_a_text_source(spark, odd, tmp_path):
     assert stats.total_length == lines.agg(F.sum(F.length("line"))).first()[0]
     plan = io_jobs.text_file_line_stats(spark, str(tmp_path / "lines"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan text") == 1
+
+
+def test_word_count_rerun_replaces_its_folder(spark, odd, tmp_path):
+    from tessera.plans import text_jobs
+    target = str(tmp_path / "counts")
+    first = rows_of(text_jobs.text_file_word_count(spark, odd, out_dir=target))
+    assert rows_of(text_jobs.text_file_word_count(spark, odd, out_dir=target)) == first
+
+
+def test_color_projection_replaces_what_the_target_held(spark, odd, tmp_path):
+    from tessera.plans import people_jobs
+    target = str(tmp_path / "colors")
+    spark.range(3).write.parquet(target)
+    got = people_jobs.users_color_projection(spark, odd, out_dir=target)
+    assert got.columns == ["name", "favorite_color"]
+    assert got.count() == spark.read.parquet(f"{odd}/people.parquet").count()
