@@ -4,8 +4,8 @@ A window ``ORDER BY`` without ``PARTITION BY`` moves all rows into a single task
 the ordering column is cut into value ranges at approximate quantiles; each range is
 one window partition, and each range's starting offset comes from the per-range
 totals, a table with one row per range that is broadcast back (its size is the number
-of ranges, fixed by the caller). Work and memory per task stay at about
-``rows / ranges`` however large the input grows.
+of ranges). By default there are two ranges per core of the cluster, at least 64, so
+work and memory per task stay at about ``rows / ranges`` as the cluster grows.
 """
 
 from __future__ import annotations
@@ -16,7 +16,12 @@ import operator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 64
+MIN_RANGES = 64
+
+
+def default_ranges(df: DataFrame) -> int:
+    """Two ranges per core of the session, and at least ``MIN_RANGES``."""
+    return max(MIN_RANGES, 2 * df.sparkSession.sparkContext.defaultParallelism)
 
 
 def _range_id(order_col: str, bounds: list[float], descending: bool):
@@ -27,18 +32,19 @@ def _range_id(order_col: str, bounds: list[float], descending: bool):
     return functools.reduce(operator.add, [t.cast("int") for t in tests])
 
 
-def range_bounds(df: DataFrame, col: str, ranges: int = DEFAULT_RANGES,
+def range_bounds(df: DataFrame, col: str, ranges: int | None = None,
                  relative_error: float = 0.001) -> list[float]:
     """Approximate quantiles of ``col`` that cut it into about ``ranges`` value ranges.
 
     One scan with a mergeable sketch per task; no shuffle and no sort.
     """
+    ranges = ranges or default_ranges(df)
     probabilities = [i / ranges for i in range(1, ranges)]
     return sorted(set(df.where(F.col(col).isNotNull()).approxQuantile(col, probabilities, relative_error)))
 
 
 def running_totals(df: DataFrame, order_col: str, value_cols: tuple[str, ...],
-                   descending: bool = True, ranges: int = DEFAULT_RANGES,
+                   descending: bool = True, ranges: int | None = None,
                    relative_error: float = 0.001, bounds: list[float] | None = None) -> DataFrame:
     """Add ``cum_<col>`` (inclusive running sum in the order of ``order_col``) and
     ``total_<col>`` (sum over all rows) for each of ``value_cols``.
