@@ -17,11 +17,12 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Give CPU-heavy work at least one partition per core.
 
-    A large input already arrives in many splits and is returned unchanged, so no
-    shuffle is added at scale. A small file stored as one row group reads as a single
-    partition; it is redistributed round-robin before expensive per-row work.
+    An input of at least one file per core already arrives in enough splits and is
+    returned unchanged, so no shuffle is added at scale. An input of a few files (a
+    small file is often a single row group, which reads as a single partition) is
+    redistributed round-robin before expensive per-row work.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if len(df.inputFiles()) >= target:
         return df
     return df.repartition(target)
