@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime
+import io
 import math
 import os
 import tempfile
@@ -69,6 +71,14 @@ def _norm(value, digits):
     return value
 
 
+def plan_text(df) -> str:
+    """The physical plan as ``DataFrame.explain`` prints it."""
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain()
+    return buffer.getvalue()
+
+
 def rows_of(df, digits=9):
     return sorted((_norm(tuple(r), digits) for r in df.collect()), key=repr)
 

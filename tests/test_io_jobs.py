@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tessera.plans import io_jobs, ml_jobs
 from tessera.session import unique_name
 from tessera.sources import catalog, files
-from tests.conftest import assert_matches_sql, rows_of
+from tests.conftest import assert_matches_sql, plan_text, rows_of
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -52,7 +52,7 @@ def test_partitions_are_written_alone_and_pruned(spark, sf001, tmp_path):
     after = files.read_partitioned(spark, root)
     assert after.where("part = 1").count() == 3
     assert rows_of(after.where("part = 2")) == before
-    plan = after.where("part = 1")._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(after.where("part = 1"))
     assert "PartitionFilters: [isnotnull(part" in plan and "(part#" in plan
 
 
@@ -98,7 +98,7 @@ def test_text_file_line_stats_reads_a_text_source(spark, odd, tmp_path):
     stats = io_jobs.text_file_line_stats(spark, str(tmp_path / "lines")).first()
     assert stats.line_count == lines.count()
     assert stats.total_length == lines.agg(F.sum(F.length("line"))).first()[0]
-    plan = io_jobs.text_file_line_stats(spark, str(tmp_path / "lines"))._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(io_jobs.text_file_line_stats(spark, str(tmp_path / "lines")))
     assert plan.count("FileScan text") == 1
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import lookup, pairs
 from tessera.plans import kv_jobs as kv
-from tests.conftest import assert_matches_sql
+from tests.conftest import assert_matches_sql, plan_text
 
 CASES = [
     (kv.kv_key_frequency, kv.KEY_FREQUENCY_SQL),
@@ -80,7 +80,7 @@ def test_lookup_broadcasts_only_small_sides(spark):
     fact = spark.range(100).withColumnRenamed("id", "key")
     dim = spark.range(10).withColumnRenamed("id", "key").withColumn("w", F.col("key") * 2)
     small = lookup.lookup_join(fact, dim, "key", max_broadcast_rows=10)
-    plan = small._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(small)
     assert "Broadcast" in plan
     assert lookup.fits_broadcast(dim, 10) and not lookup.fits_broadcast(dim, 9)
     assert small.count() == 100

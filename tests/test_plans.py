@@ -6,8 +6,7 @@ import pytest
 from tessera.plans import kv_jobs, ml_jobs, people_jobs, text_jobs
 
 
-def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+from tests.conftest import plan_text as plan_of
 
 
 def test_filter_and_pruning_reach_the_scan(spark, sf001):
