@@ -51,6 +51,17 @@ def top_words(counts: DataFrame, n: int) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "word", "count")
 
 
+def top_words_per_group(counts: DataFrame, group: str, n: int) -> DataFrame:
+    """The ``n`` most frequent words of each group, ranked from 1, ties by word.
+
+    The counts are already one row per (group, word), so each group's window holds at
+    most its vocabulary, however many rows the group had.
+    """
+    order = Window.partitionBy(group).orderBy(F.col("count").desc(), F.col("word").asc())
+    ranked = counts.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= n).select(group, "rank", "word", "count")
+
+
 def line_frequency(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """How often each exact line occurs."""
     return lines.groupBy(F.col(line_col).alias("line")).agg(F.count(F.lit(1)).alias("count"))

@@ -175,6 +175,25 @@ def sql_on_parquet_path(spark: SparkSession, data_dir: str) -> DataFrame:
 LOOKUP_ROWS_SQL = "SELECT key, value, weight FROM kv_lookup"
 
 
+def kv_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record keys with no lookup row, and how many records carry each.
+
+    Records are counted per key before the anti join, so a key held by a large share
+    of the records joins as a single row. SQL equality applies: a missing key never
+    finds a lookup row and is reported as its own row.
+    """
+    records, lookup_rows = _pairs(spark, data_dir)
+    per_key = aggregates.key_frequency(records)
+    return per_key.join(lookup_rows.select("key"), per_key["key"] == lookup_rows["key"], "left_anti")
+
+
+ORPHAN_KEYS_SQL = """
+SELECT key, count(*)::BIGINT AS count FROM kv_records r
+WHERE NOT EXISTS (SELECT 1 FROM kv_lookup l WHERE l.key = r.key)
+GROUP BY key
+"""
+
+
 def observed_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the lookup as Parquet and report the row count and weight sum of that write."""
     target = out_dir or scratch_path(spark, "observed-totals")
@@ -204,4 +223,5 @@ JOBS = (
     "broadcast_weight_lookup",
     "sql_on_parquet_path",
     "observed_totals",
+    "kv_orphan_keys",
 )

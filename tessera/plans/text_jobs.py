@@ -77,6 +77,21 @@ QUALIFY rank <= 100
 """
 
 
+def text_top_words_by_source(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` most frequent words of each feed, for comparing what feeds talk about."""
+    lines = spread(load(spark, data_dir, "text_lines").select("source", "line"))
+    return ops.top_words_per_group(ops.word_counts(lines, by=("source",)), "source", n)
+
+
+TOP_WORDS_BY_SOURCE_SQL = f"""
+SELECT source, (row_number() OVER (PARTITION BY source ORDER BY count DESC, word ASC))::INTEGER AS rank,
+       word, count
+FROM (SELECT source, word, count(*)::BIGINT AS count
+      FROM (SELECT source, unnest({_SPLIT}) AS word FROM text_lines) GROUP BY source, word)
+QUALIFY rank <= 10
+"""
+
+
 def split_words_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's word array and its length."""
     return ops.words_per_line(load(spark, data_dir, "text_lines"))
@@ -150,4 +165,5 @@ JOBS = (
     "string_length",
     "line_length_summary",
     "line_frequency_by_word_split",
+    "text_top_words_by_source",
 )

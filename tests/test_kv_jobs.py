@@ -23,6 +23,7 @@ CASES = [
     (kv.broadcast_weight_lookup, kv.WEIGHT_LOOKUP_SQL),
     (kv.sql_on_parquet_path, kv.LOOKUP_ROWS_SQL),
     (kv.observed_totals, kv.OBSERVED_TOTALS_SQL),
+    (kv.kv_orphan_keys, kv.ORPHAN_KEYS_SQL),
 ]
 
 

@@ -16,6 +16,7 @@ CASES = [
     (tj.string_length, tj.STRING_LENGTH_SQL),
     (tj.line_length_summary, tj.LINE_LENGTH_SUMMARY_SQL),
     (tj.line_frequency_by_word_split, tj.WORD_ARRAY_FREQUENCY_SQL),
+    (tj.text_top_words_by_source, tj.TOP_WORDS_BY_SOURCE_SQL),
 ]
 
 
