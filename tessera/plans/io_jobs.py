@@ -6,6 +6,8 @@ Writers always take the target path (or table name) and save mode from the calle
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from tessera.plans.tables import load
 from tessera.session import scratch_path
 from tessera.sources import catalog, files
 
+log = logging.getLogger(__name__)
+
 PASSENGER_COLUMNS = ("passenger_id", "sibsp", "parch", "survived", "age_scaled", "fare_scaled")
 
 
@@ -71,6 +75,8 @@ def save_mode_walkthrough(spark: SparkSession, first: DataFrame, second: DataFra
     steps.append(("ignore mode, existing target", f"kept {kept} rows"))
     files.write_parquet(second, target, mode="overwrite")
     steps.append(("overwrite mode", "replaced"))
+    for step, outcome in steps:
+        log.info("save modes: %s: %s", step, outcome)
     return files.read_parquet(spark, target), steps
 
 

@@ -8,6 +8,8 @@ evaluation curves (score ``fare_scaled`` against label ``survived``).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,7 @@ from tessera.session import scratch_path
 from tessera.sources import files
 
 SVM_FEATURES = 400
+log = logging.getLogger(__name__)
 
 
 # --- tokenizers and hashing ---------------------------------------------------------
@@ -93,8 +96,12 @@ def assemble_ad_features(ads: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def ml_vector_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour, mobile and the user feature array concatenated into one feature array."""
-    kept, _left_out = assemble_ad_features(load(spark, data_dir, "ad_features"))
+    """Hour, mobile and the user feature array concatenated into one feature array.
+
+    The number of rows left out for a missing input is logged.
+    """
+    kept, left_out = assemble_ad_features(load(spark, data_dir, "ad_features"))
+    log.info("vector assembly: %d rows left out for a missing input", left_out.first()[0])
     return kept
 
 
@@ -211,8 +218,12 @@ def param_override_fit(spark: SparkSession, data_dir: str):
 
 
 def logreg_param_override_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows scored by a fit whose settings come from merged parameter overrides."""
-    scored, _effective = param_override_fit(spark, data_dir)
+    """Rows scored by a fit whose settings come from merged parameter overrides.
+
+    The effective settings of the fit are logged.
+    """
+    scored, effective = param_override_fit(spark, data_dir)
+    log.info("logistic fit settings: %s", ", ".join(f"{k}={v}" for k, v in sorted(effective.items())))
     return scored
 
 
@@ -314,8 +325,13 @@ def passenger_survival(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def passenger_survival_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Survival probability and prediction for each unlabelled passenger."""
-    scored, _target, _left_out = passenger_survival(spark, data_dir)
+    """Survival probability and prediction for each unlabelled passenger.
+
+    The CSV folder and the number of rows left out for a missing feature are logged.
+    """
+    scored, target, left_out = passenger_survival(spark, data_dir)
+    log.info("passenger predictions written to %s; %d rows left out for a missing feature",
+             target, left_out.first()[0])
     return scored
 
 

@@ -6,6 +6,8 @@ Each ``*_SQL`` constant states the same result in DuckDB SQL over a view per tab
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from tessera.plans.tables import load
 from tessera.session import scratch_path, unique_name
 from tessera.sources import catalog, files
 
+log = logging.getLogger(__name__)
+
 
 def people_age_plus_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's name with its age increased by one (a missing age stays missing)."""
@@ -118,8 +122,13 @@ FROM people
 
 
 def people_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``name,age`` lines parsed into typed rows; bad lines go to the quarantine output."""
-    rows, _quarantine = records.parse_name_age(load(spark, data_dir, "person_lines"))
+    """``name,age`` lines parsed into typed rows; bad lines go to the quarantine output.
+
+    The number of quarantined lines is logged; :func:`tessera.operators.records.parse_name_age`
+    returns the quarantined lines themselves (line number and body).
+    """
+    rows, quarantine = records.parse_name_age(load(spark, data_dir, "person_lines"))
+    log.info("name,age parsing: %d lines quarantined", quarantine.count())
     return rows
 
 
@@ -137,8 +146,10 @@ TEXT_PARSE_SQL = _PARSED + "SELECT line_no, name, age FROM parsed"
 
 
 def people_text_runtime_schema(spark: SparkSession, data_dir: str, field_names: str = "name age") -> DataFrame:
-    """Lines to string columns whose names are given at run time."""
-    rows, _set_aside = records.parse_with_runtime_schema(load(spark, data_dir, "person_lines"), field_names)
+    """Lines to string columns whose names are given at run time; the number of lines set
+    aside for having too few fields is logged."""
+    rows, set_aside = records.parse_with_runtime_schema(load(spark, data_dir, "person_lines"), field_names)
+    log.info("runtime schema %r: %d lines set aside", field_names, set_aside.count())
     return rows
 
 

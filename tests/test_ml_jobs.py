@@ -199,3 +199,15 @@ def test_curves_on_a_small_case(spark):
     only_pos = spark.createDataFrame([(0.3, 1)], "s double, y int")
     assert metrics.roc_curve(only_pos, "s", "y").count() == 0
     assert metrics.area_under_roc(only_pos, "s", "y").first().auc is None
+
+
+def test_jobs_report_what_they_leave_out(spark, odd, caplog):
+    import logging
+    with caplog.at_level(logging.INFO, logger="tessera.plans.ml_jobs"):
+        mj.ml_vector_assemble(spark, odd)
+        mj.logreg_param_override_scoring(spark, odd)
+    text = caplog.text
+    ads = spark.read.parquet(f"{odd}/ad_features.parquet")
+    missing = ads.where("hour is null or mobile is null or user_features is null").count()
+    assert f"{missing} rows left out" in text
+    assert "maxIter=30" in text and "threshold=0.55" in text and "probabilityCol=my_probability" in text
