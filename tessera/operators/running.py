@@ -10,9 +10,7 @@ work and memory per task stay at about ``rows / ranges`` as the cluster grows.
 
 from __future__ import annotations
 
-import functools
-import operator
-
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,12 +22,17 @@ def default_ranges(df: DataFrame) -> int:
     return max(MIN_RANGES, 2 * df.sparkSession.sparkContext.defaultParallelism)
 
 
-def _range_id(order_col: str, bounds: list[float], descending: bool):
-    col = F.col(order_col)
+def _with_range_id(df: DataFrame, order_col: str, bounds: list[float], descending: bool) -> DataFrame:
+    """Number each row's value range (0 = first in the requested order) by a binary search
+    over the sorted bounds."""
     if not bounds:
-        return F.lit(0)
-    tests = [(col < b) if descending else (col >= b) for b in bounds]
-    return functools.reduce(operator.add, [t.cast("int") for t in tests])
+        return df.withColumn("_range", F.lit(0))
+    splits = [float("-inf"), *bounds, float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="_order", outputCol="_bucket").transform(
+        df.withColumn("_order", F.col(order_col).cast("double")))
+    position = F.col("_bucket").cast("int")
+    range_id = (F.lit(len(bounds)) - position) if descending else position
+    return bucketed.withColumn("_range", range_id).drop("_bucket", "_order")
 
 
 def range_bounds(df: DataFrame, col: str, ranges: int | None = None,
@@ -55,10 +58,7 @@ def running_totals(df: DataFrame, order_col: str, value_cols: tuple[str, ...],
     """
     if bounds is None:
         bounds = range_bounds(df, order_col, ranges, relative_error)
-    bounds = sorted(bounds)
-    if descending:
-        bounds = sorted(bounds, reverse=True)
-    ranged = df.withColumn("_range", _range_id(order_col, bounds, descending))
+    ranged = _with_range_id(df, order_col, sorted(set(bounds)), descending)
 
     totals = ranged.groupBy("_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
     # One row per range: small enough for single-partition windows and a broadcast.

@@ -132,3 +132,19 @@ def test_subtract_and_intersect_properties(spark, left, right):
     assert got == sorted([p for p in left if p not in set(right)], key=repr)
     both = sorted(map(tuple, pairs.intersect_pairs(lhs, rhs).collect()), key=repr)
     assert both == sorted(set(left) & set(right), key=repr)
+
+
+def test_running_totals_match_a_single_ordered_pass(spark):
+    from tessera.operators.running import running_totals
+    rng = random.Random(5)
+    rows = [(k, rng.randrange(1, 9)) for k in rng.sample(range(-5000, 5000), 3000)]
+    df = spark.createDataFrame(rows, "k bigint, v bigint")
+    for descending in (True, False):
+        got = {r.k: (r.cum_v, r.total_v) for r in running_totals(df, "k", ("v",), descending=descending, ranges=37).collect()}
+        running, want = 0, {}
+        for k, v in sorted(rows, reverse=descending):
+            running += v
+            want[k] = (running, sum(v for _, v in rows))
+        assert got == want
+    out = running_totals(df, "k", ("v",), ranges=10)
+    assert dict(out.dtypes)["k"] == "bigint"
