@@ -28,18 +28,25 @@ def pair_join(left: DataFrame, right: DataFrame, how: str = "inner", key: str =
 
     Returns ``key, left_value, right_value``. For outer joins the key is taken from
     whichever side has the row, so a full join has a single key column.
+
+    Right and full joins are assembled from an inner or left join plus the right rows
+    whose key the left side never has. Adaptive execution can split a skewed left side
+    only in inner and left joins, so this keeps a hot left key from landing in one
+    task; the unmatched right rows come from an anti join against the left side's
+    distinct keys, which are aggregated before they are shuffled.
     """
     if how not in JOIN_KINDS:
         raise ValueError(f"how must be one of {JOIN_KINDS}")
     lhs, rhs = _sides(left, right, key, left_value, right_value)
-    joined = lhs.join(rhs, lhs["_lk"].eqNullSafe(rhs["_rk"]), how)
-    if how == "right":
-        out_key = joined["_rk"]
-    elif how == "full":
-        out_key = F.coalesce(joined["_lk"], joined["_rk"])
-    else:
-        out_key = joined["_lk"]
-    return joined.select(out_key.alias(key), "left_value", "right_value")
+    if how in ("inner", "left"):
+        joined = lhs.join(rhs, lhs["_lk"].eqNullSafe(rhs["_rk"]), how)
+        return joined.select(joined["_lk"].alias(key), "left_value", "right_value")
+    matched = pair_join(left, right, "inner" if how == "right" else "left", key, left_value, right_value)
+    left_keys = lhs.select("_lk").distinct()
+    unmatched = rhs.join(left_keys, rhs["_rk"].eqNullSafe(left_keys["_lk"]), "left_anti")
+    return matched.unionByName(unmatched.select(
+        F.col("_rk").alias(key), F.lit(None).cast(lhs.schema["left_value"].dataType).alias("left_value"),
+        "right_value"))
 
 
 def _value_runs(df: DataFrame, key: str, value: str, side: int) -> DataFrame:

@@ -42,3 +42,9 @@ def test_top_words_sorts_only_the_top_rows(spark, sf001):
 def test_curves_avoid_a_single_partition_window_over_all_scores(spark, sf001):
     plan = plan_of(ml_jobs.roc_curve_exact(spark, sf001))
     assert "hashpartitioning(_range" in plan
+
+
+@pytest.mark.parametrize("job", [kv_jobs.pair_join_right, kv_jobs.pair_join_full])
+def test_outer_pair_joins_use_skew_splittable_joins(spark, sf001, job):
+    plan = plan_of(job(spark, sf001))
+    assert "FullOuter" not in plan and "RightOuter" not in plan
