@@ -10,6 +10,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.operators import records
 from tessera.plans.tables import load
@@ -86,13 +87,16 @@ def users_color_projection(spark: SparkSession, data_dir: str, out_dir: str | No
 COLOR_PROJECTION_SQL = "SELECT name, favorite_color FROM people"
 
 
-def people_profile_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def people_profile_parse(spark: SparkSession, data_dir: str, schema: StructType | None = None) -> DataFrame:
     """Nested JSON profiles parsed into name, city, state and zip.
 
-    The profile schema is inferred from every non-null profile string.
+    Without ``schema`` the profile schema is inferred from every non-null profile
+    string, which costs one staged copy of the column; a caller that knows the schema
+    passes it and skips that pass.
     """
     people = load(spark, data_dir, "people").select("record_id", "profile_json")
-    schema = records.infer_json_schema(spark, people, "profile_json")
+    if schema is None:
+        schema = records.infer_json_schema(spark, people, "profile_json")
     parsed = records.parse_json_column(people, "profile_json", schema)
 
     def field(path: str):

@@ -67,3 +67,11 @@ def test_global_view_name_cannot_be_taken_twice(spark, odd):
     with pytest.raises(Exception):
         catalog.register_global_view(df, name)
     assert spark.newSession().sql(f"SELECT count(*) FROM global_temp.{name}").first()[0] == df.count()
+
+
+def test_profile_parse_with_a_declared_schema(spark, odd):
+    from pyspark.sql.types import StructType
+    declared = StructType.fromDDL("address struct<city: string, state: string, zip: string>, name string")
+    inferred = pj.people_profile_parse(spark, odd)
+    given = pj.people_profile_parse(spark, odd, schema=declared)
+    assert sorted(map(tuple, given.collect()), key=repr) == sorted(map(tuple, inferred.collect()), key=repr)
