@@ -74,6 +74,20 @@ def cogroup(left: DataFrame, right: DataFrame, key: str = "key", left_value: str
     return runs.groupBy(key).agg(_expand(0).alias("left_values"), _expand(1).alias("right_values"))
 
 
+def cogroup_counts(left: DataFrame, right: DataFrame, key: str = "key", left_value: str = "value",
+                   right_value: str = "value") -> DataFrame:
+    """Cogroup as counts: one row per (key, value) found on either side, with the number
+    of copies on each side (0 where a side lacks it).
+
+    Nothing is gathered into arrays, so a key held by a third of the rows still spreads
+    over its values, and every step combines partially before it shuffles.
+    """
+    runs = _value_runs(left, key, left_value, 0).unionByName(_value_runs(right, key, right_value, 1))
+    return runs.groupBy(key, F.col("_v").alias("value")).agg(
+        F.sum(F.when(F.col("_side") == 0, F.col("_n")).otherwise(0)).cast("bigint").alias("left_count"),
+        F.sum(F.when(F.col("_side") == 1, F.col("_n")).otherwise(0)).cast("bigint").alias("right_count"))
+
+
 def _null_safe_match(lhs: DataFrame, rhs: DataFrame, columns: tuple[str, ...]):
     cond = None
     for c in columns:

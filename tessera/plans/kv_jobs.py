@@ -134,6 +134,20 @@ FROM l FULL JOIN r ON l.key IS NOT DISTINCT FROM r.key
 """
 
 
+def pair_cogroup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per key and value of either side, how many copies each side holds."""
+    return pairs.cogroup_counts(*_pairs(spark, data_dir))
+
+
+COGROUP_COUNTS_SQL = """
+WITH l AS (SELECT key, value, count(*) AS n FROM kv_records GROUP BY key, value),
+     r AS (SELECT key, value, count(*) AS n FROM kv_lookup GROUP BY key, value)
+SELECT coalesce(l.key, r.key) AS key, coalesce(l.value, r.value) AS value,
+       coalesce(l.n, 0)::BIGINT AS left_count, coalesce(r.n, 0)::BIGINT AS right_count
+FROM l FULL JOIN r ON l.key IS NOT DISTINCT FROM r.key AND l.value IS NOT DISTINCT FROM r.value
+"""
+
+
 def pair_subtract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose exact (key, value) pair never occurs in the lookup."""
     return pairs.subtract_pairs(*_pairs(spark, data_dir))
@@ -224,4 +238,5 @@ JOBS = (
     "sql_on_parquet_path",
     "observed_totals",
     "kv_orphan_keys",
+    "pair_cogroup_counts",
 )

@@ -24,6 +24,7 @@ CASES = [
     (kv.sql_on_parquet_path, kv.LOOKUP_ROWS_SQL),
     (kv.observed_totals, kv.OBSERVED_TOTALS_SQL),
     (kv.kv_orphan_keys, kv.ORPHAN_KEYS_SQL),
+    (kv.pair_cogroup_counts, kv.COGROUP_COUNTS_SQL),
 ]
 
 
@@ -85,3 +86,16 @@ def test_lookup_broadcasts_only_small_sides(spark):
     assert "Broadcast" in plan
     assert lookup.fits_broadcast(dim, 10) and not lookup.fits_broadcast(dim, 9)
     assert small.count() == 100
+
+
+def test_cogroup_counts_expand_to_cogroup(spark, odd):
+    from collections import defaultdict
+    records = spark.read.parquet(f"{odd}/kv_records.parquet")
+    lookup_rows = spark.read.parquet(f"{odd}/kv_lookup.parquet")
+    expanded = defaultdict(lambda: ([], []))
+    for r in pairs.cogroup_counts(records, lookup_rows).collect():
+        expanded[r.key][0].extend([r.value] * r.left_count)
+        expanded[r.key][1].extend([r.value] * r.right_count)
+    order = lambda vs: sorted(vs, key=lambda v: (v is not None, (v or "").encode()))
+    arrays = {r.key: (r.left_values, r.right_values) for r in pairs.cogroup(records, lookup_rows).collect()}
+    assert {k: (order(a), order(b)) for k, (a, b) in expanded.items()} == arrays
