@@ -99,3 +99,11 @@ def test_cogroup_counts_expand_to_cogroup(spark, odd):
     order = lambda vs: sorted(vs, key=lambda v: (v is not None, (v or "").encode()))
     arrays = {r.key: (r.left_values, r.right_values) for r in pairs.cogroup(records, lookup_rows).collect()}
     assert {k: (order(a), order(b)) for k, (a, b) in expanded.items()} == arrays
+
+
+def test_lookup_falls_back_to_a_shuffled_join_beyond_the_bound(spark):
+    fact = spark.range(100).withColumnRenamed("id", "key")
+    dim = spark.range(0, 100, 3).withColumnRenamed("id", "key").withColumn("w", F.col("key") * 2)
+    joined = lookup.lookup_join(fact, dim, "key", max_broadcast_rows=5)
+    rows = {r.key: r.w for r in joined.collect()}
+    assert len(rows) == 100 and rows[3] == 6 and rows[4] is None
