@@ -148,3 +148,21 @@ def test_running_totals_match_a_single_ordered_pass(spark):
         assert got == want
     out = running_totals(df, "k", ("v",), ranges=10)
     assert dict(out.dtypes)["k"] == "bigint"
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(left=st.lists(pair, max_size=12), right=st.lists(pair, max_size=12))
+def test_cogroup_property(spark, left, right):
+    schema = "key int, value string"
+    lhs, rhs = spark.createDataFrame(left, schema), spark.createDataFrame(right, schema)
+    order = lambda vs: sorted(vs, key=lambda v: (v is not None, (v or "").encode()))
+    want = defaultdict(lambda: ([], []))
+    for k, v in left:
+        want[k][0].append(v)
+    for k, v in right:
+        want[k][1].append(v)
+    got = {r.key: (r.left_values, r.right_values) for r in pairs.cogroup(lhs, rhs).collect()}
+    assert got == {k: (order(a), order(b)) for k, (a, b) in want.items()}
+    counts = {(r.key, r.value): (r.left_count, r.right_count) for r in pairs.cogroup_counts(lhs, rhs).collect()}
+    model = Counter(left), Counter(right)
+    assert counts == {p: (model[0][p], model[1][p]) for p in set(left) | set(right)}
