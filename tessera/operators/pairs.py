@@ -109,5 +109,12 @@ def subtract_pairs(left: DataFrame, right: DataFrame, columns: tuple[str, ...] =
 
 
 def intersect_pairs(left: DataFrame, right: DataFrame, columns: tuple[str, ...] = ("key", "value")) -> DataFrame:
-    """Distinct tuples present on both sides (``INTERSECT``: nulls equal, no repeats)."""
-    return left.select(*columns).intersect(right.select(*columns))
+    """Distinct tuples present on both sides (``INTERSECT``: nulls equal, no repeats).
+
+    The left side is made distinct first, which combines repeats inside each task, and
+    is then semi-joined to the right side; a tuple repeated in a third of the rows is
+    therefore shuffled as one row per task, not once per copy.
+    """
+    lhs = left.select(*columns).distinct().alias("l")
+    rhs = right.select(*columns).alias("r")
+    return lhs.join(rhs, _null_safe_match(lhs, rhs, columns), "left_semi")
