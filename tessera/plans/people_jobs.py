@@ -37,6 +37,25 @@ def people_older_than(spark: SparkSession, data_dir: str, age: int = 21) -> Data
 OLDER_THAN_SQL = "SELECT record_id, name, age FROM people WHERE age > 21"
 
 
+def people_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of each person: the record with the latest ``updated_at``,
+    the larger ``record_id`` when two versions share a time.
+
+    One ``max_by`` aggregation per person, combined inside each task before the
+    shuffle, so a person with many versions moves as one row per task.
+    """
+    people = load(spark, data_dir, "people")
+    columns = [c for c in people.columns if c != "person_id"]
+    latest = F.max_by(F.struct(*columns), F.struct("updated_at", "record_id"))
+    return people.groupBy("person_id").agg(latest.alias("_v")).select("person_id", "_v.*").select(*people.columns)
+
+
+LATEST_VERSIONS_SQL = """
+SELECT * FROM people
+QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY updated_at DESC, record_id DESC) = 1
+"""
+
+
 def people_count_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per age, a missing age being its own group."""
     return load(spark, data_dir, "people").groupBy("age").count()
@@ -191,4 +210,5 @@ JOBS = (
     "people_text_parse",
     "people_text_runtime_schema",
     "people_teenagers_from_text",
+    "people_latest_versions",
 )

@@ -18,6 +18,7 @@ CASES = [
     (pj.people_text_parse, pj.TEXT_PARSE_SQL),
     (pj.people_text_runtime_schema, pj.RUNTIME_SCHEMA_SQL),
     (pj.people_teenagers_from_text, pj.TEENAGERS_FROM_TEXT_SQL),
+    (pj.people_latest_versions, pj.LATEST_VERSIONS_SQL),
 ]
 
 
