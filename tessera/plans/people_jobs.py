@@ -106,6 +106,18 @@ def users_color_projection(spark: SparkSession, data_dir: str, out_dir: str | No
 COLOR_PROJECTION_SQL = "SELECT name, favorite_color FROM people"
 
 
+def users_color_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per favourite colour once case and surrounding spaces are folded away;
+    a missing colour is its own group."""
+    color = F.lower(F.trim(F.col("favorite_color")))
+    return load(spark, data_dir, "people").groupBy(color.alias("color")).agg(F.count(F.lit(1)).alias("count"))
+
+
+COLOR_COUNTS_SQL = """
+SELECT lower(trim(favorite_color)) AS color, count(*)::BIGINT AS count FROM people GROUP BY 1
+"""
+
+
 def people_profile_parse(spark: SparkSession, data_dir: str, schema: StructType | None = None) -> DataFrame:
     """Nested JSON profiles parsed into name, city, state and zip.
 
@@ -211,4 +223,5 @@ JOBS = (
     "people_text_runtime_schema",
     "people_teenagers_from_text",
     "people_latest_versions",
+    "users_color_counts",
 )
