@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,11 @@ COUNT_LEAST = 4
 FREQUENT_FROM = 32
 FREQUENT_MOST = 1 << 20
 
+#: Bits of the summary by which a pair is screened, and of the filter that marks wanted
+#: documents (4 MB). Both only save work: neither can turn away a similar pair.
+SUMMARY_BITS = 1 << 13
+WANTED_BITS = 1 << 25
+
 #: Nodes of a bucket up to which all its pairs are listed.
 SMALL_BUCKET = 64
 
@@ -144,33 +150,33 @@ def _could_match(i, j, n, most, percent):
     return -(-percent * (n[i] + n[j]) // (100 + percent)) <= np.minimum(most[i], most[j])
 
 
-def _pairs(percent: int, across: bool):
-    """Candidate pairs of each key; ``across``: all pairs between different groups of large keys."""
+def _close(x: np.ndarray, y: np.ndarray, total: np.ndarray, percent: int) -> np.ndarray:
+    """Whether summaries differ in no more bits than similar sets can differ in tokens."""
+    differing = np.bitwise_count(x ^ y).sum(axis=-1, dtype=np.int64)
+    return (100 + percent) * differing <= (100 - percent) * total
+
+
+def _as_bits(column: pa.Array | np.ndarray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist() if isinstance(column, pa.Array) else column),
+                         dtype=np.uint64).reshape(-1, SUMMARY_BITS // 64)
 
-    def of_key(node, n, most, wide, group):
-        m = len(node)
-        if across:
-            for at in range(0, m, 256):
-                i, j = np.nonzero(group[at:at + 256, None] != group[None, :])
-                i += at
-                yield i[i < j], j[i < j]
-        elif m <= SMALL_BUCKET:
-            yield np.triu_indices(m, 1)
-        else:
-            centre = int(np.argmax(most / n))
-            yield np.full(m - 1, centre), np.delete(np.arange(m), centre)
+
+def _pairs(percent: int):
+    """Candidate pairs of each key: all of them, or those with the most central node of a large key."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, node, n, most, wide, group in _runs(batches):
+        for key, node, n, most, wide in _runs(batches):
             starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
             sizes = np.diff(np.r_[starts, len(key)])
-            two = starts[sizes == 2] if not across else starts[:0]
+            two = starts[sizes == 2]
             found = [(two, two + 1)]
-            for s, m in zip(starts, sizes):
-                if m > 2 or (across and m == 2):
-                    part = slice(s, s + m)
-                    found += [(i + s, j + s) for i, j in
-                              of_key(node[part], n[part], most[part], wide[part], group[part])]
+            for s, m in zip(starts[sizes > 2], sizes[sizes > 2]):
+                if m <= SMALL_BUCKET:
+                    i, j = np.triu_indices(m, 1)
+                else:
+                    centre = int(np.argmax(most[s:s + m] / n[s:s + m]))
+                    i, j = np.full(m - 1, centre), np.delete(np.arange(m), centre)
+                found.append((i + s, j + s))
             i, j = (np.concatenate(x) for x in zip(*found))
             good = _could_match(i, j, n, most, percent)
             i, j = i[good], j[good]
@@ -181,13 +187,76 @@ def _pairs(percent: int, across: bool):
     return run
 
 
+def _pairs_across(percent: int):
+    """Pairs of a large key whose nodes are still in different groups and whose summaries are close."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, node, n, most, group, bits in _runs(batches):
+            starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+            for s, e in zip(starts, np.r_[starts[1:], len(key)]):
+                summary = _as_bits(bits[s:e])
+                for at in range(s, e):
+                    j = np.arange(at + 1, e)
+                    j = j[group[j] != group[at]]
+                    j = j[_could_match(np.full(len(j), at), j, n, most, percent)]
+                    j = j[_close(summary[at - s], summary[j - s], n[at] + n[j], percent)]
+                    if len(j):
+                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(node[at], node[j])),
+                                                          pa.array(np.maximum(node[at], node[j]))], ["a", "b"])
+
+    return run
+
+
+def _screened(percent: int):
+    """Pairs whose summaries are close."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                near = _close(_as_bits(batch.column("x")), _as_bits(batch.column("y")),
+                              batch.column("total").to_numpy(), percent)
+                yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    return run
+
+
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The filter words that the documents of these batches set."""
+    for batch in batches:
+        bits = mix(batch.column("doc_id").to_numpy().view(np.uint64)) % np.uint64(WANTED_BITS)
+        yield pa.RecordBatch.from_arrays([pa.array((bits >> np.uint64(6)).view(np.int64)), pa.array(
+            (np.uint64(1) << (bits & np.uint64(63))).view(np.int64))], ["word", "bits"])
+
+
+def _wanted(marked):
+    """Rows that may belong to a marked document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = marked.value
+        for batch in batches:
+            bits = mix(batch.column("doc_id").to_numpy().view(np.uint64)) % np.uint64(WANTED_BITS)
+            yield batch.filter(pa.array((words[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) == 1))
+
+    return run
+
+
 def _whole_sets(size: int):
+    """Sorted shingles of each set, and a bit for each value that their hashes take."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            hashes, _, n, _ = _sets(batch, size)
-            offsets = np.r_[0, np.cumsum(n)] * 8
-            data = pa.Array.from_buffers(pa.large_binary(), len(n), [None, pa.py_buffer(offsets), pa.py_buffer(hashes)])
-            yield pa.RecordBatch.from_arrays([batch.column("node"), data.cast(pa.binary())], ["node", "tokens"])
+            hashes, rows, n, nodes = _sets(batch, size)
+            tokens = np.split(hashes, np.cumsum(n)[:-1])
+            places = (mix(hashes, 19) % np.uint64(SUMMARY_BITS)).astype(np.int64)
+            bits = []
+            for part in np.split(places, np.cumsum(n)[:-1]):
+                flags = np.zeros(SUMMARY_BITS, dtype=bool)
+                flags[part] = True
+                bits.append(np.packbits(flags).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(nodes.view(np.int64)), pa.array([t.tobytes() for t in tokens], pa.binary()),
+                 pa.array(bits, pa.binary())], ["node", "tokens", "bits"]).filter(
+                     pa.compute.equal(batch.column("node"), pa.array(nodes.view(np.int64))))
 
     return run
 
@@ -247,21 +316,33 @@ def similar_groups(documents: DataFrame, percent: int = 80, size: int = 5, order
     candidates = materialize(
         found.join(nodes, "node").withColumn("most", least - 1 + F.col("met")).where(F.col("most") >= least)
         .select("node", "doc_id", "n", "most", "wide"), "join-candidates")
-    sets = materialize(texts.join(candidates.select("doc_id", "node"), "doc_id").select("node", "text")
-                       .mapInArrow(_whole_sets(size), "node long, tokens binary"), "candidate-sets").dropDuplicates(["node"])
-
-    def propose(rows: DataFrame, across: bool) -> DataFrame:
-        rows = rows.select("key", "node", "n", "most", "wide", "group").repartition("key").sortWithinPartitions("key")
-        return (rows.mapInArrow(_pairs(percent, across), "a long, b long, orders long, wide boolean")
+    words = np.zeros(WANTED_BITS // 64, dtype=np.uint64)
+    for row in candidates.select("doc_id").mapInArrow(_marks, "word long, bits long").groupBy("word").agg(
+            F.bit_or("bits").alias("bits")).toLocalIterator():
+        words[row.word] = np.int64(row.bits).view(np.uint64)
+    wanted = texts.mapInArrow(_wanted(spark.sparkContext.broadcast(words)), texts.schema)
+    sets = materialize(wanted.join(candidates.select("doc_id", "node"), "doc_id").select("node", "text")
+                       .mapInArrow(_whole_sets(size), "node long, tokens binary, bits binary"), "candidate-sets")
+
+    summaries = candidates.select("node", "n").join(sets.select("node", "bits"), "node")
+    members = shared.join(candidates.select("node", "n", "most", "wide"), "node")
+    proposed = (members.select("key", "node", "n", "most", "wide").repartition("key").sortWithinPartitions("key")
+                .mapInArrow(_pairs(percent), "a long, b long, orders long, wide boolean")
                 .groupBy("a", "b").agg(F.bit_or("orders").alias("orders"), F.first("wide").alias("wide"))
-                .where((F.col("orders") == (1 << orders) - 1) | F.col("wide")))
-
-    members = shared.join(candidates, "node")
-    links = materialize(_links(propose(members.withColumn("group", F.col("node")), False), sets, percent), "set-links")
+                .where((F.col("orders") == (1 << orders) - 1) | F.col("wide")).select("a", "b"))
+    screened = (proposed.join(summaries.toDF("a", "na", "x"), "a").join(summaries.toDF("b", "nb", "y"), "b")
+                .select("a", "b", (F.col("na") + F.col("nb")).alias("total"), "x", "y")
+                .mapInArrow(_screened(percent), "a long, b long"))
+    links = materialize(_links(screened, sets, percent), "set-links")
     groups = connected_components(links)
-    large = members.where(F.col("nodes") > SMALL_BUCKET).join(groups, "node", "left").withColumn(
-        "group", F.coalesce("component", "node"))
-    more = materialize(_links(propose(large, True), sets, percent), "set-links")
+
+    # Large keys of one order are enough: similar sets share a key in each order.
+    large = (members.where((F.col("nodes") > SMALL_BUCKET) & (F.col("key").bitwiseAND(7) == 0))
+             .join(groups, "node", "left").join(sets.select("node", "bits"), "node")
+             .select("key", "node", "n", "most", F.coalesce("component", "node").alias("group"), "bits"))
+    across = (large.repartition("key").sortWithinPartitions("key")
+              .mapInArrow(_pairs_across(percent), "a long, b long").distinct())
+    more = materialize(_links(across, sets, percent), "set-links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
