@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
+from tessera.llm.filters import is_marked, mark_keys
 from tessera.llm.tables import load, materialize
 from tessera.llm.words import distinct_in_rows, find_words, mix, order_in_rows, shingles, slices
 
@@ -220,22 +221,13 @@ def _screened(percent: int):
     return run
 
 
-def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The filter words that the documents of these batches set."""
-    for batch in batches:
-        bits = mix(batch.column("doc_id").to_numpy().view(np.uint64)) % np.uint64(WANTED_BITS)
-        yield pa.RecordBatch.from_arrays([pa.array((bits >> np.uint64(6)).view(np.int64)), pa.array(
-            (np.uint64(1) << (bits & np.uint64(63))).view(np.int64))], ["word", "bits"])
-
-
 def _wanted(marked):
     """Rows that may belong to a marked document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = marked.value
         for batch in batches:
-            bits = mix(batch.column("doc_id").to_numpy().view(np.uint64)) % np.uint64(WANTED_BITS)
-            yield batch.filter(pa.array((words[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) == 1))
+            ids = batch.column("doc_id").to_numpy().view(np.uint64)
+            yield batch.filter(pa.array(is_marked(marked.value, ids)))
 
     return run
 
@@ -316,10 +308,7 @@ def similar_groups(documents: DataFrame, percent: int = 80, size: int = 5, order
     candidates = materialize(
         found.join(nodes, "node").withColumn("most", least - 1 + F.col("met")).where(F.col("most") >= least)
         .select("node", "doc_id", "n", "most", "wide"), "join-candidates")
-    words = np.zeros(WANTED_BITS // 64, dtype=np.uint64)
-    for row in candidates.select("doc_id").mapInArrow(_marks, "word long, bits long").groupBy("word").agg(
-            F.bit_or("bits").alias("bits")).toLocalIterator():
-        words[row.word] = np.int64(row.bits).view(np.uint64)
+    words = mark_keys(candidates.select("doc_id"), WANTED_BITS)
     wanted = texts.mapInArrow(_wanted(spark.sparkContext.broadcast(words)), texts.schema)
     sets = materialize(wanted.join(candidates.select("doc_id", "node"), "doc_id").select("node", "text")
                        .mapInArrow(_whole_sets(size), "node long, tokens binary, bits binary"), "candidate-sets")
