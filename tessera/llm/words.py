@@ -70,7 +70,8 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
 class Words:
     """Words of consecutive texts: word ``i`` is ``data[starts[i]:ends[i]]``.
 
-    ``first[r]:first[r + 1]`` are the words of row ``r``.
+    ``first[r]:first[r + 1]`` are the words of row ``r``, ``data[offsets[r]:offsets[r + 1]]``
+    its bytes.
     """
 
     data: np.ndarray
@@ -78,6 +79,7 @@ class Words:
     ends: np.ndarray
     hashes: np.ndarray
     first: np.ndarray
+    offsets: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -88,7 +90,7 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hash of each span, in blocks of whole spans."""
     out = np.empty(len(starts), dtype=np.uint64)
     at = 0
@@ -130,7 +132,8 @@ def find_words(texts: pa.Array, lower: bool = False) -> Words:
     begins[head] = inside[head]
     finishes[tail] = inside[tail]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
-    return Words(data, starts, ends, _hash_spans(data, starts, ends), np.searchsorted(starts, offsets))
+    return Words(data, starts, ends, hash_spans(data, starts, ends), np.searchsorted(starts, offsets),
+                 offsets)
 
 
 def window_hashes(hashes: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
