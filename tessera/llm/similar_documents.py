@@ -116,7 +116,7 @@ def _prefixes(size: int, percent: int, orders: int, frequent):
     return run
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+def key_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
     """Columns of key-sorted batches, cut so that the rows of a key (first column) stay together."""
     held: list[list[np.ndarray]] = []
     for batch in batches:
@@ -135,7 +135,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
 
 def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop repeats and the keys of a single node; add how many nodes a key has."""
-    for key, node in _runs(batches):
+    for key, node in key_runs(batches):
         new_key = np.r_[True, key[1:] != key[:-1]]
         keep = new_key | np.r_[True, node[1:] != node[:-1]]
         key, node, new_key = key[keep], node[keep], new_key[keep]
@@ -166,7 +166,7 @@ def _pairs(percent: int):
     """Candidate pairs of each key: all of them, or those with the most central node of a large key."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, node, n, most, wide in _runs(batches):
+        for key, node, n, most, wide in key_runs(batches):
             starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
             sizes = np.diff(np.r_[starts, len(key)])
             two = starts[sizes == 2]
@@ -192,7 +192,7 @@ def _pairs_across(percent: int):
     """Pairs of a large key whose nodes are still in different groups and whose summaries are close."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, node, n, most, group, bits in _runs(batches):
+        for key, node, n, most, group, bits in key_runs(batches):
             starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
             for s, e in zip(starts, np.r_[starts[1:], len(key)]):
                 summary = _as_bits(bits[s:e])

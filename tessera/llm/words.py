@@ -58,6 +58,11 @@ class _Powers:
         return cls.up, cls.down
 
 
+def powers(count: int) -> np.ndarray:
+    """The first ``count`` powers of the hash base."""
+    return _Powers.get(count)[0][:count]
+
+
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """Scramble 64-bit values so that every output bit depends on every input bit."""
     x = values ^ np.uint64(seed)
@@ -193,7 +198,7 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     if len(short):
         place = np.arange(total) - words.first[:-1][rows]
         mine = np.isin(rows, short)
-        parts = mix(words.hashes[mine], 1) * _Powers.get(size + 1)[0][place[mine] + 1]
+        parts = mix(words.hashes[mine], 1) * powers(size + 1)[place[mine] + 1]
         ends = np.cumsum(counts[short])
         whole = np.add.reduceat(parts, np.r_[0, ends[:-1]])
         hashes, owners = np.r_[hashes, mix(whole, 3)], np.r_[owners, short]
