@@ -19,7 +19,7 @@ from tessera.llm.anchors import exact_copies, first_of_equal_texts, select_ancho
 from tessera.llm.filters import is_marked, mark_keys
 from tessera.llm.repeated_windows import in_several_documents
 from tessera.llm.tables import load
-from tessera.llm.words import find_words, slices, window_hashes
+from tessera.llm.words import distinct_in_rows, find_words, slices, window_hashes
 
 #: Words of an anchor, and among how many consecutive starts one is selected.
 ANCHOR_WORDS = 5
@@ -56,6 +56,8 @@ def _suffixes(begin: int, shared=None):
             if shared is not None:
                 keep = is_marked(shared.value, key)
                 at, rows, key = at[keep], rows[keep], key[keep]
+            else:
+                key, rows = distinct_in_rows(key, rows)
             columns = {"key": pa.array(key.view(np.int64)), "doc_id": pa.array(batch.column("doc_id").to_numpy()[rows])}
             if shared is not None:
                 low, high = words.first[rows], words.first[rows + 1]

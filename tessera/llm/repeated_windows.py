@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tessera.llm.anchors import exact_copies, first_of_equal_texts, select_anchors
 from tessera.llm.filters import is_marked, mark_keys
 from tessera.llm.tables import load
-from tessera.llm.words import find_words, slices, window_hashes
+from tessera.llm.words import distinct_in_rows, find_words, slices, window_hashes
 
 #: Words of an anchor, and bits of the filter of anchors that several documents have (8 MB).
 ANCHOR_WORDS = 5
@@ -39,10 +39,9 @@ def _anchor_keys(size: int):
         for batch in slices(batches):
             words = find_words(batch.column("text"))
             runs, _, picked = select_anchors(words, ANCHOR_WORDS, size - ANCHOR_WORDS + 1)
-            picked = picked[np.r_[True, picked[1:] != picked[:-1]]] if len(picked) else picked
-            rows = words.rows()[picked]
+            keys, rows = distinct_in_rows(runs[picked], words.rows()[picked])
             keep = first_of_equal_texts(batch)[rows]
-            yield _batch(key=runs[picked[keep]].view(np.int64), doc_id=batch.column("doc_id").to_numpy()[rows[keep]])
+            yield _batch(key=keys[keep].view(np.int64), doc_id=batch.column("doc_id").to_numpy()[rows[keep]])
 
     return run
 
@@ -61,7 +60,10 @@ def in_several_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def _edges(size: int, shared):
-    """Windows whose anchor several documents have, with a second hash and their position."""
+    """Windows whose anchor several documents have, with a second hash and their position.
+
+    A run of equal windows, as one word repeated over and over has, is one row.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -70,10 +72,14 @@ def _edges(size: int, shared):
             rows = words.rows()[starts]
             keep = first_of_equal_texts(batch)[rows] & is_marked(shared.value, runs[picked])
             starts, rows = starts[keep], rows[keep]
-            yield _batch(key=window_hashes(words.hashes, size)[starts].view(np.int64),
+            key = window_hashes(words.hashes, size)[starts] if len(starts) else np.empty(0, np.uint64)
+            new = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (starts[1:] != starts[:-1] + 1)][:len(key)])
+            edges = np.diff(np.r_[new, len(key)])
+            key, starts, rows = key[new], starts[new], rows[new]
+            yield _batch(key=key.view(np.int64),
                          check=window_hashes(words.hashes, size, seed=1)[starts].astype(np.uint32).view(np.int32),
                          doc_id=batch.column("doc_id").to_numpy()[rows],
-                         at=(starts - words.first[rows]).astype(np.int32))
+                         at=(starts - words.first[rows]).astype(np.int32), edges=edges.astype(np.int32))
 
     return run
 
@@ -87,12 +93,12 @@ def _with_source(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [c.to_numpy() for c in batch.columns]
         if held is not None:
             columns = [np.r_[h, c] for h, c in zip(held, columns)]
-        key, check, ids, at = columns
+        key, check, ids, at, edges = columns
         first = np.r_[True, (key[1:] != key[:-1]) | (check[1:] != check[:-1])]
         source = np.flatnonzero(first)[np.cumsum(first) - 1]
         held = [c[source[-1]:source[-1] + 1] for c in columns]
         later = ids != ids[source]
-        yield _batch(doc_id=ids[later], at=at[later], source_id=ids[source][later], source_at=at[source][later])
+        yield _batch(doc_id=ids[later], at=at[later], edges=edges[later], source_id=ids[source][later], source_at=at[source][later])
 
 
 def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,11 +106,11 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        ids, at, source, source_at = (c.to_numpy() for c in batch.columns)
-        breaks = ((ids[1:] != ids[:-1]) | (source[1:] != source[:-1]) | (at[1:] != at[:-1] + 1)
-                  | (source_at[1:] != source_at[:-1] + 1))
+        ids, at, edges, source, source_at = (c.to_numpy() for c in batch.columns)
+        breaks = ((ids[1:] != ids[:-1]) | (source[1:] != source[:-1]) | (at[1:] != at[:-1] + edges[:-1])
+                  | (source_at[1:] != source_at[:-1] + edges[:-1]))
         start = np.flatnonzero(np.r_[True, breaks])
-        yield _batch(doc_id=ids[start], at=at[start], edges=np.diff(np.r_[start, len(ids)]).astype(np.int32),
+        yield _batch(doc_id=ids[start], at=at[start], edges=np.add.reduceat(edges, start).astype(np.int32),
                      source_id=source[start], source_at=source_at[start])
 
 
@@ -116,9 +122,9 @@ def repeated_paths(texts: DataFrame, size: int) -> DataFrame:
     keys = texts.mapInArrow(_anchor_keys(size), "key long, doc_id long")
     shared = keys.repartition("key").sortWithinPartitions("key").mapInArrow(in_several_documents, "key long")
     marked = texts.sparkSession.sparkContext.broadcast(mark_keys(shared, FILTER_BITS))
-    edges = texts.mapInArrow(_edges(size, marked), "key long, check int, doc_id long, at int")
+    edges = texts.mapInArrow(_edges(size, marked), "key long, check int, doc_id long, at int, edges int")
     later = edges.repartition("key").sortWithinPartitions("key", "check", "doc_id", "at").mapInArrow(
-        _with_source, "doc_id long, at int, source_id long, source_at int")
+        _with_source, "doc_id long, at int, edges int, source_id long, source_at int")
     return later.repartition("doc_id").sortWithinPartitions("doc_id", "at").mapInArrow(
         _paths, "doc_id long, at int, edges int, source_id long, source_at int")
 
