@@ -92,9 +92,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, percent: int = 80) ->
     # Where documents repeat shingles of an item, and the window that each place suggests.
     texts = documents.select("doc_id", word_list(F.col("text")).alias("words")).where("doc_id is not null")
     hits = texts.select("doc_id", "words", F.filter(_starts(F.col("words")), lambda i: marked(F.col("words"), i)).alias("hits"))
-    hits = hits.where(F.size("hits") > 0).select(
-        "doc_id", F.explode(F.transform("hits", lambda i: F.struct(i.alias("place"), _shingle(F.col("words"), i).alias("shingle"))))
-        .alias("hit")).select("doc_id", "hit.*")
+    # The outer form keeps Spark from testing the array before it is built, word list and all.
+    hits = hits.select(
+        "doc_id", F.explode_outer(F.transform("hits", lambda i: F.struct(i.alias("place"), _shingle(F.col("words"), i).alias("shingle"))))
+        .alias("hit")).select("doc_id", "hit.*").where("shingle is not null")
     # A similar window repeats most shingles; each word put in or left out costs four and shifts the rest.
     size = F.col("n") - SHINGLE_WORDS + 1
     share = percent / 100
@@ -108,8 +109,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, percent: int = 80) ->
     within = F.slice("words", F.col("start") + 1, F.col("n"))
     window_shingles = (
         texts.join(windows, "doc_id").select(*key, within.alias("words"))
-        .select(*key, F.explode(F.array_distinct(F.transform(_starts(F.col("words")), lambda i: _shingle(F.col("words"), i))))
-                .alias("shingle")).join(weights, "shingle", "left").select(*key, "shingle", weigh.alias("weight")))
+        .select(*key, F.explode_outer(F.array_distinct(F.transform(_starts(F.col("words")), lambda i: _shingle(F.col("words"), i))))
+                .alias("shingle")).where("shingle is not null").join(weights, "shingle", "left").select(*key, "shingle", weigh.alias("weight")))
     window_shingles = materialize(window_shingles, "window-shingles")
 
     indexed = _blocks(_sim_hash(item_shingles, ["item_id"])).withColumnRenamed("simhash", "item_hash")

@@ -114,8 +114,8 @@ def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id`` and ``line`` (from 0) of every line that repeats or nearly repeats an earlier one.
 
     Earlier means a smaller doc_id, then a smaller line number. Near repeats have normal
-    forms whose SimHashes lie within the radius and whose edit distance leaves at least
-    ``percent`` per cent of the longer line unchanged.
+    forms whose SimHashes lie within the radius and whose edit distance, in words, leaves at
+    least ``percent`` per cent of the longer line unchanged.
     """
     spark = texts.sparkSession
     lines = materialize(texts.mapInArrow(_lines, "doc_id long, line int, key long, simhash long"), "lines")
@@ -132,13 +132,15 @@ def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
         for batch in batches:
             yield batch.filter(pa.array(is_marked(marked.value, batch.column("doc_id").to_numpy().view(np.uint64))))
 
-    form = F.regexp_replace(F.lower("line_text"), "[\\x00-`{-\\x7f]+", " ")
+    # One character for each word makes the edit distance count words, at a fraction of the cost.
+    words = F.array_remove(F.split(F.lower("line_text"), "[\\x00-`{-\\x7f]+"), "")
+    codes = F.transform(words, lambda w: F.lpad(F.hex(F.crc32(w.cast("binary")) % 55_000 + 1), 4, "0"))
     shown = (texts.mapInArrow(wanted, texts.schema).join(places, "doc_id")
              .withColumn("line_text", F.element_at(F.split("text", "\n", -1), F.col("line") + 1))
-             .select("key", F.trim(form).alias("form")))
-    longest = F.greatest(F.length("x"), F.length("y"))
-    allowed = F.floor(longest * (100 - percent) / 100).cast("int")
+             .select("key", F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE").alias("form")))
+    allowed = F.floor(F.greatest(F.length("x"), F.length("y")) * (100 - percent) / 100).cast("int")
     verified = (pairs.join(shown.toDF("a", "x"), "a").join(shown.toDF("b", "y"), "b")
+                .where(F.abs(F.length("x") - F.length("y")) <= allowed)
                 .where(F.levenshtein("x", "y") <= allowed).select("a", "b"))
     groups = connected_components(verified)
 
