@@ -1,30 +1,15 @@
-"""Enriching a large table from a small one, broadcasting only behind a size check."""
+"""Enriching a large table from a smaller one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 
-
-def fits_broadcast(dim: DataFrame, max_rows: int) -> bool:
-    """True when ``dim`` holds at most ``max_rows`` rows.
-
-    The check stops reading after ``max_rows + 1`` rows, so its cost is bounded even
-    when the table turns out to be large.
-    """
-    return dim.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
-                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def lookup_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``fact`` to ``dim`` on ``key`` (SQL equality: a missing key matches nothing).
 
-    With a proven small ``dim`` the join is a broadcast hash join: the fact table is
-    neither shuffled nor skew-sensitive. A larger ``dim`` falls back to a shuffled join,
-    where adaptive execution can still switch strategy or split skewed keys.
+    Spark broadcasts ``dim`` when its measured size is below
+    ``spark.sql.autoBroadcastJoinThreshold``. Otherwise both sides are shuffled, and adaptive
+    execution splits the keys that hold many rows.
     """
-    if fits_broadcast(dim, max_broadcast_rows):
-        dim = F.broadcast(dim)
     return fact.join(dim, on=key, how=how)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.ml import classify, features, metrics
 from tessera.operators import aggregates
-from tessera.plans.tables import load, spread
+from tessera.plans.tables import load
 from tessera.session import scratch_path
 from tessera.sources import files
 
@@ -58,7 +58,7 @@ SELECT text_id, tokens, len(tokens)::INTEGER AS n_tokens FROM u
 
 
 def _hashed_texts(spark: SparkSession, data_dir: str, num_buckets: int) -> DataFrame:
-    texts = spread(load(spark, data_dir, "labeled_texts").select("text_id", "text"))
+    texts = load(spark, data_dir, "labeled_texts").select("text_id", "text")
     return features.hashed_counts(features.whitespace_tokens(texts), num_buckets=num_buckets)
 
 
@@ -77,7 +77,7 @@ def ml_tf_idf(spark: SparkSession, data_dir: str, num_buckets: int = 20) -> Data
 
 def ml_word2vec_doc_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-dimensional word vectors learnt from the texts, averaged per text."""
-    texts = features.whitespace_tokens(spread(load(spark, data_dir, "labeled_texts").select("text_id", "text")))
+    texts = features.whitespace_tokens(load(spark, data_dir, "labeled_texts").select("text_id", "text"))
     parallelism = spark.sparkContext.defaultParallelism
     _model, vectors = features.word2vec_document_vectors(texts, size=3, min_count=0, num_partitions=parallelism)
     return vectors.select("text_id", vector_to_array("vector").alias("vector"))
@@ -169,7 +169,7 @@ FROM t
 
 def svm_training_points(spark: SparkSession, data_dir: str, num_features: int = SVM_FEATURES) -> DataFrame:
     """``(label, features)`` from the LIBSVM lines, ready for a classifier."""
-    parsed = parse_points(spread(load(spark, data_dir, "svm_points")), num_features)
+    parsed = parse_points(load(spark, data_dir, "svm_points"), num_features)
     return features.with_dense_vector(parsed, "indices", "values", num_features, "features").select(
         "label", "features")
 
@@ -205,8 +205,8 @@ def param_override_fit(spark: SparkSession, data_dir: str):
     kept, _left_out = assemble_ad_features(load(spark, data_dir, "ad_features"))
     width = kept.agg(F.max(F.size("features"))).first()[0] or 0
     padded = F.concat(F.col("features"), F.array_repeat(F.lit(0.0), F.lit(width) - F.size("features")))
-    points = spread(kept.select("row_id", array_to_vector(padded).alias("features"),
-                                F.col("clicked").alias("label")))
+    points = kept.select("row_id", array_to_vector(padded).alias("features"),
+                                F.col("clicked").alias("label"))
     lr = LogisticRegression().setMaxIter(10).setRegParam(0.01)
     first = {lr.maxIter: 30}
     second = {lr.regParam: 0.1, lr.threshold: 0.55, lr.probabilityCol: "my_probability"}
@@ -292,7 +292,7 @@ WHERE f_measure = (SELECT max(f_measure) FROM g)
 
 def text_classifier_train_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the text chain on labelled texts and score the unlabelled ones."""
-    texts = spread(load(spark, data_dir, "labeled_texts"))
+    texts = load(spark, data_dir, "labeled_texts")
     fitted = classify.text_classifier().fit(texts.where(F.col("label").isNotNull()))
     model = classify.keep_model(fitted, scratch_path(spark, "text-classifier"))
     return classify.score_above(model, texts.where(F.col("label").isNull()), "text_id")
@@ -313,7 +313,7 @@ def passenger_survival(spark: SparkSession, data_dir: str, out_dir: str | None =
     complete = F.lit(True)
     for c in PASSENGER_FEATURES:
         complete = complete & F.col(c).isNotNull()
-    usable = spread(passengers.where(complete).withColumn("label", F.col("survived").cast("double")))
+    usable = passengers.where(complete).withColumn("label", F.col("survived").cast("double"))
     left_out = passengers.where(~complete).agg(F.count(F.lit(1)).alias("rows_left_out"))
     fitted = classify.tabular_classifier(PASSENGER_FEATURES, "label").fit(usable.where(F.col("label").isNotNull()))
     model = classify.keep_model(fitted, scratch_path(spark, "passenger-model"))

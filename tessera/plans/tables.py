@@ -12,17 +12,3 @@ def table_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``; column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give CPU-heavy work at least one partition per core.
-
-    An input of at least one file per core already arrives in enough splits and is
-    returned unchanged, so no shuffle is added at scale. An input of a few files (a
-    small file is often a single row group, which reads as a single partition) is
-    redistributed round-robin before expensive per-row work.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) >= target:
-        return df
-    return df.repartition(target)

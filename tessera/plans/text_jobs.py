@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import text as ops
-from tessera.plans.tables import load, spread
+from tessera.plans.tables import load
 from tessera.session import scratch_path
 from tessera.sources import files
 
@@ -29,7 +29,7 @@ ROW_COUNT_SQL = "SELECT count(*)::BIGINT AS row_count FROM text_lines"
 
 def text_file_word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Word count over all lines, written as a result folder that a rerun replaces."""
-    lines = spread(load(spark, data_dir, "text_lines").select("line"))
+    lines = load(spark, data_dir, "text_lines").select("line")
     target = out_dir or scratch_path(spark, "word-count")
     files.write_parquet(ops.word_counts(lines), target, mode="overwrite")
     return files.read_parquet(spark, target)
@@ -52,7 +52,7 @@ LINE_FREQUENCY_SQL = "SELECT line, count(*)::BIGINT AS count FROM text_lines GRO
 
 def text_word_count_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per feed, for comparing vocabularies across sources."""
-    lines = spread(load(spark, data_dir, "text_lines").select("source", "line"))
+    lines = load(spark, data_dir, "text_lines").select("source", "line")
     return ops.word_counts(lines, by=("source",))
 
 
@@ -65,7 +65,7 @@ GROUP BY source, word
 
 def text_top_words(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` most frequent words over all lines, ranked from 1."""
-    lines = spread(load(spark, data_dir, "text_lines").select("line"))
+    lines = load(spark, data_dir, "text_lines").select("line")
     return ops.top_words(ops.word_counts(lines), n)
 
 
@@ -79,7 +79,7 @@ QUALIFY rank <= 100
 
 def text_top_words_by_source(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most frequent words of each feed, for comparing what feeds talk about."""
-    lines = spread(load(spark, data_dir, "text_lines").select("source", "line"))
+    lines = load(spark, data_dir, "text_lines").select("source", "line")
     return ops.top_words_per_group(ops.word_counts(lines, by=("source",)), "source", n)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import lookup, pairs
 from tessera.plans import kv_jobs as kv
-from tests.conftest import assert_matches_sql, plan_text
+from tests.conftest import assert_matches_sql
 
 CASES = [
     (kv.kv_key_frequency, kv.KEY_FREQUENCY_SQL),
@@ -41,25 +41,20 @@ def test_small_keys_come_out_in_key_order(spark, odd):
 
 
 def _pair_frames(spark):
-    left = spark.createDataFrame(
-        [(1, "str1"), (1, "str11"), (2, "str2"), (4, "str44"), (None, "n1"), (6, None),
-         (6, None), (8, "only-left")], "key bigint, value string")
-    right = spark.createDataFrame(
-        [(1, "str111"), (2, "str2"), (3, "str3"), (4, "str4"), (5, "str5"), (7, "str77"),
-         (None, "n2"), (6, None)], "key bigint, value string")
-    return left, right
+    """Two sides with a repeated key, keys of one side only, and missing keys and values."""
+    orders = [(10, "tea"), (10, "rice"), (20, "salt"), (None, "lost"), (30, None), (30, None), (40, "soap")]
+    depots = [(10, "north"), (30, None), (None, "unknown"), (50, "east"), (60, "west")]
+    schema = "key bigint, value string"
+    return spark.createDataFrame(orders, schema), spark.createDataFrame(depots, schema)
 
 
 def test_pair_joins_small_case(spark):
     left, right = _pair_frames(spark)
-    inner = sorted(map(tuple, pairs.pair_join(left, right, "inner").collect()), key=repr)
-    assert inner == sorted([(1, "str1", "str111"), (1, "str11", "str111"), (2, "str2", "str2"),
-                            (4, "str44", "str4"), (None, "n1", "n2"), (6, None, None),
-                            (6, None, None)], key=repr)
-    left_rows = pairs.pair_join(left, right, "left").collect()
-    assert len(left_rows) == len(inner) + 1
-    full = pairs.pair_join(left, right, "full").collect()
-    assert len(full) == len(inner) + 1 + 3
+    matched = [(10, "tea", "north"), (10, "rice", "north"), (None, "lost", "unknown"), (30, None, None), (30, None, None)]
+    assert sorted(map(tuple, pairs.pair_join(left, right, "inner").collect()), key=repr) == sorted(matched, key=repr)
+    # Two orders have no depot, two depots no order.
+    assert pairs.pair_join(left, right, "left").count() == 7
+    assert pairs.pair_join(left, right, "full").count() == 9
 
 
 def test_subtract_keeps_surviving_repeats(spark):
@@ -72,20 +67,8 @@ def test_subtract_keeps_surviving_repeats(spark):
 def test_cogroup_small_case(spark):
     left, right = _pair_frames(spark)
     got = {r.key: (r.left_values, r.right_values) for r in pairs.cogroup(left, right).collect()}
-    assert got[1] == (["str1", "str11"], ["str111"])
-    assert got[3] == ([], ["str3"])
-    assert got[6] == ([None, None], [None])
-    assert got[None] == (["n1"], ["n2"])
-
-
-def test_lookup_broadcasts_only_small_sides(spark):
-    fact = spark.range(100).withColumnRenamed("id", "key")
-    dim = spark.range(10).withColumnRenamed("id", "key").withColumn("w", F.col("key") * 2)
-    small = lookup.lookup_join(fact, dim, "key", max_broadcast_rows=10)
-    plan = plan_text(small)
-    assert "Broadcast" in plan
-    assert lookup.fits_broadcast(dim, 10) and not lookup.fits_broadcast(dim, 9)
-    assert small.count() == 100
+    assert got == {10: (["rice", "tea"], ["north"]), 20: (["salt"], []), 30: ([None, None], [None]), 40: (["soap"], []),
+                   50: ([], ["east"]), 60: ([], ["west"]), None: (["lost"], ["unknown"])}
 
 
 def test_cogroup_counts_expand_to_cogroup(spark, odd):
@@ -101,9 +84,14 @@ def test_cogroup_counts_expand_to_cogroup(spark, odd):
     assert {k: (order(a), order(b)) for k, (a, b) in expanded.items()} == arrays
 
 
-def test_lookup_falls_back_to_a_shuffled_join_beyond_the_bound(spark):
+@pytest.mark.parametrize("limit", ["10MB", "-1"])
+def test_lookup_keeps_every_row_with_and_without_a_broadcast(spark, limit):
     fact = spark.range(100).withColumnRenamed("id", "key")
     dim = spark.range(0, 100, 3).withColumnRenamed("id", "key").withColumn("w", F.col("key") * 2)
-    joined = lookup.lookup_join(fact, dim, "key", max_broadcast_rows=5)
-    rows = {r.key: r.w for r in joined.collect()}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    try:
+        rows = {r.key: r.w for r in lookup.lookup_join(fact, dim, "key").collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert len(rows) == 100 and rows[3] == 6 and rows[4] is None

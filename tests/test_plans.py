@@ -50,12 +50,6 @@ def test_outer_pair_joins_use_skew_splittable_joins(spark, sf001, job):
     assert "FullOuter" not in plan and "RightOuter" not in plan
 
 
-def test_spread_leaves_many_file_inputs_alone(spark, tmp_path):
-    from tessera.plans.tables import spread
-    cores = spark.sparkContext.defaultParallelism
-    spark.range(1000).repartition(cores).write.parquet(str(tmp_path / "many"))
-    spark.range(1000).coalesce(1).write.parquet(str(tmp_path / "one"))
-    many = spark.read.parquet(str(tmp_path / "many"))
-    one = spark.read.parquet(str(tmp_path / "one"))
-    assert "RoundRobinPartitioning" not in plan_of(spread(many))
-    assert "RoundRobinPartitioning" in plan_of(spread(one))
+def test_text_counts_keep_the_splits_of_the_scan(spark, sf001):
+    from tessera.plans import text_jobs
+    assert "RoundRobinPartitioning" not in plan_of(text_jobs.text_word_count_by_source(spark, sf001))

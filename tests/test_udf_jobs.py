@@ -65,10 +65,19 @@ def test_fold_does_not_depend_on_partitioning(spark):
     assert dict(a) == expected
 
 
-def test_partition_sink_survives_a_rerun(spark, tmp_path):
-    df = spark.range(50).repartition(4)
-    udfs.write_partition_files(df, str(tmp_path / "out"))
-    udfs.write_partition_files(df, str(tmp_path / "out"))
-    written = sorted(p.name for p in (tmp_path / "out").iterdir())
-    assert written == [f"part-{i:05d}.parquet" for i in range(4)]
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 50
+def test_partition_sink_reruns_do_not_mix(spark, tmp_path):
+    df = spark.range(50)
+    first = udfs.write_partition_files(df.repartition(8), str(tmp_path / "out"))
+    second = udfs.write_partition_files(df.repartition(3), str(tmp_path / "out"))
+    assert spark.read.parquet(first).count() == 50
+    assert sorted(r.id for r in spark.read.parquet(second).collect()) == list(range(50))
+    assert not [f for f in (tmp_path / "out").rglob("*") if f.name.startswith("_tmp")]
+
+
+def test_large_keys_stay_exact_beside_missing_ones(spark):
+    rows = [(2**53, "a", 1.0), (2**53 + 1, "b", 2.0), (None, None, 4.0), (2**53 + 1, "b", 8.0)]
+    df = spark.createDataFrame(rows, "key bigint, value string, weight double").coalesce(1)
+    labels = {r.label for r in udfs.map_rows(df, udfs.key_value_labels, "label string").collect()}
+    assert labels == {f"Key: {2**53}, Value: a", f"Key: {2**53 + 1}, Value: b", "Key: null, Value: null"}
+    folded = udfs.fold_by_key(df, "key", "weight", lambda x, y: x + y, "bigint").collect()
+    assert {tuple(r) for r in folded} == {(2**53, 1.0), (2**53 + 1, 10.0), (None, 4.0)}
