@@ -57,57 +57,88 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.arange(len(rows)) - np.repeat(start, size)
         key = mix(np.add.reduceat(words.hashes * powers(int(size.max()))[place], start))
         long = size >= LEAST_WORDS
-        _, first, same = np.unique(key[long], return_index=True, return_inverse=True)
-        chosen = np.flatnonzero(long)[first]
-        hashes = _simhash(words.hashes, start[chosen], size[chosen])[same] if len(chosen) else key[:0]
+        hashes = _simhash(words.hashes, start, size)[long]
         yield pa.RecordBatch.from_arrays(
             [pa.array(batch.column("doc_id").to_numpy()[rows[start[long]]]), pa.array(line[start[long]].astype(np.int32)),
              pa.array(key[long].view(np.int64)), pa.array(hashes.view(np.int64))], ["doc_id", "line", "key", "simhash"])
 
 
-def _simhash(hashes: np.ndarray, start: np.ndarray, size: np.ndarray, block: int = 1 << 18) -> np.ndarray:
-    """Bit ``i`` is set where most words of a line set it (ties clear it)."""
-    out = np.empty(len(start), dtype=np.uint64)
-    ends = np.cumsum(size)
-    at = 0
-    while at < len(start):
-        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + block, side="right")))
-        begin = ends[at:to] - size[at:to] - (ends[at] - size[at])
-        picked = np.repeat(start[at:to] - begin, size[at:to]) + np.arange(ends[to - 1] - ends[at] + size[at])
-        bits = np.unpackbits(hashes[picked].view(np.uint8).reshape(-1, 8), axis=1)
-        votes = np.add.reduceat(bits, begin, axis=0, dtype=np.int32)
-        out[at:to] = np.packbits(2 * votes > size[at:to, None], axis=1).view(np.uint64).ravel()
-        at = to
-    return out
+def _simhash(hashes: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Bit ``i`` is set where most words of a line set it (ties clear it); lines follow each other.
+
+    Eight bits, one of each byte, are counted with one addition, in pieces short enough for a byte.
+    """
+    pieces = -(-size // 255)
+    first = np.cumsum(pieces) - pieces
+    at = np.repeat(start, pieces) + 255 * (np.arange(pieces.sum()) - np.repeat(first, pieces))
+    votes = np.empty((len(at), 8, 8), dtype=np.uint8)
+    for bit in range(8):
+        ones = (hashes >> np.uint64(bit)) & np.uint64(0x0101010101010101)
+        votes[:, :, bit] = np.add.reduceat(ones, at).view(np.uint8).reshape(-1, 8)
+    votes = votes.reshape(-1, 64)
+    if len(at) > len(start):
+        votes = np.add.reduceat(votes, first, axis=0, dtype=np.int64)
+    return np.packbits(votes > (size // 2)[:, None], axis=1, bitorder="little").view(np.uint64).ravel()
 
 
 def _block_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each line under every pair of blocks of its SimHash."""
+    """Each line under every pair of blocks of its SimHash; further columns pass through."""
     edges = np.linspace(0, 64, BLOCKS + 1).astype(int)
     masks = [((1 << int(b)) - (1 << int(a))) for a, b in zip(edges, edges[1:])]
     for batch in batches:
         simhash = batch.column("simhash").to_numpy().view(np.uint64)
         for number, chosen in enumerate(combinations(masks, BLOCKS - RADIUS)):
             key = mix(simhash & np.uint64(sum(chosen)), 1 + number)
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), batch.column("key"), batch.column("simhash")],
-                                             ["block", "line", "simhash"])
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), *batch.columns], ["block", *batch.schema.names])
+
+
+def _linked(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+
+def _is_near(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(x.view(np.uint64) ^ y.view(np.uint64)) <= RADIUS
+
 
+def _one_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each line to the nearest row of its block whose SimHash is within the radius, if any.
 
-def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of lines in one block whose SimHashes differ in few enough bits."""
+    Lines look outwards from their own place and stop at the first match, so a block of
+    near copies costs about as many pairs as it has lines.
+    """
     for block, line, simhash in key_runs(batches):
         start = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
-        rest = np.repeat(np.r_[start[1:], len(block)], np.diff(np.r_[start, len(block)])) - 1 - np.arange(len(block))
-        here = np.flatnonzero(rest > 0)
+        size = np.diff(np.r_[start, len(block)])
+        before = np.arange(len(block)) - np.repeat(start, size)
+        after = np.repeat(size, size) - 1 - before
+        here = np.flatnonzero(before + after > 0)
         step = 1
         while len(here):
-            other = here + step
-            near = np.bitwise_count(simhash[here].view(np.uint64) ^ simhash[other].view(np.uint64)) <= RADIUS
-            a, b = line[here[near]], line[other[near]]
-            if len(a):
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            alone = np.ones(len(here), dtype=bool)
+            for room, other in ((after, here + step), (before, here - step)):
+                look = np.flatnonzero(alone & (room[here] >= step))
+                met = look[_is_near(simhash[here[look]], simhash[other[look]])]
+                alone[met] = False
+                if len(met):
+                    yield _linked(line[here[met]], line[other[met]])
             step += 1
-            here = here[rest[here] >= step]
+            here = here[alone & (np.maximum(before, after)[here] >= step)]
+
+
+def _near_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every pair of lines of a block that are within the radius but in different groups.
+
+    Only lines outside the largest group of the block look for partners.
+    """
+    for block, line, simhash, group in key_runs(batches):
+        start = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
+        mixed = np.minimum.reduceat(group, start) < np.maximum.reduceat(group, start)
+        for s, e in zip(start[mixed], np.r_[start[1:], len(block)][mixed]):
+            groups, counts = np.unique(group[s:e], return_counts=True)
+            for at in s + np.flatnonzero(group[s:e] != groups[np.argmax(counts)]):
+                other = s + np.flatnonzero((group[s:e] != group[at]) & _is_near(simhash[s:e], simhash[at:at + 1]))
+                if len(other):
+                    yield _linked(np.full(len(other), line[at]), line[other])
 
 
 def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
@@ -121,10 +152,12 @@ def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
     lines = materialize(texts.mapInArrow(_lines, "doc_id long, line int, key long, simhash long"), "lines")
     distinct = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.first("simhash").alias("simhash"))
     pairs = materialize(
-        distinct.select("key", "simhash").mapInArrow(_block_keys, "block long, line long, simhash long")
-        .repartition("block").sortWithinPartitions("block").mapInArrow(_near, "a long, b long").distinct(), "near-lines")
+        distinct.select("key", "simhash").mapInArrow(_block_keys, "block long, key long, simhash long")
+        .repartition("block").sortWithinPartitions("block", "simhash").mapInArrow(_one_near, "a long, b long").distinct(),
+        "near-lines")
     members = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    places = materialize(distinct.join(members, "key").select("key", "first.doc_id", "first.line"), "near-line-places")
+    places = materialize(distinct.join(members, "key").select("key", "simhash", "first.doc_id", "first.line"),
+                         "near-line-places")
 
     marked = spark.sparkContext.broadcast(mark_keys(places.select("doc_id"), FILTER_BITS))
 
@@ -135,14 +168,27 @@ def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
     # One character for each word makes the edit distance count words, at a fraction of the cost.
     words = F.array_remove(F.split(F.lower("line_text"), "[\\x00-`{-\\x7f]+"), "")
     codes = F.transform(words, lambda w: F.lpad(F.hex(F.crc32(w.cast("binary")) % 55_000 + 1), 4, "0"))
-    shown = (texts.mapInArrow(wanted, texts.schema).join(places, "doc_id")
-             .withColumn("line_text", F.element_at(F.split("text", "\n", -1), F.col("line") + 1))
-             .select("key", F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE").alias("form")))
+    shown = materialize(
+        texts.mapInArrow(wanted, texts.schema).join(places, "doc_id")
+        .withColumn("line_text", F.element_at(F.split("text", "\n", -1), F.col("line") + 1))
+        .select("key", F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE").alias("form")), "near-line-words")
     allowed = F.floor(F.greatest(F.length("x"), F.length("y")) * (100 - percent) / 100).cast("int")
-    verified = (pairs.join(shown.toDF("a", "x"), "a").join(shown.toDF("b", "y"), "b")
-                .where(F.abs(F.length("x") - F.length("y")) <= allowed)
-                .where(F.levenshtein("x", "y") <= allowed).select("a", "b"))
-    groups = connected_components(verified)
+
+    def verified(candidates: DataFrame) -> DataFrame:
+        both = candidates.join(shown.toDF("a", "x"), "a").join(shown.toDF("b", "y"), "b")
+        near = both.where(F.abs(F.length("x") - F.length("y")) <= allowed).where(F.levenshtein("x", "y") <= allowed)
+        return materialize(near.select("a", "b"), "line-links")
+
+    # One partner for each line joins most groups; then only pairs between groups are left to compare.
+    links = verified(pairs)
+    groups = connected_components(links)
+    grouped_places = places.join(groups, places["key"] == groups["node"], "left").select(
+        "key", "simhash", F.coalesce("component", "key").alias("group"))
+    across = verified(
+        grouped_places.mapInArrow(_block_keys, "block long, key long, simhash long, group long")
+        .repartition("block").sortWithinPartitions("block").mapInArrow(_near_across, "a long, b long").distinct())
+    if not across.isEmpty():
+        groups = connected_components(links.union(across))
 
     grouped = lines.join(groups, lines["key"] == groups["node"], "left").select(
         "doc_id", "line", F.coalesce("component", "key").alias("group"))

@@ -3,11 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from tessera.llm.fuzzy_lines import remove_repeated_lines
 from tessera.llm.fuzzy_lines import _block_keys as block_keys
-from tessera.llm.fuzzy_lines import _near as near
-import pyarrow as pa
+from tessera.llm.fuzzy_lines import _near_across as near_across
+from tessera.llm.fuzzy_lines import _one_near as one_near
+from tessera.llm.fuzzy_lines import _simhash as simhash_of
 
 
 def test_every_pair_within_the_radius_shares_a_block():
@@ -16,13 +18,30 @@ def test_every_pair_within_the_radius_shares_a_block():
     for v in list(values):
         for bits in (1, 2, 3, 3, 3, 4):
             values.append(v ^ sum(1 << i for i in rng.sample(range(64), bits)))
-    simhash = np.array(values, dtype=np.uint64).view(np.int64)
-    batch = pa.RecordBatch.from_arrays([pa.array(range(len(values))), pa.array(simhash)], ["key", "simhash"])
-    rows = pa.Table.from_batches(block_keys([batch])).sort_by("block").combine_chunks().to_batches()
-    found = {(a, b) for out in near(rows) for a, b in zip(out["a"].to_pylist(), out["b"].to_pylist())}
+    simhash = pa.array(np.array(values, dtype=np.uint64).view(np.int64))
+    keys = pa.array(range(len(values)))
+
+    def pairs(search, *columns):
+        batch = pa.RecordBatch.from_arrays([keys, simhash, *columns], ["key", "simhash", "group"][:2 + len(columns)])
+        rows = pa.Table.from_batches(block_keys([batch])).sort_by("block").combine_chunks().to_batches()
+        return {(a, b) for out in search(rows) for a, b in zip(out["a"].to_pylist(), out["b"].to_pylist())}
+
     wanted = {(i, j) for i in range(len(values)) for j in range(i + 1, len(values))
               if (values[i] ^ values[j]).bit_count() <= 3}
-    assert found == wanted
+    assert pairs(near_across, keys) == wanted
+    assert pairs(near_across, pa.array([0] * len(values))) == set()
+    some = pairs(one_near)
+    assert some <= wanted and {i for pair in some for i in pair} == {i for pair in wanted for i in pair}
+
+
+def test_simhash_is_the_majority_of_each_bit():
+    rng = random.Random(3)
+    size = np.array([1, 4, 255, 256, 2, 700, 5])
+    hashes = [rng.getrandbits(64) for _ in range(int(size.sum()))]
+    start = np.cumsum(size) - size
+    got = simhash_of(np.array(hashes, dtype=np.uint64), start, size)
+    for value, s, n in zip(got.tolist(), start, size):
+        assert value == sum(1 << i for i in range(64) if 2 * sum(h >> i & 1 for h in hashes[s:s + n]) > n)
 
 
 def test_repeats_go_and_the_first_occurrence_stays(spark):
