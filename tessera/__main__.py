@@ -8,6 +8,7 @@ settings. ``--list`` prints the job names.
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("job, data_dir and output are required")
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see --list")
+    logging.basicConfig(level=logging.INFO, format="%(name)s: %(message)s")
+    logging.getLogger("py4j").setLevel(logging.WARNING)
     spark = SparkSession.builder.appName(f"tessera-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.data_dir)
     result.write.mode(args.mode).format(args.format).save(args.output)

@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.ml import metrics
+
 
 def probability_of_one(probability_col: str) -> Column:
     """P(label = 1) from a probability vector column."""
@@ -72,6 +74,21 @@ def keep_model(model, path: str):
     return type(model).load(path)
 
 
+def set_best_threshold(model: LogisticRegressionModel, points: DataFrame) -> LogisticRegressionModel:
+    """Make a fitted binary model predict 1 exactly where that gives the best F1 on ``points``.
+
+    The threshold is put halfway between the lowest probability to accept and the next lower
+    one, since the model predicts 1 only above its threshold. Nothing is fitted again.
+    """
+    scored = model.transform(points).select(
+        probability_of_one(model.getProbabilityCol()).alias("p"), F.col(model.getLabelCol()).alias("y"))
+    accepted = metrics.best_threshold(metrics.f_measure_by_threshold(scored, "p", "y")).first().threshold
+    if accepted is None:
+        return model
+    below = scored.where(F.col("p") < accepted).agg(F.max("p")).first()[0]
+    return model.setThreshold((accepted + (below or 0.0)) / 2)
+
+
 def text_classifier(num_buckets: int = 1000, max_iter: int = 10, reg_param: float = 0.001,
                     text_col: str = "text", label_col: str = "label") -> Pipeline:
     """Tokenize (a missing text is empty), hash term counts, fit logistic regression.

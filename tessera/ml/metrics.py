@@ -9,10 +9,10 @@ when its score is at or above the threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.running import range_bounds, running_totals
+from tessera.operators.running import running_totals
 
 
 def score_counts(df: DataFrame, score: str, label: str) -> DataFrame:
@@ -27,8 +27,7 @@ def score_counts(df: DataFrame, score: str, label: str) -> DataFrame:
 def cumulative_counts(df: DataFrame, score: str, label: str) -> DataFrame:
     """Per distinct score, descending: ``cum_pos`` and ``cum_neg`` at or above it, its
     rank ``cum_one`` (1 for the top score) and the totals ``P`` and ``N``."""
-    bounds = range_bounds(df.where(F.col(label).isNotNull()), score)
-    running = running_totals(score_counts(df, score, label), "score", ("pos", "neg", "one"), bounds=bounds)
+    running = running_totals(score_counts(df, score, label), "score", ("pos", "neg", "one"))
     return running.withColumnsRenamed({"total_pos": "P", "total_neg": "N", "total_one": "D"})
 
 
@@ -38,21 +37,21 @@ def roc_curve(df: DataFrame, score: str, label: str) -> DataFrame:
     Empty when there are no positives or no negatives.
     """
     cum = cumulative_counts(df, score, label).where((F.col("P") > 0) & (F.col("N") > 0))
-    points = cum.select(F.col("cum_one").cast("int").alias("seq"),
-                        (F.col("cum_neg") / F.col("N")).alias("fpr"),
-                        (F.col("cum_pos") / F.col("P")).alias("tpr"))
-    ends = cum.where(F.col("cum_one") == 1).select(
-        F.array(F.struct(F.lit(0).alias("seq"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")),
-                F.struct((F.col("D") + 1).cast("int").alias("seq"), F.lit(1.0).alias("fpr"),
-                         F.lit(1.0).alias("tpr"))).alias("e")).select(F.explode("e").alias("p"))
-    return points.unionByName(ends.select("p.seq", "p.fpr", "p.tpr"))
+
+    def point(seq: Column, fpr: Column, tpr: Column) -> Column:
+        return F.struct(seq.cast("int").alias("seq"), fpr.alias("fpr"), tpr.alias("tpr"))
+
+    seq = F.col("cum_one")
+    points = F.array(point(seq, F.col("cum_neg") / F.col("N"), F.col("cum_pos") / F.col("P")),
+                     F.when(seq == 1, point(F.lit(0), F.lit(0.0), F.lit(0.0))),
+                     F.when(seq == F.col("D"), point(seq + 1, F.lit(1.0), F.lit(1.0))))
+    return cum.select(F.explode(F.array_compact(points)).alias("p")).select("p.seq", "p.fpr", "p.tpr")
 
 
 def area_under_roc(df: DataFrame, score: str, label: str) -> DataFrame:
     """Trapezoid area under the exact ROC curve: the chance that a random positive
     outranks a random negative, ties counting one half. Null without both classes."""
-    bounds = range_bounds(df.where(F.col(label).isNotNull()), score)
-    cum = running_totals(score_counts(df, score, label), "score", ("pos",), bounds=bounds)
+    cum = running_totals(score_counts(df, score, label), "score", ("pos",))
     area = cum.agg(F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2.0)).alias("_a"),
                    F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
     both = (F.col("_p") > 0) & (F.col("_n") > 0)

@@ -7,13 +7,13 @@ in a quarantine DataFrame or, in strict mode, fails the job with ``raise_error``
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tessera.functions.text import control_trim
-from tessera.session import scratch_path
-from tessera.sources import files
 
 INT32_TEXT = r"^[+-]?[0-9]+$"
 
@@ -39,10 +39,11 @@ def parse_name_age(lines: DataFrame, id_col: str = "line_no", body_col: str = "b
     parsed = lines.select(F.col(id_col), F.col(body_col), F.get(parts, 0).alias("name"),
                           age.alias("age"), F.coalesce(good, F.lit(False)).alias("_good"))
     if strict:
-        checked = F.when(F.col("_good"), F.col("age")).otherwise(
-            F.raise_error(F.concat(F.lit("unparsable line "), F.col(id_col).cast("string"),
-                                   F.lit(": "), F.col(body_col))).cast("int"))
-        return parsed.select(id_col, "name", checked.alias("age")), lines.limit(0).select(id_col, body_col)
+        # As a filter, the check runs whatever columns are read later, for a plain count too.
+        failure = F.raise_error(F.concat(F.lit("unparsable line "), F.coalesce(F.col(id_col).cast("string"), F.lit("?")),
+                                         F.lit(": "), F.coalesce(F.col(body_col), F.lit("")))).cast("boolean")
+        checked = parsed.where(F.when(F.col("_good"), F.lit(True)).otherwise(failure))
+        return checked.select(id_col, "name", "age"), lines.limit(0).select(id_col, body_col)
     rows = parsed.where("_good").select(id_col, "name", "age")
     quarantine = parsed.where(~F.col("_good")).select(id_col, body_col)
     return rows, quarantine
@@ -78,19 +79,18 @@ def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
     return df.to(schema)
 
 
-def infer_json_schema(spark: SparkSession, df: DataFrame, col: str) -> StructType:
-    """The schema Spark's JSON reader infers from every non-null string of ``col``.
+def infer_json_schema(df: DataFrame, col: str) -> StructType:
+    """One schema that fits the JSON objects in every string of ``col``, from one aggregation.
 
-    The strings are staged as text in the session's checkpoint folder and read back as
-    JSON lines, so inference runs as a distributed job over all values, not one sample.
-    Line breaks between JSON tokens are white space and are replaced by spaces.
+    Malformed and missing texts are skipped. Fields of mixed types, or only ever null, are
+    strings. Without any object the schema has no fields.
     """
-    staged = scratch_path(spark, "json-schema")
-    strings = df.where(F.col(col).isNotNull()).select(
-        F.regexp_replace(F.col(col), r"[\r\n]+", " ").alias("line"))
-    files.write_text_lines(strings, staged)
-    inferred = files.read_json_lines(spark, staged).schema
-    return StructType([f for f in inferred.fields if f.name != "_corrupt_record"])
+    found = df.agg(F.schema_of_variant_agg(F.try_parse_json(F.col(col)))).first()[0]
+    # Quoted field names stay as they are; only type names change to those of a declared schema.
+    declared = re.sub(r"(`(?:[^`]|``)*`)|\bOBJECT<|\b(?:VOID|VARIANT)\b(?!:)",
+                      lambda m: m[1] or ("STRUCT<" if m[0] == "OBJECT<" else "STRING"), found)
+    schema = DataType.fromDDL(declared)
+    return schema if isinstance(schema, StructType) and declared.startswith("STRUCT<") else StructType([])
 
 
 def parse_json_column(df: DataFrame, col: str, schema: StructType, out: str = "parsed") -> DataFrame:

@@ -36,25 +36,27 @@ def _with_range_id(df: DataFrame, order_col: str, bounds: list[float], descendin
 
 
 def range_bounds(df: DataFrame, col: str, ranges: int | None = None,
-                 relative_error: float = 0.001) -> list[float]:
+                 relative_error: float | None = None) -> list[float]:
     """Approximate quantiles of ``col`` that cut it into about ``ranges`` value ranges.
 
-    One scan with a mergeable sketch per task; no shuffle and no sort.
+    One pass with a mergeable sketch per task. Unless given, the error is a quarter of a
+    range's share, so no range holds much more than its share however many there are.
     """
     ranges = ranges or default_ranges(df)
+    relative_error = relative_error or 1 / (4 * ranges)
     probabilities = [i / ranges for i in range(1, ranges)]
     return sorted(set(df.where(F.col(col).isNotNull()).approxQuantile(col, probabilities, relative_error)))
 
 
 def running_totals(df: DataFrame, order_col: str, value_cols: tuple[str, ...],
                    descending: bool = True, ranges: int | None = None,
-                   relative_error: float = 0.001, bounds: list[float] | None = None) -> DataFrame:
+                   relative_error: float | None = None, bounds: list[float] | None = None) -> DataFrame:
     """Add ``cum_<col>`` (inclusive running sum in the order of ``order_col``) and
     ``total_<col>`` (sum over all rows) for each of ``value_cols``.
 
     The values of ``order_col`` must be distinct (for example, after a ``groupBy``).
-    ``bounds`` may be computed beforehand from the raw values (see :func:`range_bounds`),
-    which spares a second evaluation of ``df``.
+    ``bounds`` may be given (see :func:`range_bounds`), which spares a second evaluation of
+    ``df``; they should be quantiles of its distinct values, or ranges become uneven.
     """
     if bounds is None:
         bounds = range_bounds(df, order_col, ranges, relative_error)

@@ -167,32 +167,27 @@ FROM t
 """
 
 
-def svm_training_points(spark: SparkSession, data_dir: str, num_features: int = SVM_FEATURES) -> DataFrame:
-    """``(label, features)`` from the LIBSVM lines, ready for a classifier."""
-    parsed = parse_points(load(spark, data_dir, "svm_points"), num_features)
-    return features.with_dense_vector(parsed, "indices", "values", num_features, "features").select(
-        "label", "features")
-
-
 ELASTIC_NET = {"maxIter": 10, "regParam": 0.3, "elasticNetParam": 0.8}
 
+#: A penalty light enough for the fit to take several steps.
+LIGHT_ELASTIC_NET = {**ELASTIC_NET, "regParam": 0.01}
+
 
-def logreg_binomial_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Binary elastic-net logistic regression on the LIBSVM points: intercept and weights."""
-    model = classify.fit_logistic(svm_training_points(spark, data_dir), **ELASTIC_NET)
-    return classify.coefficient_rows(spark, model)
+def binomial_weights(spark: SparkSession, points: DataFrame, **settings) -> DataFrame:
+    """Binary elastic-net logistic regression on ``(label, features)``: intercept and weights."""
+    return classify.coefficient_rows(spark, classify.fit_logistic(points, **{**ELASTIC_NET, **settings}))
 
 
-def logreg_multinomial_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
+def multinomial_weights(spark: SparkSession, points: DataFrame, **settings) -> DataFrame:
     """Softmax elastic-net logistic regression: one row of weights per class."""
-    model = classify.fit_logistic(svm_training_points(spark, data_dir), family="multinomial", **ELASTIC_NET)
+    model = classify.fit_logistic(points, family="multinomial", **{**ELASTIC_NET, **settings})
     return classify.class_weight_rows(spark, model)
 
 
-def logreg_objective_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training loss per iteration of the binary elastic-net fit."""
-    model = classify.fit_logistic(svm_training_points(spark, data_dir), **ELASTIC_NET)
-    return classify.objective_history_rows(spark, model)
+def training_losses(spark: SparkSession, points: DataFrame, **settings) -> DataFrame:
+    """Training loss per iteration of a binary fit with a light penalty."""
+    return classify.objective_history_rows(
+        spark, classify.fit_logistic(points, **{**LIGHT_ELASTIC_NET, **settings}))
 
 
 def param_override_fit(spark: SparkSession, data_dir: str):
@@ -346,9 +341,6 @@ JOBS = (
     "ml_vector_slice_by_name",
     "vector_sum_by_group",
     "libsvm_read",
-    "logreg_binomial_elastic_net",
-    "logreg_multinomial_elastic_net",
-    "logreg_objective_history",
     "logreg_param_override_scoring",
     "roc_curve_exact",
     "area_under_roc",

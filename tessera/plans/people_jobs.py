@@ -127,7 +127,7 @@ def people_profile_parse(spark: SparkSession, data_dir: str, schema: StructType
     """
     people = load(spark, data_dir, "people").select("record_id", "profile_json")
     if schema is None:
-        schema = records.infer_json_schema(spark, people, "profile_json")
+        schema = records.infer_json_schema(people, "profile_json")
     parsed = records.parse_json_column(people, "profile_json", schema)
 
     def field(path: str):
@@ -156,14 +156,19 @@ FROM people
 """
 
 
-def people_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``name,age`` lines parsed into typed rows; bad lines go to the quarantine output.
+def people_text_parse(spark: SparkSession, data_dir: str, strict: bool = False,
+                      quarantine_dir: str | None = None) -> DataFrame:
+    """``name,age`` lines parsed into typed rows.
 
-    The number of quarantined lines is logged; :func:`tessera.operators.records.parse_name_age`
-    returns the quarantined lines themselves (line number and body).
+    Bad lines (``line_no``, ``body``) are written as Parquet to ``quarantine_dir``, which must
+    be new, or to a scratch folder whose path is logged. A strict run writes no quarantine:
+    any read of its result fails on the first bad line.
     """
-    rows, quarantine = records.parse_name_age(load(spark, data_dir, "person_lines"))
-    log.info("name,age parsing: %d lines quarantined", quarantine.count())
+    rows, quarantine = records.parse_name_age(load(spark, data_dir, "person_lines"), strict=strict)
+    if not strict:
+        target = quarantine_dir or scratch_path(spark, "quarantined-lines")
+        quarantine.write.parquet(target)
+        log.info("name,age parsing: unparsable lines written to %s", target)
     return rows
 
 
@@ -196,9 +201,13 @@ FROM p WHERE len(parts) >= 2
 """
 
 
-def people_teenagers_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole text job: parse lines, register a session view, select ages 13 to 19, label."""
-    rows, _quarantine = records.parse_name_age(load(spark, data_dir, "person_lines"))
+def people_teenagers_from_text(spark: SparkSession, data_dir: str, strict: bool = False,
+                               quarantine_dir: str | None = None) -> DataFrame:
+    """Whole text job: parse lines, register a session view, select ages 13 to 19, label.
+
+    Bad lines are handled as in :func:`people_text_parse`.
+    """
+    rows = people_text_parse(spark, data_dir, strict, quarantine_dir)
     view = catalog.register_view(rows, unique_name("people_text"))
     return spark.sql(f"SELECT line_no, concat('Name: ', name) AS label FROM {view} "
                      "WHERE age BETWEEN 13 AND 19")

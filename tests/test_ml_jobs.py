@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.ml import metrics
 from tessera.plans import ml_jobs as mj
+from tessera.sources import files
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -118,25 +119,78 @@ def test_word2vec_document_is_mean_of_word_vectors(spark, odd):
     assert all(len(r.vector) == 3 for r in out.collect())
 
 
-def test_binomial_fit_reports_all_weights(spark, sf001):
-    rows = mj.logreg_binomial_elastic_net(spark, sf001).collect()
-    assert len(rows) == mj.SVM_FEATURES + 1
-    assert sum(r.term == "intercept" for r in rows) == 1
-
-
-def test_multinomial_rows_per_class(spark, sf001):
-    rows = mj.logreg_multinomial_elastic_net(spark, sf001).collect()
+@pytest.fixture(scope="module")
+def signal(spark, tmp_path_factory):
+    """A LIBSVM file whose label depends on two of six sparse features, and the same as arrays."""
+    rng = np.random.default_rng(4)
+    x = np.where(rng.random((400, 6)) < 0.6, rng.integers(1, 9, (400, 6)), 0).astype(float)
+    y = (x[:, 1] - x[:, 4] + rng.normal(0, 2, 400) > 0).astype(float)
+    lines = [" ".join([str(int(label)), *(f"{i + 1}:{v}" for i, v in enumerate(row) if v)]) for label, row in zip(y, x)]
+    path = tmp_path_factory.mktemp("points") / "points.txt"
+    path.write_text("\n".join(lines) + "\n")
+    return files.read_libsvm(spark, str(path), 6), x, y
+
+
+def _elastic_net(x, y, penalty, mixing, steps=20_000):
+    """Proximal gradient descent on standardised features; weights in the original scale."""
+    scale = x.std(axis=0, ddof=1)
+    z = (x - x.mean(axis=0)) / scale
+    w, b, rate = np.zeros(x.shape[1]), 0.0, 0.5
+    for _ in range(steps):
+        error = 1 / (1 + np.exp(-(z @ w + b))) - y
+        moved = w - rate * (z.T @ error / len(y) + penalty * (1 - mixing) * w)
+        w = np.sign(moved) * np.maximum(np.abs(moved) - rate * penalty * mixing, 0)
+        b -= rate * error.mean()
+    return w / scale, b - (w / scale) @ x.mean(axis=0)
+
+
+def test_elastic_net_weights_match_a_separate_fit(spark, signal):
+    points, x, y = signal
+    want, intercept = _elastic_net(x, y, 0.05, 0.8)
+    assert want[1] > 0.1 and want[4] < -0.1
+    rows = mj.binomial_weights(spark, points, regParam=0.05, maxIter=200, tol=1e-10).collect()
+    got = {r["index"]: r.weight for r in rows}
+    assert np.allclose([got[i] for i in range(6)], want, atol=1e-3)
+    assert got[None] == pytest.approx(intercept, abs=1e-3)
+
+
+def test_multinomial_weights_follow_the_signal(spark, signal):
+    rows = mj.multinomial_weights(spark, signal[0], regParam=0.05).collect()
     assert [r["class"] for r in rows] == [0, 1]
-    assert all(len(r.weights) == mj.SVM_FEATURES for r in rows)
+    assert rows[1].weights[1] > 0 > rows[1].weights[4]
     assert abs(sum(r.intercept for r in rows)) < 1e-9
 
 
-def test_objective_history_never_rises(spark, sf001):
-    losses = [r.loss for r in mj.logreg_objective_history(spark, sf001).orderBy("iteration").collect()]
-    assert 1 <= len(losses) <= 11
+def test_training_losses_fall(spark, signal):
+    losses = [r.loss for r in mj.training_losses(spark, signal[0]).orderBy("iteration").collect()]
+    assert len(losses) > 3 and losses[-1] < 0.9 * losses[0]
     assert all(b <= a + 1e-12 for a, b in zip(losses, losses[1:]))
 
 
+def test_best_threshold_is_what_the_model_then_uses(spark, signal):
+    from tessera.ml import classify
+    points, _, y = signal
+    model = classify.fit_logistic(points, regParam=0.01)
+    p = np.array([r.probability[1] for r in model.transform(points).select("probability").collect()])
+    labels = np.array([r.label for r in points.select("label").collect()])
+
+    def f1(predicted):
+        return 2 * (predicted * labels).sum() / (predicted.sum() + labels.sum())
+
+    tuned = classify.set_best_threshold(model, points)
+    predicted = np.array([r.prediction for r in tuned.transform(points).select("prediction").collect()])
+    assert f1(predicted) == pytest.approx(max(f1(p >= t) for t in p))
+
+
+def test_value_ranges_stay_even_when_one_score_holds_most_rows(spark):
+    from tessera.operators.running import range_bounds
+    df = spark.range(100_000).selectExpr("if(id < 99000, 0.5d, id / 100000d) as s", "cast(id % 2 as int) as y")
+    scores = metrics.score_counts(df, "s", "y")
+    bounds = range_bounds(scores, "score", 20)
+    held = np.histogram([r.score for r in scores.collect()], [-np.inf, *bounds, np.inf])[0]
+    assert held.max() <= 3 * 1001 / 20
+
+
 def test_param_overrides_win(spark, sf001):
     scored, effective = mj.param_override_fit(spark, sf001)
     assert effective["maxIter"] == 30 and effective["regParam"] == 0.1

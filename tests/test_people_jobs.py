@@ -31,7 +31,7 @@ def test_people_job_matches_sql(spark, job, sql, folder, request):
 
 
 def _lines(spark):
-    bodies = ["Andy,30", "Justin, 19", "Tab,\t17 ", "NoComma", "", "Dec,1.5", "Big,99999999999",
+    bodies = ["Mirela,30", "Oskar, 19", "Tab,\t17 ", "NoComma", "", "Dec,1.5", "Big,99999999999",
               "Three,4,blue", '"Q, x",56', "Empty,", ",12", "Sign,+7", "Neg,-3", "Words,unknown"]
     return spark.createDataFrame(list(enumerate(bodies)), "line_no bigint, body string")
 
@@ -39,16 +39,37 @@ def _lines(spark):
 def test_name_age_parse_quarantines_bad_lines(spark):
     rows, bad = records.parse_name_age(_lines(spark))
     got = {r.line_no: (r.name, r.age) for r in rows.collect()}
-    assert got[1] == ("Justin", 19)
-    assert got[0] == ("Andy", 30) and got[2] == ("Tab", 17) and got[7] == ("Three", 4)
+    assert got[1] == ("Oskar", 19)
+    assert got[0] == ("Mirela", 30) and got[2] == ("Tab", 17) and got[7] == ("Three", 4)
     assert got[10] == ("", 12) and got[11] == ("Sign", 7) and got[12] == ("Neg", -3)
     assert {r.line_no for r in bad.collect()} == {3, 4, 5, 6, 8, 9, 13}
 
 
 def test_strict_parse_fails_on_a_bad_line(spark):
     rows, _ = records.parse_name_age(_lines(spark), strict=True)
+    for read in (rows.collect, rows.count, rows.select("name").collect):
+        with pytest.raises(Exception, match="unparsable line"):
+            read()
+
+
+@pytest.mark.parametrize("job", [pj.people_text_parse, pj.people_teenagers_from_text])
+def test_bad_lines_are_kept_in_the_quarantine_folder(spark, job, tmp_path):
+    lines = _lines(spark)
+    lines.write.parquet(str(tmp_path / "person_lines.parquet"))
+    job(spark, str(tmp_path), quarantine_dir=str(tmp_path / "bad"))
+    kept = {tuple(r) for r in spark.read.parquet(str(tmp_path / "bad")).select("line_no", "body").collect()}
+    assert kept == {tuple(r) for r in lines.where("line_no in (3, 4, 5, 6, 8, 9, 13)").collect()}
     with pytest.raises(Exception, match="unparsable line"):
-        rows.collect()
+        job(spark, str(tmp_path), strict=True).count()
+
+
+def test_json_schema_covers_all_objects(spark):
+    rows = [('{"a": 1, "in": {"x": null}}',), ('{"a": "s", "VOID": [1.5]}',), ('{"b c": true}',), ('{"a"',), (None,)]
+    df = spark.createDataFrame(rows, "j string")
+    schema = records.infer_json_schema(df, "j")
+    assert {f.name: f.dataType.simpleString() for f in schema} == {
+        "a": "string", "in": "struct<x:string>", "VOID": "array<decimal(2,1)>", "b c": "boolean"}
+    assert records.infer_json_schema(df.where("j is null"), "j").fields == []
 
 
 def test_runtime_schema_sets_aside_short_lines(spark):

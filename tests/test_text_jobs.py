@@ -25,3 +25,13 @@ CASES = [
 def test_text_job_matches_sql(spark, job, sql, folder, request):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
+
+
+def test_counts_worked_out_by_hand(spark, tmp_path):
+    lines = [(1, "a", "tea  tea milk"), (2, "b", " Tea milk"), (3, "a", "tea")]
+    spark.createDataFrame(lines, "line_id long, source string, line string").write.parquet(
+        str(tmp_path / "text_lines.parquet"))
+    by_source = {tuple(r) for r in tj.text_word_count_by_source(spark, str(tmp_path)).collect()}
+    assert {r for r in by_source if r[1]} == {("a", "tea", 3), ("a", "milk", 1), ("b", "Tea", 1), ("b", "milk", 1)}
+    top = [tuple(r) for r in tj.text_top_words(spark, str(tmp_path)).collect()]
+    assert [r for r in top if "tea" in r][0] == max(top, key=lambda r: r[-1])
