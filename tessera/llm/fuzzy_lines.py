@@ -180,15 +180,14 @@ def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
         return materialize(near.select("a", "b"), "line-links")
 
     # One partner for each line joins most groups; then only pairs between groups are left to compare.
-    links = verified(pairs)
-    groups = connected_components(links)
+    groups = connected_components(verified(pairs))
     grouped_places = places.join(groups, places["key"] == groups["node"], "left").select(
         "key", "simhash", F.coalesce("component", "key").alias("group"))
     across = verified(
         grouped_places.mapInArrow(_block_keys, "block long, key long, simhash long, group long")
         .repartition("block").sortWithinPartitions("block").mapInArrow(_near_across, "a long, b long").distinct())
     if not across.isEmpty():
-        groups = connected_components(links.union(across))
+        groups = connected_components(groups.union(across))
 
     grouped = lines.join(groups, lines["key"] == groups["node"], "left").select(
         "doc_id", "line", F.coalesce("component", "key").alias("group"))

@@ -333,7 +333,7 @@ def similar_groups(documents: DataFrame, percent: int = 80, size: int = 5, order
               .mapInArrow(_pairs_across(percent), "a long, b long").distinct())
     more = materialize(_links(across, sets, percent), "set-links")
     if not more.isEmpty():
-        groups = connected_components(links.union(more))
+        groups = connected_components(groups.union(more))
 
     grouped = sizes.join(groups, "node", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "node").alias("group"))
