@@ -1,12 +1,56 @@
-"""Connected components of a link table, by alternating star contractions."""
+"""Connected components of a link table.
+
+Each task first contracts the links it reads to stars, so that only links between the
+groups of different tasks are left; star contractions over the whole table join those.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import materialize
 
+#: Links that a task contracts at a time; bounds its memory to a few hundred MB.
+BLOCK_LINKS = 2_000_000
+
+
+def lowest_reachable(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every node of the links ``u``-``v`` and the smallest node that it reaches through them."""
+    nodes, places = np.unique(np.concatenate([u, v]), return_inverse=True)
+    a, b = places[:len(u)], places[len(u):]
+    root = np.arange(len(nodes))
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        a, b = root[a], root[b]
+        apart = a != b
+        a, b = a[apart], b[apart]
+    return nodes, nodes[root]
+
+
+def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the links of a task by one link from each node to the smallest one it reaches."""
+
+    def stars(links):
+        u, v = lowest_reachable(*(np.concatenate(side) for side in zip(*links)))
+        return pa.RecordBatch.from_arrays([pa.array(u[u != v]), pa.array(v[u != v])], ["u", "v"])
+
+    held, count = [], 0
+    for batch in batches:
+        held.append([column.to_numpy() for column in batch.columns])
+        count += batch.num_rows
+        if count >= BLOCK_LINKS:
+            yield stars(held)
+            held, count = [], 0
+    if count:
+        yield stars(held)
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every larger neighbour of a node at the smallest node around it."""
@@ -23,23 +67,28 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(lowest.select("u", F.col("m").alias("v"))).where("u <> v").distinct()
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour at most, and none if it has larger ones."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("below")),
+                                          F.struct(F.col("v").alias("node"), F.lit(0).alias("below")))).alias("end"))
+    seen = ends.groupBy("end.node").agg(F.sum("end.below").alias("below"), F.min("end.below").alias("least"))
+    return seen.where((F.col("below") > 1) | ((F.col("below") > 0) & (F.col("least") == 0))).isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
-    """The smallest node reachable from each linked node.
+    """The smallest node that each linked node reaches.
 
-    ``links`` has two columns of the same orderable type; either direction and repeated
-    rows are fine, and nulls or self-links are ignored. Returns ``node`` and
-    ``component`` for every node with a link to another node; no links give no rows.
-    Each round points nodes at the smallest neighbour (first the larger neighbours, then
-    the smaller ones) and ends when a round changes nothing, after about log(n) rounds.
+    ``links`` has two integer columns; either direction and repeated rows are fine, and
+    nulls or self-links are ignored. Returns ``node`` and ``component`` (long), one row for
+    each node that reaches a smaller one; no links give no rows. Each round points nodes at
+    the smallest neighbour (first the larger neighbours, then the smaller ones), and the
+    search ends when only stars are left, after about log(n) rounds.
     """
     a, b = links.columns
-    edges = links.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u <> v")
-    edges = materialize(edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(),
-                        "component-links")
-    state = None
+    edges = links.select(F.col(a).cast("long").alias("u"), F.col(b).cast("long").alias("v")).where("u <> v")
+    edges = materialize(edges.mapInArrow(_contracted, "u long, v long").distinct(), "component-links")
     while True:
-        edges = materialize(_small_star(_large_star(edges)), "component-links")
-        seen = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if tuple(seen) == state:
+        edges = materialize(edges.mapInArrow(_contracted, "u long, v long").distinct(), "component-links")
+        if _all_stars(edges):
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        state = tuple(seen)
+        edges = materialize(_small_star(_large_star(edges)), "component-links")
