@@ -1,7 +1,9 @@
 """Connected components of a link table.
 
-Each task first contracts the links it reads to stars, so that only links between the
-groups of different tasks are left; star contractions over the whole table join those.
+Each task contracts the links it reads: every node points at one node of its group, its
+root. Where tasks chose different roots for a node, those roots are linked, and the next
+round contracts only these links. A task holds a node once, so however many links a node
+has, later steps see it no more often than there are tasks.
 """
 
 from __future__ import annotations
@@ -10,18 +12,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import materialize
+from tessera.llm.words import mix
 
-#: Links that a task contracts at a time; bounds its memory to a few hundred MB.
+#: Links that a task reads and contracts at a time; bounds its memory to a few hundred MB.
 BLOCK_LINKS = 2_000_000
 
 
-def lowest_reachable(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every node of the links ``u``-``v`` and the smallest node that it reaches through them."""
-    nodes, places = np.unique(np.concatenate([u, v]), return_inverse=True)
+def contract(u: np.ndarray, v: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every node of the links ``u``-``v`` and its root, the same for all nodes it reaches.
+
+    The root is the node that comes first in a random order that ``seed`` gives.
+    """
+    both = np.concatenate([u, v])
+    _, first, places = np.unique(mix(both.view(np.uint64), seed), return_index=True, return_inverse=True)
+    nodes = both[first]
     a, b = places[:len(u)], places[len(u):]
     root = np.arange(len(nodes))
     while len(a):
@@ -34,61 +42,57 @@ def lowest_reachable(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return nodes, nodes[root]
 
 
-def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the links of a task by one link from each node to the smallest one it reaches."""
-
-    def stars(links):
-        u, v = lowest_reachable(*(np.concatenate(side) for side in zip(*links)))
-        return pa.RecordBatch.from_arrays([pa.array(u[u != v]), pa.array(v[u != v])], ["u", "v"])
-
-    held, count = [], 0
-    for batch in batches:
-        held.append([column.to_numpy() for column in batch.columns])
-        count += batch.num_rows
-        if count >= BLOCK_LINKS:
-            yield stars(held)
-            held, count = [], 0
-    if count:
-        yield stars(held)
+def _contracted(seed: int):
+    """The nodes of a task's links with their roots, for blocks of links of bounded size."""
 
+    def roots(links):
+        node, root = contract(*(np.concatenate(side) for side in zip(*links)), seed)
+        return pa.RecordBatch.from_arrays([pa.array(node), pa.array(root)], ["node", "root"])
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point every larger neighbour of a node at the smallest node around it."""
-    both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    lowest = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-    moved = both.where("v > u").join(lowest, "u")
-    return moved.select(F.col("v").alias("u"), F.col("m").alias("v"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            held.append([column.to_numpy() for column in batch.columns])
+            count += batch.num_rows
+            if count >= BLOCK_LINKS:
+                yield roots(held)
+                held, count = [], 0
+        if count:
+            yield roots(held)
 
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point a node and its smaller neighbours at the smallest of them (``u > v`` in every edge)."""
-    lowest = edges.groupBy("u").agg(F.min("v").alias("m"))
-    moved = edges.join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return moved.union(lowest.select("u", F.col("m").alias("v"))).where("u <> v").distinct()
-
-
-def _all_stars(edges: DataFrame) -> bool:
-    """Whether every node has one smaller neighbour at most, and none if it has larger ones."""
-    ends = edges.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("below")),
-                                          F.struct(F.col("v").alias("node"), F.lit(0).alias("below")))).alias("end"))
-    seen = ends.groupBy("end.node").agg(F.sum("end.below").alias("below"), F.min("end.below").alias("least"))
-    return seen.where((F.col("below") > 1) | ((F.col("below") > 0) & (F.col("least") == 0))).isEmpty()
+    return run
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """The smallest node that each linked node reaches.
-
-    ``links`` has two integer columns; either direction and repeated rows are fine, and
-    nulls or self-links are ignored. Returns ``node`` and ``component`` (long), one row for
-    each node that reaches a smaller one; no links give no rows. Each round points nodes at
-    the smallest neighbour (first the larger neighbours, then the smaller ones), and the
-    search ends when only stars are left, after about log(n) rounds.
+    """A node for each linked node that is the same for all nodes it reaches.
+
+    ``links`` has two integer columns and is read twice, so pass a stored table. Either
+    direction and repeated rows are fine, and nulls or self-links are ignored. Returns
+    ``node`` and ``component`` (long), one row for each node with a link to another node;
+    no links give no rows. A round removes at least every node that comes last among its
+    neighbours in a random order, so the number of rounds grows with the logarithm of the
+    longest chain.
     """
     a, b = links.columns
-    edges = links.select(F.col(a).cast("long").alias("u"), F.col(b).cast("long").alias("v")).where("u <> v")
-    edges = materialize(edges.mapInArrow(_contracted, "u long, v long").distinct(), "component-links")
-    while True:
-        edges = materialize(edges.mapInArrow(_contracted, "u long, v long").distinct(), "component-links")
-        if _all_stars(edges):
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        edges = materialize(_small_star(_large_star(edges)), "component-links")
+    links = links.select(F.col(a).cast("long").alias("a"), F.col(b).cast("long").alias("b")).where("a <> b")
+    of_node = Window.partitionBy("node").orderBy("root")
+    rounds = []
+    while (count := links.count()) or not rounds:
+        # Links of one group that many small files hold are contracted together.
+        roots = links.coalesce(count // BLOCK_LINKS + 1).mapInArrow(
+            _contracted(31 + len(rounds)), "node long, root long")
+        found = roots.select(
+            "node", "root", F.first("root").over(of_node).alias("component"),
+            F.row_number().over(of_node).alias("place"))
+        found = materialize(found, "component-roots")
+        rounds.append(found.where("place = 1").select("node", "component"))
+        links = found.where("root <> component").select("root", "component")
+
+    groups = rounds.pop()
+    if not rounds:
+        return groups
+    while rounds:
+        later = groups.toDF("component", "last")
+        groups = rounds.pop().join(later, "component", "left").select(
+            "node", F.coalesce("last", "component").alias("component"))
+    return materialize(groups, "components")

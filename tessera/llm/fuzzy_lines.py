@@ -152,7 +152,7 @@ def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
     lines = materialize(texts.mapInArrow(_lines, "doc_id long, line int, key long, simhash long"), "lines")
     distinct = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.first("simhash").alias("simhash"))
     pairs = materialize(
-        distinct.select("key", "simhash").mapInArrow(_block_keys, "block long, key long, simhash long")
+        lines.select("key", "simhash").distinct().mapInArrow(_block_keys, "block long, key long, simhash long")
         .repartition("block").sortWithinPartitions("block", "simhash").mapInArrow(_one_near, "a long, b long").distinct(),
         "near-lines")
     members = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
-from tessera.llm.components import connected_components
+from tessera.llm import components
+from tessera.llm.components import connected_components, contract
 
 
 def plain_components(links):
@@ -38,9 +40,21 @@ random.Random(3).shuffle(SHUFFLED_CHAIN)
     SHUFFLED_CHAIN,
     [(random.Random(i).randrange(300), random.Random(-i - 1).randrange(300)) for i in range(200)],
 ], ids=["none", "no real link", "repeats", "two hubs", "chain", "random"])
-def test_components_equal_a_plain_search(spark, links):
+@pytest.mark.parametrize("block", [components.BLOCK_LINKS, 30])
+def test_components_equal_a_plain_search(spark, monkeypatch, links, block):
+    monkeypatch.setattr(components, "BLOCK_LINKS", block)
     table = spark.createDataFrame(links, "a long, b long").repartition(7)
     rows = connected_components(table).collect()
-    assert len(rows) == len({r.node for r in rows})
-    expected = {node: least for node, least in plain_components(links).items() if node != least}
-    assert {r.node: r.component for r in rows} == expected
+    expected = plain_components(links)
+    assert sorted(r.node for r in rows) == sorted(expected)
+    least = {}
+    for r in rows:
+        least[r.component] = min(r.node, least.get(r.component, r.node))
+    assert {r.node: least[r.component] for r in rows} == expected
+
+
+def test_a_task_contracts_its_links():
+    nodes, roots = contract(np.array([1, 5, 7, 7]), np.array([2, 2, 8, 7]), seed=1)
+    groups = dict(zip(nodes.tolist(), roots.tolist()))
+    assert groups[1] == groups[2] == groups[5] and groups[7] == groups[8]
+    assert groups[1] in (1, 2, 5) and groups[7] in (7, 8)
