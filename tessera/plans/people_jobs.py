@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,6 +56,41 @@ QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY updated_at DESC, reco
 """
 
 
+#: Fields whose changes the history reports, in this order.
+TRACKED = ("name", "age", "favorite_color", "favorite_numbers", "profile_json")
+
+
+def people_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every person: when it was valid and which fields it changed.
+
+    Versions follow ``updated_at``, then ``record_id``. The last one has no ``valid_to``, and
+    the first one changed nothing. Values are compared exactly, null being equal to null.
+    """
+    versions = Window.partitionBy("person_id").orderBy("updated_at", "record_id")
+    before = F.lag(F.struct(*TRACKED)).over(versions)
+    people = load(spark, data_dir, "people").select(
+        "*", F.row_number().over(versions).alias("version"), F.lead("updated_at").over(versions).alias("valid_to"),
+        before.alias("before"))
+    changed = [F.when((F.col("version") > 1) & ~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in TRACKED]
+    return people.select(
+        "record_id", "person_id", "version", F.col("updated_at").alias("valid_from"), "valid_to",
+        "name", "age", "favorite_color", F.array_compact(F.array(*changed)).alias("changed"))
+
+
+CHANGE_HISTORY_SQL = """
+SELECT record_id, person_id, (row_number() OVER v)::INTEGER AS version, updated_at AS valid_from,
+       lead(updated_at) OVER v AS valid_to, name, age, favorite_color,
+       CASE WHEN row_number() OVER v = 1 THEN []::VARCHAR[] ELSE list_filter([
+           CASE WHEN name IS DISTINCT FROM lag(name) OVER v THEN 'name' END,
+           CASE WHEN age IS DISTINCT FROM lag(age) OVER v THEN 'age' END,
+           CASE WHEN favorite_color IS DISTINCT FROM lag(favorite_color) OVER v THEN 'favorite_color' END,
+           CASE WHEN favorite_numbers IS DISTINCT FROM lag(favorite_numbers) OVER v THEN 'favorite_numbers' END,
+           CASE WHEN profile_json IS DISTINCT FROM lag(profile_json) OVER v THEN 'profile_json' END
+       ], lambda x: x IS NOT NULL) END AS changed
+FROM people WINDOW v AS (PARTITION BY person_id ORDER BY updated_at, record_id)
+"""
+
+
 def people_count_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per age, a missing age being its own group."""
     return load(spark, data_dir, "people").groupBy("age").count()
@@ -232,5 +267,6 @@ JOBS = (
     "people_text_runtime_schema",
     "people_teenagers_from_text",
     "people_latest_versions",
+    "people_change_history",
     "users_color_counts",
 )

@@ -19,6 +19,7 @@ CASES = [
     (pj.people_text_runtime_schema, pj.RUNTIME_SCHEMA_SQL),
     (pj.people_teenagers_from_text, pj.TEENAGERS_FROM_TEXT_SQL),
     (pj.people_latest_versions, pj.LATEST_VERSIONS_SQL),
+    (pj.people_change_history, pj.CHANGE_HISTORY_SQL),
     (pj.users_color_counts, pj.COLOR_COUNTS_SQL),
 ]
 
