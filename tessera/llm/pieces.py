@@ -1,18 +1,22 @@
 """Encoding texts into SentencePiece pieces, and decoding them.
 
-The best segmentation maximises the sum of piece scores (a path through a max-plus
+A BPE model joins neighbouring pieces in the order of its ranks. No piece crosses the start
+of a space-separated word, so the model merges each distinct word once.
+
+For other models the best segmentation maximises the sum of piece scores (a path through a max-plus
 lattice). Scores of long stretches combine associatively, so a text is cut into chunks
 that are solved side by side: each chunk yields a matrix with the best score from every
 way to enter it to every way to leave it, where a way is how far a piece reaches across
 the boundary. A scan over the matrices fixes the boundaries, and each chunk is then traced
-back on its own. No piece crosses the start of a space-separated word, so such chunks have
-a single way in and out, and equal ones are solved once.
+back on its own. Space-separated words have a single way in and out, and equal ones are
+solved once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 
 from tessera.llm.words import hash_spans, slices
 
@@ -29,6 +34,9 @@ CHUNK_BYTES = 256
 #: Paths through open chunks that are followed at a time.
 PATHS = 1 << 14
 
+#: Ids decoded at a time; bounds the temporaries to a few dozen MB.
+DECODED_IDS = 1 << 19
+
 #: Slots of the piece lookup table (a power of two, far above the number of pieces).
 _SLOT_BITS = 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -37,19 +45,19 @@ _NEVER = np.float64(-1e18)
 
 @dataclass
 class Pieces:
-    """Bytes and scores of the usable pieces, and the ids of the byte pieces."""
+    """Bytes and scores of the usable pieces, and the ids of the byte pieces.
+
+    ``merger`` is set for BPE models and encodes words exactly as they are spelled.
+    """
 
     spelled: list[bytes]
     scores: np.ndarray
     byte_ids: np.ndarray
+    merger: sentencepiece.SentencePieceProcessor | None = None
 
     @classmethod
     def from_file(cls, path: str) -> Pieces:
-        """Read a SentencePiece model whose pieces include one for every byte.
-
-        The scores of a BPE model are merge ranks; ``-log(rank)`` then stands for the
-        log-probability of a piece, as word frequencies suggest.
-        """
+        """Read a SentencePiece model whose pieces include one for every byte."""
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         count = model.get_piece_size()
         spelled, scores, byte_ids = [], np.zeros(count), np.full(256, -1)
@@ -64,8 +72,12 @@ class Pieces:
             scores[i] = model.get_score(i)
         if (byte_ids < 0).any():
             raise ValueError("the model has no byte pieces, so it cannot encode every text")
-        if (scores == np.round(scores)).all():
-            scores = -np.log(2.0 + np.clip(-scores, 0, count))
+        proto = sentencepiece_model_pb2.ModelProto.FromString(model.serialized_model_proto())
+        if proto.trainer_spec.model_type == proto.trainer_spec.BPE:
+            proto.normalizer_spec.CopyFrom(sentencepiece_model_pb2.NormalizerSpec(
+                name="identity", add_dummy_prefix=False, remove_extra_whitespaces=False))
+            merger = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
+            return cls(spelled, scores, byte_ids, merger)
         lowest = scores.min() - 2.0
         scores[byte_ids] = lowest
         return cls(spelled, scores, byte_ids)
@@ -212,6 +224,21 @@ def _spread(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def _merge_words(pieces: Pieces, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Flat ids and counts of each word under a BPE model.
+
+    The model reads U+2581 as a space, so that character is spelled in bytes instead.
+    """
+    found = pieces.merger.encode(words, num_threads=1)
+    mark = pieces.byte_ids[list("▁".encode())].tolist()
+    for i, word in enumerate(words):
+        if "▁" in word:
+            first, *others = pieces.merger.encode(word.split("▁"), num_threads=1)
+            found[i] = first + [x for ids in others for x in mark + ids]
+    counts = np.fromiter(map(len, found), np.int64, len(found))
+    return np.fromiter(chain.from_iterable(found), np.int32, int(counts.sum())), counts
+
+
 def encode_texts(pieces: Pieces, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all texts in one array, and the offsets of each text in it."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -229,6 +256,9 @@ def encode_texts(pieces: Pieces, texts: pa.Array) -> tuple[np.ndarray, np.ndarra
     starts = np.flatnonzero(begins)
     ends = np.r_[starts[1:], len(data)]
     _, first, same = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
+    if pieces.merger is not None:
+        ids, counts = _merge_words(pieces, [data[starts[i]:ends[i]].tobytes().decode() for i in first])
+        return _in_texts(ids, counts, same, starts, offsets)
     size = (ends - starts)[first]
     order = np.argsort(-size, kind="stable")
     first, size, rank = first[order], size[order], np.empty(len(order), np.int64)
@@ -249,8 +279,12 @@ def encode_texts(pieces: Pieces, texts: pa.Array) -> tuple[np.ndarray, np.ndarra
         ids, counts[at:to] = _trace(pieces, last, begin, size[at:to])
         found.append(ids)
         at = to
-    ids, places = np.concatenate(found).astype(np.int32), np.cumsum(counts) - counts
-    used = rank[same]
+    return _in_texts(np.concatenate(found).astype(np.int32), counts, rank[same], starts, offsets)
+
+
+def _in_texts(ids: np.ndarray, counts: np.ndarray, used: np.ndarray, starts: np.ndarray, offsets: np.ndarray):
+    """Put the ids of distinct words where the texts use them; ``used`` names the word at each start."""
+    places = np.cumsum(counts) - counts
     totals = np.r_[0, np.cumsum(counts[used])]
     return ids[_spread(counts[used], places[used])], totals[np.searchsorted(starts, offsets)]
 
@@ -296,10 +330,13 @@ def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column("pieces")
-            counts = pc.fill_null(pc.list_value_length(column), 0).to_numpy()
-            ids = column.flatten().to_numpy()
-            texts = decode_ids(shared.value, ids, np.r_[0, np.cumsum(counts)])
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts.cast(pa.string())], [*batch.schema.names, "decoded"])
+            counts = pc.fill_null(pc.list_value_length(batch.column("pieces")), 0).to_numpy()
+            ends = np.cumsum(counts)
+            cuts = np.flatnonzero(np.diff(ends // DECODED_IDS)) + 1
+            for start, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
+                part = batch.slice(start, end - start)
+                ids = part.column("pieces").flatten().to_numpy()
+                texts = decode_ids(shared.value, ids, np.r_[0, np.cumsum(counts[start:end])])
+                yield pa.RecordBatch.from_arrays([*part.columns, texts.cast(pa.string())], [*part.schema.names, "decoded"])
 
     return kept.mapInArrow(run, kept.select("*", F.lit("").alias("decoded")).schema)

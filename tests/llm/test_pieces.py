@@ -1,18 +1,29 @@
-"""Piece encoding: best scores against a plain search, open chunks, and exact round trips."""
+"""Piece encoding: the model's own ids, best scores against a plain search, open chunks, exact round trips."""
 
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import sentencepiece
+from sentencepiece import sentencepiece_model_pb2
 
 from tessera.llm.encoded_documents import default_model, encode_documents
 from tessera.llm.pieces import Pieces, decode_ids, encode_long, encode_texts
 
 
 @pytest.fixture(scope="module")
-def pieces():
-    return Pieces.from_file(default_model())
+def pieces(tmp_path_factory):
+    """The default model's pieces as a unigram model, less likely the later they were merged."""
+    model = sentencepiece_model_pb2.ModelProto()
+    with open(default_model(), "rb") as file:
+        model.ParseFromString(file.read())
+    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    for piece in model.pieces:
+        piece.score = -np.log(2.0 + min(max(-piece.score, 0), len(model.pieces)))
+    path = tmp_path_factory.mktemp("model") / "unigram.model"
+    path.write_bytes(model.SerializeToString())
+    return Pieces.from_file(str(path))
 
 
 def best_score(pieces, data):
@@ -51,7 +62,15 @@ def test_chunks_with_open_ends_equal_one_search(pieces):
         assert pieces.scores[ids].sum() == pytest.approx(best_score(pieces, data))
 
 
-def test_documents(spark, pieces):
+def test_merges_are_those_of_the_model(spark, sf001):
+    model = sentencepiece.SentencePieceProcessor(model_file=default_model())
+    given = spark.read.parquet(f"{sf001}/documents.parquet").where("text is not null").limit(300).toPandas()["text"]
+    texts = [t for t in [*TEXTS, *given, " thin", "in the thin\n  thing"] if t and "▁" not in t]
+    ids, offsets = encode_texts(Pieces.from_file(default_model()), pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == model.encode(texts)
+
+
+def test_documents(spark):
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, pieces string")
     got = encode_documents(df).collect()
     assert len(got) == len(TEXTS) and all(r.restored and r.n_pieces == len(r.pieces) for r in got)
