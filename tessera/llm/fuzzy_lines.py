@@ -1,16 +1,17 @@
 """Removal of lines that repeat, or nearly repeat, anywhere in a corpus.
 
 Lines are compared in a normal form: case folded, digits and punctuation dropped. Equal
-forms are one line. Each distinct line has a 64-bit SimHash of its words; two hashes that
-differ in at most ``RADIUS`` bits agree on at least two of five blocks, so joining on all
-pairs of blocks finds every such pair. Candidates are verified by edit similarity, and one
-occurrence per connected group stays.
+forms are one line.
+
+At most ``k`` changed words leave one of any ``k + 1`` separate stretches of a line intact.
+So each line is cut into one stretch more than the changes it may have, and every near
+repeat holds one of them. Lines that share a stretch are compared by a summary of their
+words, then by edit distance, and one occurrence per connected group stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +23,17 @@ from tessera.llm.components import connected_components
 from tessera.llm.filters import is_marked, mark_keys
 from tessera.llm.similar_documents import key_runs
 from tessera.llm.tables import load, materialize
-from tessera.llm.words import buffer_of, find_words, mix, powers, slices
-
-RADIUS = 3
-BLOCKS = 5
+from tessera.llm.words import Words, buffer_of, find_words, mix, powers, slices, window_hashes
 
 #: Lines of fewer words are never removed: they repeat by chance.
 LEAST_WORDS = 5
 
+#: Bits of a line's summary, one for each class of words that it has an odd number of.
+SUMMARY_BITS = 256
+
+#: Bits of the filter of stretches that other lines look up (16 MB).
+STRETCH_BITS = 1 << 27
+
 #: Bits of the filter that marks documents whose lines must be compared (4 MB).
 FILTER_BITS = 1 << 25
 
@@ -41,122 +45,203 @@ _NORMAL[97:123] = np.arange(97, 123)
 _NORMAL[65:91] = np.arange(97, 123)
 
 
+def _line_starts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First word, number of words, row and line number of every line that has a word."""
+    rows = words.rows()
+    feeds = np.flatnonzero(words.data == 10)
+    line = np.searchsorted(feeds, words.starts) - np.searchsorted(feeds, words.offsets[:-1])[rows]
+    start = np.flatnonzero(np.r_[True, (line[1:] != line[:-1]) | (rows[1:] != rows[:-1])][:len(rows)])
+    return start, np.diff(np.r_[start, len(rows)]), rows[start], line[start]
+
+
+def _keys(words: Words, start: np.ndarray, size: np.ndarray, seed: int) -> np.ndarray:
+    """Hash of the words of each line; lines follow each other."""
+    place = np.arange(len(words.hashes)) - np.repeat(start, size)
+    return mix(np.add.reduceat(words.hashes * powers(int(size.max()))[place], start), seed)
+
+
+def _normal_lines(texts: pa.Array):
+    """Words of the normal form, line starts as in ``_line_starts``, and which lines are long enough to be compared."""
+    texts = pc.utf8_lower(texts.cast(pa.large_string()).fill_null(""))
+    data, offsets = buffer_of(texts)
+    words = find_words(pa.Array.from_buffers(pa.large_string(), len(texts), [
+        None, pa.py_buffer(np.ascontiguousarray(offsets)), pa.py_buffer(_NORMAL[data])]))
+    start, size, row, line = _line_starts(words)
+    long = size >= LEAST_WORDS
+    return words, start, size, row, line, long
+
+
+def _summaries(hashes: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """``SUMMARY_BITS`` bits for each line; a changed word changes at most two of them."""
+    place = hashes >> np.uint64(56)
+    bit = np.uint64(1) << (place & np.uint64(63))
+    return np.stack([np.bitwise_xor.reduceat(np.where(place >> np.uint64(6) == part, bit, np.uint64(0)), start)
+                     for part in range(SUMMARY_BITS // 64)], axis=1)
+
+
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line of enough words: document, line number, hash of its normal form and SimHash."""
+    """Every line of enough words: document, line number, key, words and summary."""
     for batch in slices(batches):
-        data, offsets = buffer_of(pc.utf8_lower(batch.column("text").cast(pa.large_string()).fill_null("")))
-        words = find_words(pa.Array.from_buffers(pa.large_string(), batch.num_rows, [
-            None, pa.py_buffer(np.ascontiguousarray(offsets)), pa.py_buffer(_NORMAL[data])]))
-        if len(words.hashes) == 0:
-            continue
-        rows = words.rows()
-        feeds = np.flatnonzero(data == 10)
-        line = np.searchsorted(feeds, words.starts) - np.searchsorted(feeds, offsets[:-1])[rows]
-        start = np.flatnonzero(np.r_[True, (line[1:] != line[:-1]) | (rows[1:] != rows[:-1])])
-        size = np.diff(np.r_[start, len(rows)])
-        place = np.arange(len(rows)) - np.repeat(start, size)
-        key = mix(np.add.reduceat(words.hashes * powers(int(size.max()))[place], start))
-        long = size >= LEAST_WORDS
-        hashes = _simhash(words.hashes, start, size)[long]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(batch.column("doc_id").to_numpy()[rows[start[long]]]), pa.array(line[start[long]].astype(np.int32)),
-             pa.array(key[long].view(np.int64)), pa.array(hashes.view(np.int64))], ["doc_id", "line", "key", "simhash"])
+        ids = batch.column("doc_id").to_numpy()
+        words, begin, count, of_row, of_line, long = _normal_lines(batch.column("text"))
+        if long.any():
+            summary = _summaries(words.hashes, begin)[long]
+            near = _keys(words, begin, count, 0)[long]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[of_row[long]]), pa.array(of_line[long].astype(np.int32)), pa.array(near.view(np.int64)),
+                 pa.array(count[long].astype(np.int32)), pa.array([x.tobytes() for x in summary], pa.binary())],
+                ["doc_id", "line", "key", "size", "summary"])
+
 
+def _allowed(size, percent: int):
+    """Words that may change in a line of ``size`` words."""
+    return size * (100 - percent) // 100
 
-def _simhash(hashes: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Bit ``i`` is set where most words of a line set it (ties clear it); lines follow each other.
 
-    Eight bits, one of each byte, are counted with one addition, in pieces short enough for a byte.
+def _stretches(percent: int, shared=None):
+    """Hashes of the stretches of every line, with the line's key.
+
+    With ``shared``, also the runs of words elsewhere in a line that may be a stretch of
+    another line. Repeats within a slice of texts are left out.
     """
-    pieces = -(-size // 255)
-    first = np.cumsum(pieces) - pieces
-    at = np.repeat(start, pieces) + 255 * (np.arange(pieces.sum()) - np.repeat(first, pieces))
-    votes = np.empty((len(at), 8, 8), dtype=np.uint8)
-    for bit in range(8):
-        ones = (hashes >> np.uint64(bit)) & np.uint64(0x0101010101010101)
-        votes[:, :, bit] = np.add.reduceat(ones, at).view(np.uint8).reshape(-1, 8)
-    votes = votes.reshape(-1, 64)
-    if len(at) > len(start):
-        votes = np.add.reduceat(votes, first, axis=0, dtype=np.int64)
-    return np.packbits(votes > (size // 2)[:, None], axis=1, bitorder="little").view(np.uint64).ravel()
-
-
-def _block_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each line under every pair of blocks of its SimHash; further columns pass through."""
-    edges = np.linspace(0, 64, BLOCKS + 1).astype(int)
-    masks = [((1 << int(b)) - (1 << int(a))) for a, b in zip(edges, edges[1:])]
-    for batch in batches:
-        simhash = batch.column("simhash").to_numpy().view(np.uint64)
-        for number, chosen in enumerate(combinations(masks, BLOCKS - RADIUS)):
-            key = mix(simhash & np.uint64(sum(chosen)), 1 + number)
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), *batch.columns], ["block", *batch.schema.names])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words, start, size, _, _, long = _normal_lines(batch.column("text"))
+            if not long.any():
+                continue
+            key = _keys(words, start, size, 0)[long]
+            _, once = np.unique(key, return_index=True)
+            key, start, size = key[once], start[long][once], size[long][once]
+            # A line of m words can be near lines of up to longest[m] words.
+            sizes = np.arange(int(size.max()) * 100 // max(percent, 1) + 2)
+            lengths = sizes // (_allowed(sizes, percent) + 1)
+            longest = np.searchsorted(sizes - _allowed(sizes, percent), size, side="right") - 1
+            blocks, keys = [], []
+            for length in np.unique(lengths[LEAST_WORDS:]):
+                if length > size.max():
+                    continue
+                hashes = window_hashes(words.hashes, int(length), int(length))
+                mine = np.flatnonzero(lengths[size] == length)
+                parts = _allowed(size[mine], percent) + 1
+                part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+                blocks.append(hashes[np.repeat(start[mine], parts) + length * part])
+                keys.append(np.repeat(key[mine], parts))
+                if shared is not None:
+                    below = np.r_[0, np.cumsum(lengths == length)]
+                    fits = np.flatnonzero((below[longest + 1] > below[size]) & (size >= length))
+                    runs = size[fits] - length + 1
+                    at = np.repeat(start[fits] - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
+                    hit = np.flatnonzero(is_marked(shared.value, hashes[at]))
+                    blocks.append(hashes[at[hit]])
+                    keys.append(np.repeat(key[fits], runs)[hit])
+            block, key = np.concatenate(blocks), np.concatenate(keys)
+            _, once = np.unique(mix(block) + key, return_index=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(block[once].view(np.int64)), pa.array(key[once].view(np.int64))], ["block", "key"])
+
+    return run
+
+
+def _of_several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop repeats and the blocks of a single line; rows come sorted."""
+    for block, key in key_runs(batches):
+        new = np.r_[True, block[1:] != block[:-1]]
+        keep = new | np.r_[True, key[1:] != key[:-1]]
+        block, key, new = block[keep], key[keep], new[keep]
+        lines = np.diff(np.r_[np.flatnonzero(new), len(block)])
+        several = np.repeat(lines, lines) > 1
+        yield pa.RecordBatch.from_arrays([pa.array(block[several]), pa.array(key[several])], ["block", "key"])
 
 
 def _linked(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
 
-def _is_near(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(x.view(np.uint64) ^ y.view(np.uint64)) <= RADIUS
+def _as_bits(summaries: np.ndarray) -> np.ndarray:
+    return np.frombuffer(b"".join(summaries), np.uint64).reshape(-1, SUMMARY_BITS // 64)
 
 
-def _one_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each line to the nearest row of its block whose SimHash is within the radius, if any.
+def _is_near(x: np.ndarray, y: np.ndarray, m: np.ndarray, n: np.ndarray, percent: int) -> np.ndarray:
+    """Whether lines with these summaries and sizes can be near repeats; never false for those that are."""
+    allowed, apart = _allowed(np.maximum(m, n).astype(np.int64), percent), np.abs(m - n)
+    return (apart <= allowed) & (np.bitwise_count(x ^ y).sum(axis=-1, dtype=np.int64) <= 2 * allowed - apart)
+
+
+def _one_near(percent: int):
+    """Link each line to the nearest row of its block that can be a near repeat, if any.
 
     Lines look outwards from their own place and stop at the first match, so a block of
     near copies costs about as many pairs as it has lines.
     """
-    for block, line, simhash in key_runs(batches):
-        start = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
-        size = np.diff(np.r_[start, len(block)])
-        before = np.arange(len(block)) - np.repeat(start, size)
-        after = np.repeat(size, size) - 1 - before
-        here = np.flatnonzero(before + after > 0)
-        step = 1
-        while len(here):
-            alone = np.ones(len(here), dtype=bool)
-            for room, other in ((after, here + step), (before, here - step)):
-                look = np.flatnonzero(alone & (room[here] >= step))
-                met = look[_is_near(simhash[here[look]], simhash[other[look]])]
-                alone[met] = False
-                if len(met):
-                    yield _linked(line[here[met]], line[other[met]])
-            step += 1
-            here = here[alone & (np.maximum(before, after)[here] >= step)]
-
-
-def _near_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every pair of lines of a block that are within the radius but in different groups.
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, line, words, summary in key_runs(batches):
+            bits = _as_bits(summary)
+            start = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
+            size = np.diff(np.r_[start, len(block)])
+            before = np.arange(len(block)) - np.repeat(start, size)
+            after = np.repeat(size, size) - 1 - before
+            here = np.flatnonzero(before + after > 0)
+            step = 1
+            while len(here):
+                alone = np.ones(len(here), dtype=bool)
+                for room, other in ((after, here + step), (before, here - step)):
+                    look = np.flatnonzero(alone & (room[here] >= step))
+                    i, j = here[look], other[look]
+                    met = _is_near(bits[i], bits[j], words[i], words[j], percent)
+                    alone[look[met]] = False
+                    if met.any():
+                        yield _linked(line[i[met]], line[j[met]])
+                step += 1
+                here = here[alone & (np.maximum(before, after)[here] >= step)]
+
+    return run
+
+
+def _near_across(percent: int):
+    """Every pair of lines of a block that can be near repeats but are in different groups.
 
     Only lines outside the largest group of the block look for partners.
     """
-    for block, line, simhash, group in key_runs(batches):
-        start = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
-        mixed = np.minimum.reduceat(group, start) < np.maximum.reduceat(group, start)
-        for s, e in zip(start[mixed], np.r_[start[1:], len(block)][mixed]):
-            groups, counts = np.unique(group[s:e], return_counts=True)
-            for at in s + np.flatnonzero(group[s:e] != groups[np.argmax(counts)]):
-                other = s + np.flatnonzero((group[s:e] != group[at]) & _is_near(simhash[s:e], simhash[at:at + 1]))
-                if len(other):
-                    yield _linked(np.full(len(other), line[at]), line[other])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, line, words, summary, group in key_runs(batches):
+            bits = _as_bits(summary)
+            start = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
+            mixed = np.minimum.reduceat(group, start) < np.maximum.reduceat(group, start)
+            for s, e in zip(start[mixed], np.r_[start[1:], len(block)][mixed]):
+                groups, counts = np.unique(group[s:e], return_counts=True)
+                for at in s + np.flatnonzero(group[s:e] != groups[np.argmax(counts)]):
+                    other = s + np.flatnonzero((group[s:e] != group[at]) & _is_near(
+                        bits[s:e], bits[at], words[s:e], words[at], percent))
+                    if len(other):
+                        yield _linked(np.full(len(other), line[at]), line[other])
+
+    return run
 
 
 def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id`` and ``line`` (from 0) of every line that repeats or nearly repeats an earlier one.
 
     Earlier means a smaller doc_id, then a smaller line number. Near repeats have normal
-    forms whose SimHashes lie within the radius and whose edit distance, in words, leaves at
-    least ``percent`` per cent of the longer line unchanged.
+    forms whose edit distance, in words, leaves at least ``percent`` per cent of the longer
+    line unchanged.
     """
     spark = texts.sparkSession
-    lines = materialize(texts.mapInArrow(_lines, "doc_id long, line int, key long, simhash long"), "lines")
-    distinct = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.first("simhash").alias("simhash"))
+    lines = materialize(texts.mapInArrow(_lines, "doc_id long, line int, key long, size int, summary binary"), "lines")
+    distinct = lines.where("size > 0").groupBy("key").agg(
+        F.min(F.struct("doc_id", "line")).alias("first"), F.first("size").alias("size"), F.first("summary").alias("summary"))
+    stretches = texts.mapInArrow(_stretches(percent), "block long, key long")
+    known = spark.sparkContext.broadcast(mark_keys(stretches.select("block"), STRETCH_BITS))
+    shared = texts.mapInArrow(_stretches(percent, known), "block long, key long").repartition("block")
+    shared = materialize(shared.sortWithinPartitions("block", "key").mapInArrow(_of_several, "block long, key long"), "line-stretches")
     pairs = materialize(
-        lines.select("key", "simhash").distinct().mapInArrow(_block_keys, "block long, key long, simhash long")
-        .repartition("block").sortWithinPartitions("block", "simhash").mapInArrow(_one_near, "a long, b long").distinct(),
-        "near-lines")
+        shared.join(distinct, "key").select("block", "key", "size", "summary")
+        .repartition("block").sortWithinPartitions("block", "size", "summary")
+        .mapInArrow(_one_near(percent), "a long, b long").distinct(), "near-lines")
     members = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    places = materialize(distinct.join(members, "key").select("key", "simhash", "first.doc_id", "first.line"),
+    places = materialize(distinct.join(members, "key").select("key", "size", "summary", "first.doc_id", "first.line"),
                          "near-line-places")
 
     marked = spark.sparkContext.broadcast(mark_keys(places.select("doc_id"), FILTER_BITS))
@@ -182,10 +267,10 @@ def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
     # One partner for each line joins most groups; then only pairs between groups are left to compare.
     groups = connected_components(verified(pairs))
     grouped_places = places.join(groups, places["key"] == groups["node"], "left").select(
-        "key", "simhash", F.coalesce("component", "key").alias("group"))
+        "key", "size", "summary", F.coalesce("component", "key").alias("group"))
     across = verified(
-        grouped_places.mapInArrow(_block_keys, "block long, key long, simhash long, group long")
-        .repartition("block").sortWithinPartitions("block").mapInArrow(_near_across, "a long, b long").distinct())
+        shared.join(grouped_places, "key").select("block", "key", "size", "summary", "group")
+        .repartition("block").sortWithinPartitions("block").mapInArrow(_near_across(percent), "a long, b long").distinct())
     if not across.isEmpty():
         groups = connected_components(groups.union(across))
 

@@ -1,47 +1,38 @@
-"""Fuzzy line removal: guarantees of the block join, and results on small made-up texts."""
+"""Fuzzy line removal against brute force, and results on small made-up texts."""
 
 import random
 
-import numpy as np
-import pyarrow as pa
+from tessera.llm.fuzzy_lines import remove_repeated_lines, repeated_lines
 
-from tessera.llm.fuzzy_lines import remove_repeated_lines
-from tessera.llm.fuzzy_lines import _block_keys as block_keys
-from tessera.llm.fuzzy_lines import _near_across as near_across
-from tessera.llm.fuzzy_lines import _one_near as one_near
-from tessera.llm.fuzzy_lines import _simhash as simhash_of
 
+def edits(x, y):
+    row = list(range(len(y) + 1))
+    for i, a in enumerate(x, 1):
+        last, row[0] = row[0], i
+        for j, b in enumerate(y, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (a != b))
+    return row[-1]
 
-def test_every_pair_within_the_radius_shares_a_block():
-    rng = random.Random(2)
-    values = [rng.getrandbits(64) for _ in range(40)]
-    for v in list(values):
-        for bits in (1, 2, 3, 3, 3, 4):
-            values.append(v ^ sum(1 << i for i in rng.sample(range(64), bits)))
-    simhash = pa.array(np.array(values, dtype=np.uint64).view(np.int64))
-    keys = pa.array(range(len(values)))
-
-    def pairs(search, *columns):
-        batch = pa.RecordBatch.from_arrays([keys, simhash, *columns], ["key", "simhash", "group"][:2 + len(columns)])
-        rows = pa.Table.from_batches(block_keys([batch])).sort_by("block").combine_chunks().to_batches()
-        return {(a, b) for out in search(rows) for a, b in zip(out["a"].to_pylist(), out["b"].to_pylist())}
-
-    wanted = {(i, j) for i in range(len(values)) for j in range(i + 1, len(values))
-              if (values[i] ^ values[j]).bit_count() <= 3}
-    assert pairs(near_across, keys) == wanted
-    assert pairs(near_across, pa.array([0] * len(values))) == set()
-    some = pairs(one_near)
-    assert some <= wanted and {i for pair in some for i in pair} == {i for pair in wanted for i in pair}
 
-
-def test_simhash_is_the_majority_of_each_bit():
-    rng = random.Random(3)
-    size = np.array([1, 4, 255, 256, 2, 700, 5])
-    hashes = [rng.getrandbits(64) for _ in range(int(size.sum()))]
-    start = np.cumsum(size) - size
-    got = simhash_of(np.array(hashes, dtype=np.uint64), start, size)
-    for value, s, n in zip(got.tolist(), start, size):
-        assert value == sum(1 << i for i in range(64) if 2 * sum(h >> i & 1 for h in hashes[s:s + n]) > n)
+def test_every_near_repeat_is_found_and_nothing_else(spark):
+    rng = random.Random(2)
+    vocabulary = [a + b + c for a in "bcdfgklm" for b in "aeiou" for c in "nprstvxz"]
+    lines = []
+    for size in [*range(5, 31), 50, 80, 300]:
+        for changes in (size // 5, size // 5, size // 5 + 1):
+            line = rng.choices(vocabulary, k=size)
+            other = list(line)
+            for at in rng.sample(range(size), changes):
+                other[at] = rng.choice(["changed", "other", "word"])
+            if changes > 1 and rng.random() < 0.5:
+                del other[rng.choice([i for i, w in enumerate(other) if w in ("changed", "other", "word")])]
+            lines += [line, other]
+    df = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string")
+    wanted = {j for j in range(len(lines)) for i in range(j)
+              if min(len(lines[i]), len(lines[j])) >= 5
+              and edits(lines[i], lines[j]) <= max(len(lines[i]), len(lines[j])) // 5}
+    assert len(wanted) > 50
+    assert {r.doc_id for r in repeated_lines(df).collect()} == wanted
 
 
 def test_repeats_go_and_the_first_occurrence_stays(spark):
@@ -62,7 +53,7 @@ def test_repeats_go_and_the_first_occurrence_stays(spark):
     assert got[6].text == "short line\nAnother line that nobody else has"
     assert (got[7].text, got[7].lines_removed, got[7].line) == ("", 2, "k")
     assert (got[8].text, got[9].text, got[10].text, got[None].text) == (None, "", "\n\n", words)
-    assert got[11].text in (rows[6][1], "last line of the text é")
+    assert got[11].text == "last line of the text é"
 
 
 def test_empty_table(spark):
