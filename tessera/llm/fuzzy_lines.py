@@ -1,7 +1,8 @@
 """Removal of lines that repeat, or nearly repeat, anywhere in a corpus.
 
-Lines are compared in a normal form: case folded, digits and punctuation dropped. Equal
-forms are one line.
+Short lines are removed only where they are equal. Longer ones are compared in a normal
+form: case folded, digits and punctuation dropped, with each character of a script that is
+written without spaces as a word of its own. Equal forms are one line.
 
 At most ``k`` changed words leave one of any ``k + 1`` separate stretches of a line intact.
 So each line is cut into one stretch more than the changes it may have, and every near
@@ -25,8 +26,10 @@ from tessera.llm.similar_documents import key_runs
 from tessera.llm.tables import load, materialize
 from tessera.llm.words import Words, buffer_of, find_words, mix, powers, slices, window_hashes
 
-#: Lines of fewer words are never removed: they repeat by chance.
+#: Lines of fewer words or letters are compared as they stand: their digits and signs matter,
+#: and one changed word is much of the line.
 LEAST_WORDS = 5
+LEAST_LETTERS = 10
 
 #: Bits of a line's summary, one for each class of words that it has an odd number of.
 SUMMARY_BITS = 256
@@ -34,6 +37,9 @@ SUMMARY_BITS = 256
 #: Bits of the filter of stretches that other lines look up (16 MB).
 STRETCH_BITS = 1 << 27
 
+#: Characters of scripts that are written without spaces.
+UNSPACED = "([\\x{0E00}-\\x{0EFF}\\x{1000}-\\x{109F}\\x{1780}-\\x{17FF}\\x{3040}-\\x{30FF}\\x{3400}-\\x{9FFF}\\x{20000}-\\x{3FFFF}])"
+
 #: Bits of the filter that marks documents whose lines must be compared (4 MB).
 FILTER_BITS = 1 << 25
 
@@ -64,10 +70,14 @@ def _normal_lines(texts: pa.Array):
     """Words of the normal form, line starts as in ``_line_starts``, and which lines are long enough to be compared."""
     texts = pc.utf8_lower(texts.cast(pa.large_string()).fill_null(""))
     data, offsets = buffer_of(texts)
+    if (data >= 0xE0).any():
+        data, offsets = buffer_of(pc.replace_substring_regex(texts, UNSPACED, " \\1 "))
     words = find_words(pa.Array.from_buffers(pa.large_string(), len(texts), [
         None, pa.py_buffer(np.ascontiguousarray(offsets)), pa.py_buffer(_NORMAL[data])]))
     start, size, row, line = _line_starts(words)
-    long = size >= LEAST_WORDS
+    letters = np.r_[0, np.cumsum((words.data & 0xC0 != 0x80) & (words.data > 32))]
+    last = start + size - 1
+    long = (size >= LEAST_WORDS) & (letters[words.ends[last]] - letters[words.starts[start]] >= LEAST_LETTERS)
     return words, start, size, row, line, long
 
 
@@ -80,17 +90,29 @@ def _summaries(hashes: np.ndarray, start: np.ndarray) -> np.ndarray:
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line of enough words: document, line number, key, words and summary."""
+    """Every line with a word: document, line number, key, words and summary (none for short lines)."""
     for batch in slices(batches):
         ids = batch.column("doc_id").to_numpy()
+        exact = find_words(batch.column("text"))
+        if len(exact.hashes) == 0:
+            continue
+        start, size, row, line = _line_starts(exact)
+        key = _keys(exact, start, size, 1)
         words, begin, count, of_row, of_line, long = _normal_lines(batch.column("text"))
         if long.any():
             summary = _summaries(words.hashes, begin)[long]
             near = _keys(words, begin, count, 0)[long]
+            width = int(max(line.max(), of_line.max())) + 1
+            short = ~np.isin(row * width + line, (of_row * width + of_line)[long])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[of_row[long]]), pa.array(of_line[long].astype(np.int32)), pa.array(near.view(np.int64)),
                  pa.array(count[long].astype(np.int32)), pa.array([x.tobytes() for x in summary], pa.binary())],
                 ["doc_id", "line", "key", "size", "summary"])
+            row, line, key = row[short], line[short], key[short]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids[row]), pa.array(line.astype(np.int32)), pa.array(key.view(np.int64)),
+             pa.array(np.zeros(len(key), np.int32)), pa.nulls(len(key), pa.binary())],
+            ["doc_id", "line", "key", "size", "summary"])
 
 
 def _allowed(size, percent: int):
@@ -251,7 +273,8 @@ def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
             yield batch.filter(pa.array(is_marked(marked.value, batch.column("doc_id").to_numpy().view(np.uint64))))
 
     # One character for each word makes the edit distance count words, at a fraction of the cost.
-    words = F.array_remove(F.split(F.lower("line_text"), "[\\x00-`{-\\x7f]+"), "")
+    spaced = F.regexp_replace(F.lower("line_text"), UNSPACED, " $1 ")
+    words = F.array_remove(F.split(spaced, "[\\x00-`{-\\x7f]+"), "")
     codes = F.transform(words, lambda w: F.lpad(F.hex(F.crc32(w.cast("binary")) % 55_000 + 1), 4, "0"))
     shown = materialize(
         texts.mapInArrow(wanted, texts.schema).join(places, "doc_id")
@@ -298,8 +321,8 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Keep one occurrence of each group of equal or nearly equal lines in the whole corpus.
 
     Returns ``documents`` with the remaining lines as ``text`` and a count
-    ``lines_removed``; other columns pass through. Lines of fewer than five words, blank
-    lines and null texts stay as they are, as do rows without a doc_id. A text may end up
+    ``lines_removed``; other columns pass through. Short lines go only where they are equal
+    but for spacing. Blank lines and null texts stay as they are, as do rows without a doc_id. A text may end up
     empty. Rows that repeat a doc_id count as one document.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")

@@ -35,6 +35,13 @@ def test_every_near_repeat_is_found_and_nothing_else(spark):
     assert {r.doc_id for r in repeated_lines(df).collect()} == wanted
 
 
+def test_short_lines_and_text_without_spaces(spark):
+    rows = [(1, "Read more\nPage 1\n---\n2024"), (2, "Read  more\nPage 2\n---\n2024\nread more"),
+            (3, "今天我們在公園裡看見了很多美麗的花"), (4, "昨天我們在公園裡看見了很多美麗的花"), (5, "他們明天要去學校上課然後回家吃飯")]
+    got = {(r.doc_id, r.line) for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {(2, 0), (2, 2), (2, 3), (4, 0)}
+
+
 def test_repeats_go_and_the_first_occurrence_stays(spark):
     long = " ".join(f"word{i}x" for i in range(200))
     words = "all rights reserved by the owners of page"
@@ -50,7 +57,7 @@ def test_repeats_go_and_the_first_occurrence_stays(spark):
     got = {r.doc_id: r for r in remove_repeated_lines(df).collect()}
     assert len(got) == len(rows)
     assert got[5].text == rows[0][1] and got[5].lines_removed == 0
-    assert got[6].text == "short line\nAnother line that nobody else has"
+    assert got[6].text == "Another line that nobody else has"
     assert (got[7].text, got[7].lines_removed, got[7].line) == ("", 2, "k")
     assert (got[8].text, got[9].text, got[10].text, got[None].text) == (None, "", "\n\n", words)
     assert got[11].text == "last line of the text é"
