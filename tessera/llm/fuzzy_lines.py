@@ -284,7 +284,7 @@ def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
 
     def verified(candidates: DataFrame) -> DataFrame:
         both = candidates.join(shown.toDF("a", "x"), "a").join(shown.toDF("b", "y"), "b")
-        near = both.where(F.abs(F.length("x") - F.length("y")) <= allowed).where(F.levenshtein("x", "y") <= allowed)
+        near = both.where(F.abs(F.length("x") - F.length("y")) <= allowed).where(F.call_function("levenshtein", "x", "y", allowed) >= 0)
         return materialize(near.select("a", "b"), "line-links")
 
     # One partner for each line joins most groups; then only pairs between groups are left to compare.
