@@ -22,7 +22,7 @@ SYMBOLS = b"#*$%&|<>"
 #: A value is unusual beyond the upper (or lower) quartile by this many quartile distances,
 #: each distance counting as at least the given width.
 REACH = 6.0
-LEAST_WIDTH = {"symbol_rate": 0.02, "repeat_rate": 0.05, "line_rate": 0.05, "word_length": 0.5}
+LEAST_WIDTH = {"symbol_rate": 0.005, "repeat_rate": 0.05, "line_rate": 0.05, "word_length": 0.5}
 
 MEASURES = "doc_id long, lang string, source string, n_words long, word_chars long, n_symbols long, n_lines long, " \
            "n_dup_lines long, n_repeat_words long"

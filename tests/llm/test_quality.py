@@ -38,5 +38,14 @@ def test_unusual_texts_fail_only_in_their_own_source(spark):
     assert {r.doc_id for r in result if r.base_failed} == {300, 301}
 
 
+def test_some_symbols_are_unusual_where_others_have_none(spark):
+    words = [f"word{i}" for i in range(80)]
+    rows = [(i, " ".join(words) + f" {i}", "en", "prose") for i in range(40)]
+    rows += [(100, " ".join(w + "#" * (i % 2) for i, w in enumerate(words)), "en", "prose"),
+             (101, " ".join(words) + " #1", "en", "prose")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in judge_quality(df).collect() if not r.kept} == {100}
+
+
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).collect() == []
