@@ -13,7 +13,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -99,15 +99,17 @@ class _Encoder:
 
     def learn(self, words: list[str]) -> None:
         """Encode words, and find those that a tokenizer does not spell as they are."""
-        spelled_a, spelled_b = self.tokenizers.spelled_a, self.tokenizers.spelled_b
-        found = zip(words, self.tokenizers.a.encode_batch(words, add_special_tokens=False),
-                    self.tokenizers.b.encode(words, num_threads=1))
-        for word, encoding, ids_b in found:
-            ids_a, data = encoding.ids, word.encode()
-            if b"".join([spelled_a[i] for i in ids_a]) != data or b"".join([spelled_b[i] for i in ids_b]) != data:
-                self.changed.add(word)
-            self.known_a[word] = array("i", ids_a).tobytes()
-            self.known_b[word] = array("i", ids_b).tobytes()
+        data = [word.encode() for word in words]
+        for known, table, ids in (
+                (self.known_a, self.tokenizers.spelled_a,
+                 [found.ids for found in self.tokenizers.a.encode_batch(words, add_special_tokens=False)]),
+                (self.known_b, self.tokenizers.spelled_b, self.tokenizers.b.encode(words, num_threads=1))):
+            packed = np.fromiter(chain.from_iterable(ids), np.int32).tobytes()
+            ends = [0, *accumulate(4 * len(mine) for mine in ids)]
+            known.update(zip(words, [packed[start:end] for start, end in pairwise(ends)]))
+            # A line feed after each word shows where it ends.
+            if b"\n".join([b"".join(map(table.__getitem__, mine)) for mine in ids]) != b"\n".join(data):
+                self.changed.update(word for word, own, mine in zip(words, data, ids) if b"".join(map(table.__getitem__, mine)) != own)
 
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
         """Ids of A and B for each text, as 32-bit integers; none where they don't spell a space and the text."""

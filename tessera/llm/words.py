@@ -167,7 +167,7 @@ def inside_row(first: np.ndarray, total: int, size: int) -> np.ndarray:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-           max_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+           max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches into runs of rows with about ``max_bytes`` of text each.
 
     A longer text stands alone; it is never cut.
