@@ -16,8 +16,11 @@ from tessera.operators.running import running_totals
 
 
 def score_counts(df: DataFrame, score: str, label: str) -> DataFrame:
-    """Per distinct score: positives (label 1) and negatives (label 0); nulls left out."""
-    kept = df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
+    """Per distinct score: positives (label 1) and negatives (label 0).
+
+    Rows whose score is null or not a number, or whose label is null, are left out.
+    """
+    kept = df.where(F.col(score).isNotNull() & ~F.isnan(F.col(score).cast("double")) & F.col(label).isNotNull())
     return kept.groupBy(F.col(score).cast("double").alias("score")).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("bigint").alias("pos"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("bigint").alias("neg"),
@@ -59,11 +62,12 @@ def area_under_roc(df: DataFrame, score: str, label: str) -> DataFrame:
 
 
 def f_measure_by_threshold(df: DataFrame, score: str, label: str) -> DataFrame:
-    """F1 for each distinct score used as the threshold (positive when score >= t)."""
+    """F1 for each distinct score used as the threshold (positive when score >= t).
+
+    It is one division of whole numbers, so thresholds that tie get equal values.
+    """
     cum = cumulative_counts(df, score, label)
-    precision = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
-    recall = F.when(F.col("P") > 0, F.col("cum_pos") / F.col("P")).otherwise(F.lit(0.0))
-    f1 = F.when(precision + recall == 0, F.lit(0.0)).otherwise(2 * precision * recall / (precision + recall))
+    f1 = 2 * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg") + F.col("P"))
     return cum.select(F.col("score").alias("threshold"), f1.cast("double").alias("f_measure"))
 
 

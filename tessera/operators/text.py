@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import space_split, utf16_length
+from tessera.functions.time import HOUR, clock_unit, unit_start
 
 
 def words_per_line(lines: DataFrame, id_col: str = "line_id", line_col: str = "line") -> DataFrame:
@@ -67,6 +68,32 @@ def line_frequency(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.groupBy(F.col(line_col).alias("line")).agg(F.count(F.lit(1)).alias("count"))
 
 
+def _beside_previous(df: DataFrame, *keys: str, count: str) -> DataFrame:
+    """``count`` per ``hour`` and ``keys``, and as ``previous_<count>`` that of the hour before; 0 where none is."""
+    here = F.struct(F.col("hour"), F.col(count), F.lit(0).cast("bigint").alias("before"))
+    later = F.struct((F.col("hour") + 1).alias("hour"), F.lit(0).cast("bigint").alias(count), F.col(count).alias("before"))
+    both = df.select(*keys, F.explode(F.array(here, later)).alias("at")).select(*keys, "at.*")
+    return both.groupBy("hour", *keys).agg(F.sum(count).alias(count), F.sum("before").alias(f"previous_{count}"))
+
+
+def rising_words(lines: DataFrame, n: int) -> DataFrame:
+    """The ``n`` words of each UTC hour of sending whose share of all words rose most against the clock hour before.
+
+    Lines with the same ``line_id`` are copies and count once. Words stand between spaces and are
+    compared exactly. Each task keeps the ``n`` best of its words before they meet.
+    """
+    words = lines.dropDuplicates(["line_id"]).select(
+        clock_unit(F.col("sent_at"), HOUR).alias("hour"), F.explode(F.split("line", " ")).alias("word")).where("word <> ''")
+    counts = words.groupBy("hour", "word").agg(F.count("*").alias("count"))
+    totals = _beside_previous(counts.groupBy("hour").agg(F.sum("count").alias("total")), count="total")
+    found = _beside_previous(counts, "word", count="count").where("count > 0").join(totals, "hour")
+    before = F.when(F.col("previous_total") > 0, F.col("previous_count") / F.col("previous_total")).otherwise(0.0)
+    rated = found.withColumn("rise", F.col("count") / F.col("total") - before)
+    best = Window.partitionBy("hour").orderBy(F.desc("rise"), "word")
+    return rated.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
+        unit_start(F.col("hour"), HOUR).alias("hour_start"), "rank", "word", "count", "previous_count", "rise")
+
+
 def word_array_frequency(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """How often each word array occurs: duplicates found after splitting."""
     return lines.groupBy(space_split(F.col(line_col)).alias("words")).agg(

@@ -15,27 +15,44 @@ from pyspark.sql import functions as F
 from tessera.operators import text as text_ops
 from tessera.plans.tables import load
 from tessera.session import scratch_path
-from tessera.sources import catalog, files
+from tessera.sources import archive, catalog, files
 
 log = logging.getLogger(__name__)
 
-PASSENGER_COLUMNS = ("passenger_id", "sibsp", "parch", "survived", "age_scaled", "fare_scaled")
-
 
 def csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Passengers written as CSV with a header (replacing the target) and read back with
     types inferred from every value.
 
-    The key column keeps its table type (``bigint``): inference picks the narrowest
-    type that holds the values written, which is ``int`` for small ids.
+    Every column keeps its table type: inference picks the narrowest type that holds the
+    values written, such as ``int`` for small ids and ``string`` for a column without values.
     """
+    passengers = load(spark, data_dir, "passengers")
     target = out_dir or scratch_path(spark, "passengers-csv")
-    files.write_csv(load(spark, data_dir, "passengers"), target, mode="overwrite", header=True)
+    files.write_csv(passengers, target, mode="overwrite", header=True)
     back = files.read_csv(spark, target)
-    return back.select(F.col("passenger_id").cast("bigint").alias("passenger_id"), *PASSENGER_COLUMNS[1:])
+    return back.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in passengers.schema))
+
+
+CSV_ROUNDTRIP_SQL = "SELECT * FROM passengers"
+
 
+def feed_archive_merge(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """The lines of all feeds in an archive kept by hour of sending, each line once.
 
-CSV_ROUNDTRIP_SQL = "SELECT passenger_id, sibsp, parch, survived, age_scaled, fare_scaled FROM passengers"
+    Hourly deliveries are merged one after another into ``archive_dir`` or a new folder. Running
+    them again adds nothing.
+    """
+    lines = load(spark, data_dir, "text_lines")
+    target = archive_dir or scratch_path(spark, "feed-archive")
+    archive.merge_deliveries(lines, target)
+    return archive.read_archive(spark, target, lines.schema).select(
+        "line_id", "sent_hour", "source", "sent_at", "arrived_at", "line")
+
+
+FEED_ARCHIVE_SQL = """
+SELECT DISTINCT line_id, date_trunc('hour', sent_at) AS sent_hour, source, sent_at, arrived_at, line FROM text_lines
+"""
 
 
 def load_into_managed_table(spark: SparkSession, table: str, delimited_path: str,
@@ -97,4 +114,5 @@ def text_file_line_stats(spark: SparkSession, text_path: str) -> DataFrame:
 # Jobs of this module that take (session, data folder).
 JOBS = (
     "csv_roundtrip",
+    "feed_archive_merge",
 )

@@ -167,6 +167,25 @@ FROM t
 """
 
 
+def svm_feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each feature of the sparse points goes with the label, to choose a model's inputs."""
+    return features.feature_label_correlation(parse_points(load(spark, data_dir, "svm_points")))
+
+
+FEATURE_CORRELATION_SQL = """
+WITH points AS (SELECT string_split(trim(line), ' ') AS tok FROM svm_points),
+labels AS (SELECT count(*) AS n, sum(tok[1]::DOUBLE) AS sy, sum(tok[1]::DOUBLE ** 2) AS syy FROM points),
+pairs AS (SELECT tok[1]::DOUBLE AS y, unnest(tok[2:]) AS pair FROM points),
+sums AS (
+  SELECT split_part(pair, ':', 1)::INTEGER AS feature, count(*)::BIGINT AS points, sum(x) AS sx, sum(x * x) AS sxx, sum(x * y) AS sxy
+  FROM (SELECT y, pair, split_part(pair, ':', 2)::DOUBLE AS x FROM pairs) GROUP BY 1)
+SELECT feature, points, sx / n AS mean,
+       CASE WHEN n * sxx > sx * sx AND n * syy > sy * sy
+            THEN (n * sxy - sx * sy) / sqrt((n * sxx - sx * sx) * (n * syy - sy * sy)) END AS correlation
+FROM sums, labels
+"""
+
+
 ELASTIC_NET = {"maxIter": 10, "regParam": 0.3, "elasticNetParam": 0.8}
 
 #: A penalty light enough for the fit to take several steps.
@@ -268,16 +287,12 @@ AUC_SQL = _COUNTS + """
 SELECT CASE WHEN P > 0 AND N > 0 THEN (SELECT sum(neg * (tp - pos / 2.0)) FROM r) / (P * N) END AS auc FROM t
 """
 
-_F1 = _COUNTS + """,
-f AS (SELECT s AS threshold, tp / (tp + fp) AS p, CASE WHEN P > 0 THEN tp / P ELSE 0 END AS rc FROM r, t)
-"""
-
-F1_SQL = _F1 + """
-SELECT threshold, CASE WHEN p + rc = 0 THEN 0.0 ELSE 2 * p * rc / (p + rc) END AS f_measure FROM f
+F1_SQL = _COUNTS + """
+SELECT s AS threshold, 2 * tp / (tp + fp + P) AS f_measure FROM r, t
 """
 
-BEST_THRESHOLD_SQL = _F1 + """,
-g AS (SELECT threshold, CASE WHEN p + rc = 0 THEN 0.0 ELSE 2 * p * rc / (p + rc) END AS f_measure FROM f)
+BEST_THRESHOLD_SQL = _COUNTS + """,
+g AS (SELECT s AS threshold, 2 * tp / (tp + fp + P) AS f_measure FROM r, t)
 SELECT max(threshold) AS threshold, max(f_measure) AS f_measure FROM g
 WHERE f_measure = (SELECT max(f_measure) FROM g)
 """
@@ -341,6 +356,7 @@ JOBS = (
     "ml_vector_slice_by_name",
     "vector_sum_by_group",
     "libsvm_read",
+    "svm_feature_label_correlation",
     "logreg_param_override_scoring",
     "roc_curve_exact",
     "area_under_roc",

@@ -191,6 +191,43 @@ FROM people
 """
 
 
+def people_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current people by city, by state and over all: their number, median age and favourite colour.
+
+    ``level`` tells a missing city or state from a subtotal. Ages and colours are counted by
+    value inside each task, so the row over all people needs no large group.
+    """
+    current = records.parse_json_column(
+        people_latest_versions(spark, data_dir), "profile_json", StructType.fromDDL("address struct<city: string, state: string>"))
+    people = current.select("age", F.lower(F.trim("favorite_color")).alias("color"),
+                            F.col("parsed.address.state").alias("state"), F.col("parsed.address.city").alias("city"))
+    level = F.when(F.grouping("state") == 1, "all").when(F.grouping("city") == 1, "state").otherwise("city")
+    report = people.groupingSets([["state", "city"], ["state"], []], "state", "city").agg(
+        level.alias("level"), F.count("*").alias("people"), F.percentile("age", 0.5).alias("median_age"),
+        F.mode("color", deterministic=True).alias("top_color"))
+    return report.where("people > 0").select("level", "state", "city", "people", "median_age", "top_color")
+
+
+CITY_REPORT_SQL = """
+WITH latest AS (
+  SELECT age, lower(trim(favorite_color)) AS color, CASE WHEN json_valid(profile_json) THEN profile_json END AS profile
+  FROM people QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY updated_at DESC, record_id DESC) = 1),
+placed AS (SELECT age, color, json_extract_string(profile, '$.address.state') AS state,
+                  json_extract_string(profile, '$.address.city') AS city FROM latest),
+levels AS (
+  SELECT 'city' AS level, * FROM placed
+  UNION ALL SELECT 'state', age, color, state, NULL FROM placed
+  UNION ALL SELECT 'all', age, color, NULL, NULL FROM placed),
+colors AS (
+  SELECT level, state, city, color FROM levels WHERE color IS NOT NULL GROUP BY level, state, city, color
+  QUALIFY row_number() OVER (PARTITION BY level, state, city ORDER BY count(*) DESC, color) = 1),
+figures AS (SELECT level, state, city, count(*)::BIGINT AS people, median(age)::DOUBLE AS median_age FROM levels GROUP BY ALL)
+SELECT f.level, f.state, f.city, people, median_age, color AS top_color
+FROM figures f LEFT JOIN colors c
+ON f.level = c.level AND f.state IS NOT DISTINCT FROM c.state AND f.city IS NOT DISTINCT FROM c.city
+"""
+
+
 def people_text_parse(spark: SparkSession, data_dir: str, strict: bool = False,
                       quarantine_dir: str | None = None) -> DataFrame:
     """``name,age`` lines parsed into typed rows.
@@ -269,4 +306,5 @@ JOBS = (
     "people_latest_versions",
     "people_change_history",
     "users_color_counts",
+    "people_city_report",
 )

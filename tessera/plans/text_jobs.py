@@ -113,6 +113,29 @@ FROM (SELECT line_id, {_SPLIT} AS w FROM text_lines)
 """
 
 
+def text_trending_words(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` words of each hour whose share of all words rose most against the hour before."""
+    return ops.rising_words(load(spark, data_dir, "text_lines").select("line_id", "sent_at", "line"), n)
+
+
+TRENDING_WORDS_SQL = """
+WITH words AS (
+  SELECT hour, unnest(string_split(line, ' ')) AS word
+  FROM (SELECT DISTINCT line_id, date_trunc('hour', sent_at) AS hour, line FROM text_lines)),
+counts AS (SELECT hour, word, count(*)::BIGINT AS n FROM words WHERE word <> '' GROUP BY hour, word),
+totals AS (SELECT hour, sum(n) AS total FROM counts GROUP BY hour),
+rises AS (
+  SELECT c.hour AS hour_start, c.word, c.n AS count, coalesce(p.n, 0) AS previous_count,
+         c.n / t.total - coalesce(p.n / s.total, 0) AS rise
+  FROM counts c JOIN totals t ON c.hour = t.hour
+  LEFT JOIN counts p ON p.hour = c.hour - INTERVAL 1 HOUR AND p.word = c.word
+  LEFT JOIN totals s ON s.hour = p.hour)
+SELECT hour_start, (row_number() OVER (PARTITION BY hour_start ORDER BY rise DESC, word))::INTEGER AS rank,
+       word, count, previous_count, rise
+FROM rises QUALIFY rank <= 20
+"""
+
+
 def string_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length of each line in code points and in UTF-16 units."""
     return ops.string_lengths(load(spark, data_dir, "text_lines"))
@@ -166,4 +189,5 @@ JOBS = (
     "line_length_summary",
     "line_frequency_by_word_split",
     "text_top_words_by_source",
+    "text_trending_words",
 )

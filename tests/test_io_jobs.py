@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import io_jobs, ml_jobs
 from tessera.session import unique_name
-from tessera.sources import catalog, files
+from tessera.sources import archive, catalog, files
 from tests.conftest import assert_matches_sql, plan_text, rows_of
 
 
@@ -13,7 +13,9 @@ from tests.conftest import assert_matches_sql, plan_text, rows_of
 def test_csv_roundtrip_matches_sql(spark, folder, request, tmp_path):
     data_dir = request.getfixturevalue(folder)
     back = io_jobs.csv_roundtrip(spark, data_dir, out_dir=str(tmp_path / "csv"))
-    assert [f.dataType.simpleString() for f in back.schema] == ["bigint", "int", "int", "int", "double", "double"]
+    assert [f.dataType.simpleString() for f in back.schema] == \
+        [f.dataType.simpleString() for f in spark.read.parquet(f"{data_dir}/passengers.parquet").schema]
+    assert len(back.columns) == 16
     assert_matches_sql(back, io_jobs.CSV_ROUNDTRIP_SQL, data_dir, digits=6)
 
 
@@ -24,6 +26,42 @@ def test_csv_rewrite_replaces(spark, sf001, tmp_path):
         spark.read.parquet(f"{sf001}/passengers.parquet").count()
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_feed_archive_matches_sql(spark, folder, request):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(io_jobs.feed_archive_merge(spark, data_dir), io_jobs.FEED_ARCHIVE_SQL, data_dir)
+
+
+def test_archive_keeps_files_and_takes_deliveries_in_any_order(spark, tmp_path):
+    # Made-up deliveries: the second repeats a line of the first and brings a late one for its hour.
+    def delivery(*lines):
+        return spark.createDataFrame(lines, "line_id long, sent long, line string").selectExpr(
+            "line_id", "timestamp_seconds(sent) AS sent_at", "line")
+
+    first, second, third = (delivery((1, 10, "a"), (1, 10, "a"), (2, 3700, "\t ")), delivery((1, 10, "a"), (3, 20, ""), (4, 7300, "d")),
+                            delivery((5, 3800, "e")))
+
+    def files_in(path, hour):
+        return {p.name: p.stat().st_mtime_ns for p in (path / f"utc_hour={hour}").glob("*.parquet")}
+
+    def rows_in(path):
+        return sorted((r.line_id, r.line, r.sent_hour.timestamp()) for r in archive.read_archive(spark, str(path), first.schema).collect())
+
+    one, other = tmp_path / "one", tmp_path / "other"
+    archive.merge_delivery(first, str(one))
+    before = files_in(one, 0), files_in(one, 1)
+    archive.merge_delivery(second, str(one))
+    assert files_in(one, 1) == before[1] and before[0].items() < files_in(one, 0).items()
+    archive.merge_delivery(third, str(one))
+    whole = [files_in(one, hour) for hour in range(3)]
+    for again in (third, first, second):
+        archive.merge_delivery(again, str(one))
+    assert [files_in(one, hour) for hour in range(3)] == whole
+    for late in (third, second, first):
+        archive.merge_delivery(late, str(other))
+    assert rows_in(one) == rows_in(other) == [(1, "a", 0.0), (2, "\t ", 3600.0), (3, "", 0.0), (4, "d", 7200.0), (5, "e", 3600.0)]
+
+
 def test_managed_table_create_if_absent_and_append(spark, tmp_path):
     # A made-up delimited file: key and value separated by U+0001, empty fields missing.
     lines = ["1\x01val_1", "2\x01", "\x01", "\x01val_x", "3\x01a \"quoted\" value "]

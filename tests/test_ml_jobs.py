@@ -20,6 +20,7 @@ CASES = [
     (mj.ml_vector_slice_by_name, mj.VECTOR_SLICE_SQL),
     (mj.vector_sum_by_group, mj.VECTOR_SUM_SQL),
     (mj.libsvm_read, mj.LIBSVM_SQL),
+    (mj.svm_feature_label_correlation, mj.FEATURE_CORRELATION_SQL),
     (mj.roc_curve_exact, mj.ROC_SQL),
     (mj.area_under_roc, mj.AUC_SQL),
     (mj.f_measure_by_threshold, mj.F1_SQL),
@@ -182,6 +183,32 @@ def test_best_threshold_is_what_the_model_then_uses(spark, signal):
     assert f1(predicted) == pytest.approx(max(f1(p >= t) for t in p))
 
 
+def test_tied_thresholds_go_to_the_greatest(spark):
+    # 2 positives in all: 1 hit in 4 rows from 3.0 on ties with 2 hits in 10 rows from 2.0 on.
+    rows = [(3.0, 1)] + [(3.0, 0)] * 3 + [(2.0, 1)] + [(2.0, 0)] * 5 + [(float("nan"), 1), (None, 1), (4.0, None)]
+    curve = metrics.f_measure_by_threshold(spark.createDataFrame(rows, "s double, y int"), "s", "y")
+    assert {tuple(r) for r in curve.collect()} == {(3.0, 1 / 3), (2.0, 1 / 3)}
+    assert metrics.best_threshold(curve).first().threshold == 3.0
+
+
+def test_correlation_of_sparse_features_with_the_label(spark, tmp_path):
+    from tessera.ml import features
+    rng = np.random.default_rng(8)
+    x = np.where(rng.random((60, 6)) < 0.5, rng.integers(-3, 9, (60, 6)) + 1000.5, 0.0)
+    x[:, 3], x[:, 4] = 7.0, 0.0
+    y = (x[:, 0] + rng.normal(0, 900, 60) > 500).astype(float)
+    lines = [" ".join([str(int(label)), *(f"{i + 1}:{v}" for i, v in enumerate(row) if v or i == 4)]) for label, row in zip(y, x)]
+    points = mj.parse_points(spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "point_id long, line string"))
+    found = {r.feature: r for r in features.feature_label_correlation(points).collect()}
+    assert sorted(found) == [1, 2, 3, 4, 5, 6] and found[4].correlation is None and found[5].correlation is None
+    for i in (0, 1, 2, 5):
+        assert found[i + 1].correlation == pytest.approx(np.corrcoef(x[:, i], y)[0, 1], abs=1e-12)
+        assert (found[i + 1].points, found[i + 1].mean) == ((x[:, i] != 0).sum(), pytest.approx(x[:, i].mean()))
+    same_label = features.feature_label_correlation(points.where("label = 1")).collect()
+    assert all(r.correlation is None for r in same_label)
+    assert features.feature_label_correlation(points.limit(0)).collect() == []
+
+
 def test_value_ranges_stay_even_when_one_score_holds_most_rows(spark):
     from tessera.operators.running import range_bounds
     df = spark.range(100_000).selectExpr("if(id < 99000, 0.5d, id / 100000d) as s", "cast(id % 2 as int) as y")

@@ -21,6 +21,7 @@ CASES = [
     (pj.people_latest_versions, pj.LATEST_VERSIONS_SQL),
     (pj.people_change_history, pj.CHANGE_HISTORY_SQL),
     (pj.users_color_counts, pj.COLOR_COUNTS_SQL),
+    (pj.people_city_report, pj.CITY_REPORT_SQL),
 ]
 
 
@@ -31,6 +32,19 @@ def test_people_job_matches_sql(spark, job, sql, folder, request):
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
 
 
+def test_city_report_tells_missing_places_from_subtotals(spark, tmp_path):
+    # Made-up people: two in one city, one without a state, one without an address, one broken profile.
+    profiles = ['{"address": {"city": "Oro", "state": "N"}}', '{"address": {"city": "Oro", "state": "N"}, "name": "x"}',
+                '{"address": {"city": "Oro"}}', '{"name": "y"}', '{"address": {"city": "Oro", "state": "N"}, "na']
+    rows = [(i, i, 20 + i if i else None, color, profile) for i, (color, profile) in enumerate(zip([" Red", "blue", "RED ", None, "blue "], profiles))]
+    rows.append((9, 1, 99, "green", profiles[3]))  # An older version of person 1.
+    df = spark.createDataFrame(rows, "record_id long, person_id long, age long, favorite_color string, profile_json string")
+    df.selectExpr("*", "timestamp_seconds(if(record_id = 9, 0, 1)) AS updated_at").write.parquet(str(tmp_path / "people.parquet"))
+    assert {tuple(r) for r in pj.people_city_report(spark, str(tmp_path)).collect()} == {
+        ("city", "N", "Oro", 2, 21.0, "blue"), ("city", None, "Oro", 1, 22.0, "red"), ("city", None, None, 2, 23.5, "blue"),
+        ("state", "N", None, 2, 21.0, "blue"), ("state", None, None, 3, 23.0, "blue"), ("all", None, None, 5, 22.5, "blue")}
+
+
 def _lines(spark):
     bodies = ["Mirela,30", "Oskar, 19", "Tab,\t17 ", "NoComma", "", "Dec,1.5", "Big,99999999999",
               "Three,4,blue", '"Q, x",56', "Empty,", ",12", "Sign,+7", "Neg,-3", "Words,unknown"]

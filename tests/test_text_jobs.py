@@ -17,6 +17,7 @@ CASES = [
     (tj.line_length_summary, tj.LINE_LENGTH_SUMMARY_SQL),
     (tj.line_frequency_by_word_split, tj.WORD_ARRAY_FREQUENCY_SQL),
     (tj.text_top_words_by_source, tj.TOP_WORDS_BY_SOURCE_SQL),
+    (tj.text_trending_words, tj.TRENDING_WORDS_SQL),
 ]
 
 
@@ -35,3 +36,14 @@ def test_counts_worked_out_by_hand(spark, tmp_path):
     assert {r for r in by_source if r[1]} == {("a", "tea", 3), ("a", "milk", 1), ("b", "Tea", 1), ("b", "milk", 1)}
     top = [tuple(r) for r in tj.text_top_words(spark, str(tmp_path)).collect()]
     assert [r for r in top if "tea" in r][0] == max(top, key=lambda r: r[-1])
+
+
+def test_trending_words_across_a_gap(spark, tmp_path):
+    # Made-up lines: two hours in a row, then a gap of one hour; line 2 comes twice.
+    lines = [(1, 0, "a a b"), (2, 3600, "a  b b b"), (2, 3600, "a  b b b"), (3, 3 * 3600, "b \tb"), (4, 3 * 3600 + 1, "  "), (5, 9 * 3600, "")]
+    spark.createDataFrame(lines, "line_id long, sent long, line string").selectExpr(
+        "line_id", "timestamp_seconds(sent) AS sent_at", "line").write.parquet(str(tmp_path / "text_lines.parquet"))
+    found = [(r.hour_start.timestamp() / 3600, *tuple(r)[1:-1], round(r.rise, 6)) for r in tj.text_trending_words(spark, str(tmp_path)).collect()]
+    assert sorted(found) == [
+        (0, 1, "a", 2, 0, 0.666667), (0, 2, "b", 1, 0, 0.333333), (1, 1, "b", 3, 1, 0.416667), (1, 2, "a", 1, 2, -0.416667),
+        (3, 1, "\tb", 1, 0, 0.5), (3, 2, "b", 1, 0, 0.5)]

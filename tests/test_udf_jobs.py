@@ -81,3 +81,11 @@ def test_large_keys_stay_exact_beside_missing_ones(spark):
     assert labels == {f"Key: {2**53}, Value: a", f"Key: {2**53 + 1}, Value: b", "Key: null, Value: null"}
     folded = udfs.fold_by_key(df, "key", "weight", lambda x, y: x + y, "bigint").collect()
     assert {tuple(r) for r in folded} == {(2**53, 1.0), (2**53 + 1, 10.0), (None, 4.0)}
+
+
+def test_folds_of_large_integers_stay_exact(spark):
+    big = 2**60
+    df = spark.createDataFrame([(1, big + 1), (1, None), (2, None), (None, big), (None, 3)], "key int, value bigint")
+    for parts in (1, 5):
+        folded = udfs.fold_by_key(df.repartition(parts), "key", "value", lambda x, y: x + y, "int", "bigint").collect()
+        assert {tuple(r) for r in folded} == {(1, big + 1), (2, None), (None, big + 3)}
