@@ -7,14 +7,19 @@ and are returned as DataFrames built from the model, never from the data.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, SQLTransformer, Tokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.ml import metrics
+from tessera.session import scratch_path
 
 
 def probability_of_one(probability_col: str) -> Column:
@@ -24,8 +29,9 @@ def probability_of_one(probability_col: str) -> Column:
 
 def fit_logistic(points: DataFrame, label: str = "label", features: str = "features",
                  **params) -> LogisticRegressionModel:
-    """Fit ``LogisticRegression`` with the given settings (maxIter, regParam, ...)."""
-    return LogisticRegression(labelCol=label, featuresCol=features, **params).fit(points)
+    """Fit ``LogisticRegression`` with the given settings (maxIter, regParam, ...); a saved copy, see :func:`keep_model`."""
+    fitted = LogisticRegression(labelCol=label, featuresCol=features, **params).fit(points)
+    return keep_model(fitted, scratch_path(points.sparkSession, "logistic-model"))
 
 
 def coefficient_rows(spark: SparkSession, model: LogisticRegressionModel) -> DataFrame:
@@ -44,7 +50,7 @@ def class_weight_rows(spark: SparkSession, model: LogisticRegressionModel) -> Da
 
 
 def objective_history_rows(spark: SparkSession, model: LogisticRegressionModel) -> DataFrame:
-    """Training loss per iteration as ``(iteration, loss)``."""
+    """Training loss per iteration as ``(iteration, loss)``, of a model fitted in this session."""
     history = model.summary.objectiveHistory
     return spark.createDataFrame([(i, float(v)) for i, v in enumerate(history)],
                                  "iteration int, loss double")
@@ -75,18 +81,49 @@ def keep_model(model, path: str):
 
 
 def set_best_threshold(model: LogisticRegressionModel, points: DataFrame) -> LogisticRegressionModel:
-    """Make a fitted binary model predict 1 exactly where that gives the best F1 on ``points``.
+    """Make a saved binary model predict 1 exactly from the probability on that has the best F1 on ``points``.
 
-    The threshold is put halfway between the lowest probability to accept and the next lower
-    one, since the model predicts 1 only above its threshold. Nothing is fitted again.
+    Nothing is fitted again. The model predicts 1 only above its threshold, so this is the
+    next number below the probability to accept, which :func:`lowest_accepted` returns. Predictions
+    come from the probability column, not the raw scores, whose threshold is rounded.
     """
     scored = model.transform(points).select(
         probability_of_one(model.getProbabilityCol()).alias("p"), F.col(model.getLabelCol()).alias("y"))
     accepted = metrics.best_threshold(metrics.f_measure_by_threshold(scored, "p", "y")).first().threshold
     if accepted is None:
         return model
-    below = scored.where(F.col("p") < accepted).agg(F.max("p")).first()[0]
-    return model.setThreshold((accepted + (below or 0.0)) / 2)
+    return model.copy().setRawPredictionCol("").setThreshold(math.nextafter(accepted, 0.0))
+
+
+def lowest_accepted(model: LogisticRegressionModel) -> float:
+    """The lowest probability for which the model predicts 1."""
+    return math.nextafter(model.getThreshold(), 1.0)
+
+
+def log_loss(label: Column, probability_col: str = "probability") -> Column:
+    """Mean of the negative logarithm of the probability given to the label that occurred."""
+    given = vector_to_array(F.col(probability_col))
+    return F.avg(-F.log(F.when(label == 1, given[1]).otherwise(given[0])))
+
+
+def choose_text_classifier(texts: DataFrame, buckets: list[int], penalties: list[float], folds: int = 3):
+    """Pick a text classifier's bucket count and penalty by cross-validation.
+
+    ``texts`` has ``text_id``, ``text`` and a label in every row; a hash of ``text_id`` gives its fold, the
+    same in every run. Returns the model that the best candidate gives on all texts, its
+    position, and each candidate's ``(buckets, penalty, auc)``, where ``auc`` is the mean area under the
+    ROC curve over the folds. Equal areas go to fewer buckets, then to the larger penalty.
+    """
+    chain = text_classifier()
+    hashed, fit = chain.getStages()[2:]
+    candidates = [(b, p) for b in sorted(buckets) for p in sorted(penalties, reverse=True)]
+    search = CrossValidator(
+        estimator=chain, estimatorParamMaps=[{hashed.numFeatures: b, fit.regParam: p} for b, p in candidates],
+        evaluator=BinaryClassificationEvaluator(labelCol=fit.getLabelCol(), numBins=0), numFolds=folds, foldCol="fold", parallelism=4)
+    fold = F.pmod(F.xxhash64("text_id"), F.lit(folds)).cast("int")
+    found = search.fit(texts.select("text", fit.getLabelCol(), fold.alias("fold")))
+    areas = [float(auc) for auc in found.avgMetrics]
+    return found.bestModel, areas.index(max(areas)), [(b, p, auc) for (b, p), auc in zip(candidates, areas)]
 
 
 def text_classifier(num_buckets: int = 1000, max_iter: int = 10, reg_param: float = 0.001,

@@ -9,7 +9,9 @@ evaluation curves (score ``fare_scaled`` against label ``survived``).
 from __future__ import annotations
 
 import logging
+import math
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -75,11 +77,15 @@ def ml_tf_idf(spark: SparkSession, data_dir: str, num_buckets: int = 20) -> Data
     return entries.select("text_id", F.col("position").alias("bucket"), "tf_idf")
 
 
-def ml_word2vec_doc_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three-dimensional word vectors learnt from the texts, averaged per text."""
+def ml_word2vec_doc_vectors(spark: SparkSession, data_dir: str, min_count: int = 0) -> DataFrame:
+    """Three-dimensional word vectors learnt from the texts, averaged per text.
+
+    Words seen at least ``min_count`` times, with their counts and vectors, are held by the driver;
+    on a large corpus it must be high enough for them to fit there.
+    """
     texts = features.whitespace_tokens(load(spark, data_dir, "labeled_texts").select("text_id", "text"))
     parallelism = spark.sparkContext.defaultParallelism
-    _model, vectors = features.word2vec_document_vectors(texts, size=3, min_count=0, num_partitions=parallelism)
+    _model, vectors = features.word2vec_document_vectors(texts, size=3, min_count=min_count, num_partitions=parallelism)
     return vectors.select("text_id", vector_to_array("vector").alias("vector"))
 
 
@@ -205,8 +211,33 @@ def multinomial_weights(spark: SparkSession, points: DataFrame, **settings) -> D
 
 def training_losses(spark: SparkSession, points: DataFrame, **settings) -> DataFrame:
     """Training loss per iteration of a binary fit with a light penalty."""
-    return classify.objective_history_rows(
-        spark, classify.fit_logistic(points, **{**LIGHT_ELASTIC_NET, **settings}))
+    return classify.objective_history_rows(spark, LogisticRegression(**{**LIGHT_ELASTIC_NET, **settings}).fit(points))
+
+
+def ad_points(ads: DataFrame) -> DataFrame:
+    """Impressions as ``row_id``, ``features`` and ``label`` (clicked); features that a row lacks are 0."""
+    kept, _left_out = assemble_ad_features(ads)
+    width = kept.agg(F.max(F.size("features"))).first()[0] or 0
+    padded = F.concat(F.col("features"), F.array_repeat(F.lit(0.0), F.lit(width) - F.size("features")))
+    return kept.select("row_id", array_to_vector(padded).alias("features"), F.col("clicked").alias("label"))
+
+
+def click_model_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A click model fitted on four fifths of the impressions, measured on the remaining fifth.
+
+    ``base_log_loss`` is what always predicting the click rate would give.
+    """
+    points = ad_points(load(spark, data_dir, "ad_features"))
+    held_out = F.col("row_id") % 5 == 0
+    model = classify.fit_logistic(points.where(~held_out), maxIter=10, regParam=0.01)
+    scored = model.transform(points.where(held_out))
+    train_rows = points.where(~held_out).count()
+    found = scored.agg(F.count("*").alias("n"), F.avg("label").alias("rate"), classify.log_loss(F.col("label")).alias("loss")).first()
+    base = None if found.rate is None else -sum(r * math.log(r) for r in (found.rate, 1 - found.rate) if r > 0)
+    auc = metrics.area_under_roc(scored.select(classify.probability_of_one("probability").alias("p"), "label"), "p", "label").first().auc
+    return spark.createDataFrame(
+        [(train_rows, found.n, found.rate, base, found.loss, auc)],
+        "train_rows bigint, test_rows bigint, click_rate double, base_log_loss double, log_loss double, auc double")
 
 
 def param_override_fit(spark: SparkSession, data_dir: str):
@@ -216,11 +247,7 @@ def param_override_fit(spark: SparkSession, data_dir: str):
     iterations to 30, the second sets penalty 0.1, threshold 0.55 and renames the
     probability column. Arrays of user features are zero-padded to the longest.
     """
-    kept, _left_out = assemble_ad_features(load(spark, data_dir, "ad_features"))
-    width = kept.agg(F.max(F.size("features"))).first()[0] or 0
-    padded = F.concat(F.col("features"), F.array_repeat(F.lit(0.0), F.lit(width) - F.size("features")))
-    points = kept.select("row_id", array_to_vector(padded).alias("features"),
-                                F.col("clicked").alias("label"))
+    points = ad_points(load(spark, data_dir, "ad_features"))
     lr = LogisticRegression().setMaxIter(10).setRegParam(0.01)
     first = {lr.maxIter: 30}
     second = {lr.regParam: 0.1, lr.threshold: 0.55, lr.probabilityCol: "my_probability"}
@@ -308,23 +335,47 @@ def text_classifier_train_score(spark: SparkSession, data_dir: str) -> DataFrame
     return classify.score_above(model, texts.where(F.col("label").isNull()), "text_id")
 
 
+#: Settings that the text classifier is chosen from.
+BUCKETS, PENALTIES = [20, 1000], [0.001, 0.01, 0.1]
+
+
+def text_classifier_tuning(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The text classifier's candidates with their cross-validated areas under the ROC curve.
+
+    The chosen one, fitted on all labelled texts, is saved in ``model_dir`` or a new folder that is logged.
+    """
+    # Models fitted in a session of their own can be used whatever the caller's session observes.
+    texts = load(spark.newSession(), data_dir, "labeled_texts").where("label is not null")
+    model, chosen, candidates = classify.choose_text_classifier(texts, BUCKETS, PENALTIES)
+    target = model_dir or scratch_path(spark, "tuned-text-classifier")
+    classify.keep_model(model, target)
+    log.info("text classifier saved in %s", target)
+    rows = [(*candidate, i == chosen) for i, candidate in enumerate(candidates)]
+    return spark.createDataFrame(rows, "buckets int, penalty double, auc double, chosen boolean")
+
+
 PASSENGER_FEATURES = ["sibsp", "parch", "cabin_no", "cabin_yes", "embarked_c", "embarked_q",
                       "embarked_s", "sex_female", "sex_male", "pclass_1", "pclass_2", "pclass_3",
                       "age_scaled", "fare_scaled"]
 
 
+def complete_passengers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Passengers with all features, with ``label``; and those that lack one."""
+    passengers = load(spark, data_dir, "passengers")
+    complete = F.lit(True)
+    for c in PASSENGER_FEATURES:
+        complete = complete & F.col(c).isNotNull()
+    return passengers.where(complete).withColumn("label", F.col("survived").cast("double")), passengers.where(~complete)
+
+
 def passenger_survival(spark: SparkSession, data_dir: str, out_dir: str | None = None):
     """Fit on labelled passengers, score the rest, write ids and predictions as CSV.
 
     Returns the scored rows, the CSV folder and the number of rows left out because a
     feature was missing.
     """
-    passengers = load(spark, data_dir, "passengers")
-    complete = F.lit(True)
-    for c in PASSENGER_FEATURES:
-        complete = complete & F.col(c).isNotNull()
-    usable = passengers.where(complete).withColumn("label", F.col("survived").cast("double"))
-    left_out = passengers.where(~complete).agg(F.count(F.lit(1)).alias("rows_left_out"))
+    usable, incomplete = complete_passengers(spark, data_dir)
+    left_out = incomplete.agg(F.count(F.lit(1)).alias("rows_left_out"))
     fitted = classify.tabular_classifier(PASSENGER_FEATURES, "label").fit(usable.where(F.col("label").isNotNull()))
     model = classify.keep_model(fitted, scratch_path(spark, "passenger-model"))
     scored = classify.score_above(model, usable.where(F.col("label").isNull()), "passenger_id",
@@ -345,6 +396,22 @@ def passenger_survival_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
+def survival_scoring_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete passenger scored by the survival model with the threshold of best F1.
+
+    The threshold is set on the fitted model, which is saved with it.
+    """
+    usable, _incomplete = complete_passengers(spark, data_dir)
+    labelled = usable.where("label is not null")
+    fitted = classify.tabular_classifier(PASSENGER_FEATURES, "label").fit(labelled)
+    assembler, classifier = classify.keep_model(fitted, scratch_path(spark, "passenger-model")).stages
+    tuned = classify.set_best_threshold(classifier, assembler.transform(labelled))
+    model = classify.keep_model(PipelineModel([assembler, tuned]), scratch_path(spark, "tuned-passenger-model"))
+    return model.transform(usable).select(
+        "passenger_id", "survived", classify.probability_of_one("probability").alias("probability"),
+        F.lit(classify.lowest_accepted(model.stages[-1])).alias("threshold"), F.col("prediction").cast("int").alias("prediction"))
+
+
 # Jobs of this module that take (session, data folder).
 JOBS = (
     "ml_tokenize_whitespace",
@@ -362,6 +429,9 @@ JOBS = (
     "area_under_roc",
     "f_measure_by_threshold",
     "best_threshold_by_f1",
+    "click_model_holdout_metrics",
     "text_classifier_train_score",
+    "text_classifier_tuning",
     "passenger_survival_scoring",
+    "survival_scoring_best_threshold",
 )

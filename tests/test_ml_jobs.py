@@ -183,6 +183,65 @@ def test_best_threshold_is_what_the_model_then_uses(spark, signal):
     assert f1(predicted) == pytest.approx(max(f1(p >= t) for t in p))
 
 
+def test_tuned_survival_model_after_an_observation(spark, sf001, tmp_path):
+    from pyspark.sql import Observation
+    seen = Observation()
+    spark.range(5).observe(seen, F.count("*").alias("n")).write.parquet(str(tmp_path / "seen"))
+    assert seen.get == {"n": 5}
+    rows = mj.survival_scoring_best_threshold(spark, sf001).collect()
+    threshold, = {r.threshold for r in rows}
+    assert all(r.prediction == (r.probability >= threshold) for r in rows)
+    assert any(r.probability == threshold for r in rows)
+    known = [(r.probability, r.survived) for r in rows if r.survived is not None]
+
+    def f1(t):
+        accepted = [y for p, y in known if p >= t]
+        return 2 * sum(accepted) / (len(accepted) + sum(y for _, y in known))
+
+    best = max(f1(p) for p, _ in known)
+    assert threshold == max(p for p, _ in known if f1(p) == best)
+    assert sum(p for p, _ in known) == pytest.approx(sum(y for _, y in known), rel=0.02)
+
+
+def test_click_model_losses_equal_plain_ones(spark, tmp_path):
+    # Made-up impressions: mobile users click more; some rows lack values.
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(2000):
+        mobile = float(rng.integers(2))
+        users = [float(x) for x in rng.integers(0, 3, rng.integers(0, 4))]
+        rows.append((i, int(rng.integers(24)) if i % 50 else None, mobile, users if i % 70 else None, float(rng.random() < 0.2 + 0.5 * mobile)))
+    ads = spark.createDataFrame(rows, "row_id long, hour int, mobile double, user_features array<double>, clicked double")
+    ads.write.parquet(str(tmp_path / "ad_features.parquet"))
+    found, = mj.click_model_holdout_metrics(spark, str(tmp_path)).collect()
+    kept = [r for r in rows if r[1] is not None and r[3] is not None]
+    test = [r[4] for r in kept if r[0] % 5 == 0]
+    assert (found.train_rows, found.test_rows) == (len(kept) - len(test), len(test))
+    rate = np.mean(test)
+    assert found.click_rate == pytest.approx(rate)
+    assert found.base_log_loss == pytest.approx(-np.mean([np.log(rate if y else 1 - rate) for y in test]))
+    assert found.log_loss < found.base_log_loss - 0.05 and found.auc > 0.6
+
+
+def test_log_loss_equals_the_plain_one(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from tessera.ml import classify
+    given = [(0.9, 1.0), (0.25, 0.0), (0.5, 1.0)]
+    df = spark.createDataFrame([(Vectors.dense(1 - p, p), y) for p, y in given], ["probability", "label"])
+    assert df.agg(classify.log_loss(F.col("label"))).first()[0] == pytest.approx(-np.mean(np.log([0.9, 0.75, 0.5])))
+
+
+def test_tuning_chooses_and_keeps_a_text_classifier(spark, sf001, tmp_path):
+    from pyspark.ml import PipelineModel
+    rows = mj.text_classifier_tuning(spark, sf001, str(tmp_path / "model")).collect()
+    assert {(r.buckets, r.penalty) for r in rows} == {(b, p) for b in (20, 1000) for p in (0.001, 0.01, 0.1)}
+    chosen, = [r for r in rows if r.chosen]
+    assert chosen.auc == max(r.auc for r in rows) and 0.5 < chosen.auc <= 1
+    kept = PipelineModel.load(str(tmp_path / "model"))
+    assert kept.stages[2].getNumFeatures() == chosen.buckets and kept.stages[3].getRegParam() == chosen.penalty
+
+
 def test_tied_thresholds_go_to_the_greatest(spark):
     # 2 positives in all: 1 hit in 4 rows from 3.0 on ties with 2 hits in 10 rows from 2.0 on.
     rows = [(3.0, 1)] + [(3.0, 0)] * 3 + [(2.0, 1)] + [(2.0, 0)] * 5 + [(float("nan"), 1), (None, 1), (4.0, None)]
