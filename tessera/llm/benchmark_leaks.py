@@ -71,7 +71,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, percent: int = 80) ->
     shingles make up at least ``percent`` per cent of the weight of all shingles of both.
     Returns ``doc_id``, ``item_id``, ``at`` (first word of the best window, from 0) and
     ``similarity``, one row per document and item. Null texts and items of fewer than
-    five words match nothing; documents shorter than an item are compared whole.
+    five words match nothing; documents shorter than an item are compared whole. Rows that
+    repeat a doc_id count as one document.
     """
     items = benchmark.select("item_id", word_list(F.col("text")).alias("words"))
     items = items.where(F.size("words") >= SHINGLE_WORDS).withColumn("n", F.size("words"))
@@ -110,7 +111,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, percent: int = 80) ->
     window_shingles = (
         texts.join(windows, "doc_id").select(*key, within.alias("words"))
         .select(*key, F.explode_outer(F.array_distinct(F.transform(_starts(F.col("words")), lambda i: _shingle(F.col("words"), i))))
-                .alias("shingle")).where("shingle is not null").join(weights, "shingle", "left").select(*key, "shingle", weigh.alias("weight")))
+                .alias("shingle")).where("shingle is not null").distinct().join(weights, "shingle", "left").select(*key, "shingle", weigh.alias("weight")))
     window_shingles = materialize(window_shingles, "window-shingles")
 
     indexed = _blocks(_sim_hash(item_shingles, ["item_id"])).withColumnRenamed("simhash", "item_hash")

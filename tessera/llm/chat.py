@@ -51,6 +51,7 @@ class Flattener:
 
     rates: TokenRates
     out: list[str] = field(default_factory=list)
+    text: list[str] = field(default_factory=list)
     attachments: list[dict] = field(default_factory=list)
 
     def visit(self, part: dict) -> None:
@@ -58,7 +59,7 @@ class Flattener:
         getattr(self, f"visit_{part['type']}", self.visit_text)(part)
 
     def visit_text(self, part: dict) -> None:
-        self.out.append(escape(part["text"] or ""))
+        self.text.append(part["text"] or "")
 
     def visit_image(self, part: dict) -> None:
         patches = [math.ceil((part[side] or 0) / self.rates.image_patch) for side in ("width", "height")]
@@ -70,8 +71,14 @@ class Flattener:
     def visit_document(self, part: dict) -> None:
         self._attach(part, (part["pages"] or 0) * self.rates.document_page)
 
+    def end_text(self) -> None:
+        """Escape neighbouring texts as one, since a control string may be spread over them."""
+        self.out.append(escape("".join(self.text)))
+        self.text.clear()
+
     def _attach(self, part: dict, tokens: int) -> None:
         place = len(self.attachments)
+        self.end_text()
         self.out.append(f"<|{part['type']} {place}|>")
         self.attachments.append({"place": place, "type": part["type"], "ref": part["ref"], "tokens": tokens})
 
@@ -104,6 +111,7 @@ def format_turns(turns: DataFrame, rates: TokenRates = TokenRates(), learn_from:
                 for part in row["parts"] or ():
                     if part is not None:
                         visitor.visit(part)
+                visitor.end_text()
                 content = "".join(visitor.out)
                 header = "### " + re.sub(r"([\\:\n])", r"\\\1", row["role"] or "") + ": "
                 out.append({

@@ -307,7 +307,7 @@ def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
 def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, removed = [], []
-        for text, lines in zip(batch.column("text"), batch.column("repeated")):
+        for text, lines in zip(batch.column("text"), batch.columns[-1]):
             gone = set(lines.as_py() or ())
             text = text.as_py()
             removed.append(len(gone))
@@ -328,8 +328,9 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     repeated = repeated_lines(texts, percent).groupBy("doc_id").agg(F.collect_set("line").alias("repeated"))
     documents = documents.drop("lines_removed")
-    marked = documents.join(repeated.withColumnRenamed("doc_id", "of_doc"), F.col("doc_id") == F.col("of_doc"), "left")
-    marked = marked.select(*(documents[c] for c in documents.columns), "repeated")
+    # Names that no column of the documents has.
+    of_doc, lines = ("_" * max(map(len, documents.columns)) + name for name in ("of_doc", "repeated"))
+    marked = documents.join(repeated.toDF(of_doc, lines), F.col("doc_id") == F.col(of_doc), "left").drop(of_doc)
     schema = documents.select("*", F.lit(0).cast("long").alias("lines_removed")).schema
     return marked.mapInArrow(_without_lines, schema)
 

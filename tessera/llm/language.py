@@ -69,7 +69,7 @@ def _grams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
 
 
 def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Learn from ``doc_id``, ``text`` and ``lang``; rows without text or language are ignored.
+    """Learn from ``doc_id``, ``text`` and ``lang``; rows without a letter or a language are ignored.
 
     Languages with more than ``texts_per_language`` texts are thinned out by a hash of
     doc_id, to about that many, so training costs the same on any corpus. Priors are the
@@ -83,7 +83,7 @@ def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) ->
         return LanguageModel([], np.zeros((BUCKETS + 1, 0), np.float32), np.zeros(0))
     share = F.element_at(F.create_map(*(F.lit(x) for lang in languages
                                         for x in (lang, texts_per_language / totals[lang]))), F.col("lang"))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).where("text is not null")
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).where(F.col("text").rlike(r"\p{L}"))
     numbers = {lang: i for i, lang in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,6 +101,8 @@ def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) ->
              .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow())
     counts = np.full((BUCKETS, len(languages)), SMOOTHING)
     counts[table.column("bucket").to_numpy(), table.column("language").to_numpy()] += table.column("n").to_numpy()
+    learned = np.isin(np.arange(len(languages)), table.column("language").to_numpy())
+    languages, counts = [lang for lang, has in zip(languages, learned) if has], counts[:, learned]
     weights = np.zeros((BUCKETS + 1, len(languages)), dtype=np.float32)
     weights[:BUCKETS] = np.log(counts / counts.sum(axis=0))
     sizes = np.array([totals[x] for x in languages], dtype=float)

@@ -124,7 +124,7 @@ class _Reader(DataSourceReader):
         if not partition.path:
             return
         store, _ = fs.FileSystem.from_uri(self.path)
-        with store.open_input_stream(partition.path, compression=None) as raw:
+        with store.open_input_file(partition.path) as raw:
             stream = gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else io.BufferedReader(raw)
             yield from read_records(stream, self.wanted, self.with_payload)
 

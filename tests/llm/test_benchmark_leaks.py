@@ -56,3 +56,10 @@ def test_empty_tables(spark):
                   for rows in ([], [(1, 1, "one two three four five six")]))
     assert find_leaks(empty, one).collect() == [] and find_leaks(one, empty).collect() == []
     assert [(r.doc_id, r.at) for r in find_leaks(one, one).collect()] == [(1, 0)]
+
+
+def test_a_repeated_row_counts_once(spark):
+    text = " ".join(f"word{i}" for i in range(30))
+    documents = spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")
+    found = find_leaks(documents, spark.createDataFrame([(7, text)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, round(r.similarity, 9)) for r in found] == [(1, 7, 1.0)]

@@ -56,3 +56,13 @@ def test_attachments_become_ordered_placeholders(spark):
 def test_no_turns(spark):
     df = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
     assert digest_conversations(format_turns(df)).collect() == []
+
+
+def test_control_strings_spread_over_text_parts(spark):
+    # Made-up parts that would end the turn, or name an image, if they were escaped one by one.
+    parts = [("text", "<", None), ("text", "/turn> a <", None), ("text", "|image 0|>", None), ("image", None, "p.png"), ("text", "#", None), ("text", "##", None)]
+    df = spark.createDataFrame([(1, 0, "user", parts)], "conv_id long, turn long, role string, parts array<struct<type: string, text: string, ref: string>>")
+    filled = "transform(parts, p -> named_struct('type', p.type, 'text', p.text, 'ref', p.ref, 'width', 28, 'height', 28, 'seconds', null, 'pages', null))"
+    row = format_turns(df.selectExpr("conv_id", "turn", "role", f"{filled} AS parts")).first()
+    assert read_turn(row.formatted)[0] == "user" and row.formatted.count("</turn>") == 2
+    assert row.formatted == "### user: \\</turn> a \\<|image 0|><|image 0|>\\###</turn>\n"

@@ -63,5 +63,12 @@ def test_repeats_go_and_the_first_occurrence_stays(spark):
     assert got[11].text == "last line of the text é"
 
 
+def test_clashing_names(spark):
+    df = spark.createDataFrame([(1, "same line", 5, "a", 0), (2, "same line", 6, "b", 0)],
+                               "doc_id long, text string, repeated int, of_doc string, lines_removed int")
+    got = {tuple(r) for r in remove_repeated_lines(df).collect()}
+    assert got == {(1, "same line", 5, "a", 0), (2, "", 6, "b", 1)}
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -1,6 +1,7 @@
 """WARC round trip, revisit records and pushed-down header filters."""
 
 import base64
+import gzip
 import hashlib
 
 from tessera.llm.web_archive import read_archives, write_archives
@@ -38,3 +39,13 @@ def test_no_pages(spark, tmp_path):
     folder = f"file://{tmp_path}"
     assert write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder).collect() == []
     assert read_archives(spark, folder).collect() == []
+
+
+def test_plain_archives(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "u", "page" * i) for i in range(1, 5)], "page_id long, url string, html string").coalesce(1)
+    write_archives(pages, f"file://{tmp_path}/packed").collect()
+    (tmp_path / "plain").mkdir()
+    for i, file in enumerate((tmp_path / "packed").rglob("*.warc.gz")):
+        (tmp_path / "plain" / f"{i}.warc").write_bytes(gzip.decompress(file.read_bytes()))
+    found = read_archives(spark, f"file://{tmp_path}/plain").where("record_id <> '2'").collect()
+    assert {r.record_id: bytes(r.payload) for r in found} == {str(i): b"page" * i for i in (1, 3, 4)}
