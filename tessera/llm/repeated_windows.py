@@ -31,7 +31,8 @@ FILTER_BITS = 1 << 26
 
 
 def _batch(**columns) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], list(columns))
+    return pa.RecordBatch.from_arrays(
+        [c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()], list(columns))
 
 
 def _anchor_keys(size: int):
@@ -102,7 +103,10 @@ def _with_source(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compact edges that follow one another in the document and at the source; rows sorted by doc_id, position."""
+    """Compact edges that follow one another in the document and at the source, and list them by document.
+
+    Rows come sorted by doc_id and position; a document may be spread over several batches.
+    """
     for batch in batches:
         if batch.num_rows == 0:
             continue
@@ -110,12 +114,16 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         breaks = ((ids[1:] != ids[:-1]) | (source[1:] != source[:-1]) | (at[1:] != at[:-1] + edges[:-1])
                   | (source_at[1:] != source_at[:-1] + edges[:-1]))
         start = np.flatnonzero(np.r_[True, breaks])
-        yield _batch(doc_id=ids[start], at=at[start], edges=np.add.reduceat(edges, start).astype(np.int32),
-                     source_id=source[start], source_at=source_at[start])
+        spans = _batch(at=at[start], edges=np.add.reduceat(edges, start).astype(np.int32),
+                       source_id=source[start], source_at=source_at[start]).to_struct_array()
+        ids = ids[start]
+        new = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+        offsets = pa.array(np.r_[new, len(ids)].astype(np.int32))
+        yield _batch(doc_id=ids[new], spans=pa.ListArray.from_arrays(offsets, spans))
 
 
 def repeated_paths(texts: DataFrame, size: int) -> DataFrame:
-    """Spans of each document (``at``, ``edges`` windows long) that an earlier document also has.
+    """For each document, lists of ``spans`` (``at``, ``edges`` windows long) that an earlier document also has.
 
     Equal texts are represented by one of them; see ``exact_copies`` for the others.
     """
@@ -126,7 +134,7 @@ def repeated_paths(texts: DataFrame, size: int) -> DataFrame:
     later = edges.repartition("key").sortWithinPartitions("key", "check", "doc_id", "at").mapInArrow(
         _with_source, "doc_id long, at int, edges int, source_id long, source_at int")
     return later.repartition("doc_id").sortWithinPartitions("doc_id", "at").mapInArrow(
-        _paths, "doc_id long, at int, edges int, source_id long, source_at int")
+        _paths, "doc_id long, spans array<struct<at: int, edges: int, source_id: long, source_at: int>>")
 
 
 def _kept_words(size: int):
@@ -160,7 +168,7 @@ def remove_repeated_windows(documents: DataFrame, size: int = 13) -> DataFrame:
     that repeat a doc_id with the same text count as one document.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    spans = repeated_paths(texts, size).groupBy("doc_id").agg(F.collect_list(F.struct("at", "edges")).alias("spans"))
+    spans = repeated_paths(texts, size).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     copies = exact_copies(texts).select("doc_id", F.lit(True).alias("copy"))
     return (texts.join(copies, "doc_id", "left").join(spans, "doc_id", "left").select("doc_id", "text", "spans", "copy")
             .mapInArrow(_kept_words(size), "doc_id long, n_words long, n_removed long, kept string"))
