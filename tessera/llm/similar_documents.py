@@ -38,7 +38,7 @@ FREQUENT_MOST = 1 << 20
 
 #: Bits of the summary by which a pair is screened, and of the filter that marks wanted
 #: documents (4 MB). Both only save work: neither can turn away a similar pair.
-SUMMARY_BITS = 1 << 13
+SUMMARY_BITS = 1 << 11
 WANTED_BITS = 1 << 25
 
 #: Nodes of a bucket up to which all its pairs are listed.
