@@ -50,6 +50,9 @@ _NORMAL[10] = 10
 _NORMAL[97:123] = np.arange(97, 123)
 _NORMAL[65:91] = np.arange(97, 123)
 
+#: Text handled at a time; temporaries take about thirty times as much.
+SLICE_BYTES = 1 << 18
+
 
 def _line_starts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First word, number of words, row and line number of every line that has a word."""
@@ -91,7 +94,7 @@ def _summaries(hashes: np.ndarray, start: np.ndarray) -> np.ndarray:
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every line with a word: document, line number, key, words and summary (none for short lines)."""
-    for batch in slices(batches):
+    for batch in slices(batches, max_bytes=SLICE_BYTES):
         ids = batch.column("doc_id").to_numpy()
         exact = find_words(batch.column("text"))
         if len(exact.hashes) == 0:
@@ -128,7 +131,7 @@ def _stretches(percent: int, shared=None):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=SLICE_BYTES):
             words, start, size, _, _, long = _normal_lines(batch.column("text"))
             if not long.any():
                 continue
