@@ -99,6 +99,9 @@ def _compare_neighbours(begin: int):
                 ok[ok] = key[other[ok]] == key[ok]
                 i, j = here[ok], other[ok]
                 left, right = _common(before[i], before[j]), _common(after[i], after[j])
+                # A shared passage of full length shows around the anchor of each of its windows.
+                full = left + right >= ANCHOR_AMONG - 1
+                i, j, left, right = i[full], j[full], left[full], right[full]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[i]), pa.array((at[i] - left).astype(np.int32)),
                      pa.array((begin + left + right).astype(np.int32)), pa.array(ids[j])],
@@ -113,17 +116,22 @@ def shared_passages(documents: DataFrame, least: int = 50) -> DataFrame:
     Words are runs of non-blank characters, unchanged. Returns one row per passage:
     ``doc_id``, ``at`` (its first word, from 0), ``words`` (its length) and ``other_id``, the
     smallest doc_id among the documents it was compared with. Overlapping passages are
-    merged. Of equal texts, each later copy is one passage over its whole length that
-    names the first. Null and short texts share nothing; rows without doc_id are left out.
+    merged. Each of several equal texts is one passage over its whole length: later copies
+    name the first, and the first names the next. Null and short texts share nothing; rows
+    without doc_id are left out.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     begin = least - ANCHOR_AMONG + 1
     keys = texts.mapInArrow(_suffixes(begin), "key long, doc_id long")
     several = keys.repartition("key").sortWithinPartitions("key").mapInArrow(in_several_documents, "key long")
     shared = texts.sparkSession.sparkContext.broadcast(mark_keys(several, FILTER_BITS))
-    suffixes = texts.mapInArrow(_suffixes(begin, shared), "key long, doc_id long, at int, after binary, before binary")
-    matches = suffixes.repartition("key").sortWithinPartitions("key", "after", "doc_id", "at").mapInArrow(
-        _compare_neighbours(begin), "doc_id long, at int, words int, other_id long")
+    suffixes = texts.mapInArrow(
+        _suffixes(begin, shared), "key long, doc_id long, at int, after binary, before binary").repartition("key")
+    # Text that many documents have can follow, or precede, what only a few share: sort by either side.
+    by_after, by_before = (
+        suffixes.sortWithinPartitions("key", side, "doc_id", "at").mapInArrow(
+            _compare_neighbours(begin), "doc_id long, at int, words int, other_id long") for side in ("after", "before"))
+    matches = by_after.union(by_before)
 
     # Merge overlapping matches: a passage starts where no earlier one reaches.
     ends = F.max(F.col("at") + F.col("words")).over(_earlier())
@@ -132,12 +140,14 @@ def shared_passages(documents: DataFrame, least: int = 50) -> DataFrame:
                 .withColumn("passage", F.sum("new").over(_earlier(0))))
     merged = numbered.groupBy("doc_id", "passage").agg(
         F.min("at").alias("at"), (F.max(F.col("at") + F.col("words")) - F.min("at")).alias("words"),
-        F.min("other_id").alias("other_id")).where(F.col("words") >= least)
+        F.min("other_id").alias("other_id"))
 
-    copies = exact_copies(texts)
+    later = exact_copies(texts)
+    originals = later.groupBy("original").agg(F.min("doc_id").alias("other_id"))
+    copies = later.select("doc_id", F.col("original").alias("other_id")).union(originals)
     counts = texts.select("doc_id", F.size(F.array_remove(F.split("text", "[ \\t-\\r]+"), "")).alias("words"))
     whole = copies.join(counts.where(F.col("words") >= least), "doc_id").select(
-        "doc_id", F.lit(0).alias("at"), "words", F.col("original").alias("other_id"))
+        "doc_id", F.lit(0).alias("at"), "words", "other_id")
     return merged.join(copies, "doc_id", "left_anti").select("doc_id", "at", "words", "other_id").union(whole)
 
 

@@ -3,10 +3,36 @@
 import random
 import re
 
+import pytest
+
 from tessera.llm.repeated_passages import shared_passages
 
 
-def test_every_long_shared_passage_is_found_and_nothing_else(spark):
+def windows(words, size):
+    return {tuple(words[a:a + size]): a for a in range(len(words) - size + 1)}
+
+
+def shared_words(texts):
+    """The words of each document that lie in a 50-word window which another document has."""
+    held = {}
+    for i, words in texts.items():
+        for w in windows(words, 50):
+            held.setdefault(w, set()).add(i)
+    return {i: {a + d for a in range(len(words) - 49) if len(held[tuple(words[a:a + 50])]) > 1 for d in range(50)}
+            for i, words in texts.items()}
+
+
+def found_words(passages, texts):
+    found = {i: set() for i in texts}
+    for r in passages:
+        found[r.doc_id].update(range(r.at, r.at + r.words))
+        assert r.other_id != r.doc_id
+        assert set(windows(texts[r.doc_id], 40)) & set(windows(texts[r.other_id], 40))
+    return found
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_every_long_shared_passage_is_found_and_nothing_else(spark, partitions):
     rng = random.Random(8)
     vocabulary = [f"w{i}" for i in range(5000)]
     passages = [rng.choices(vocabulary, k=k) for k in (50, 51, 60, 75, 120, 30, 38)]
@@ -17,29 +43,25 @@ def test_every_long_shared_passage_is_found_and_nothing_else(spark):
             at = rng.randint(0, len(words))
             words = words[:at] + p + words[at:]
         rows.append((i, " ".join(words)))
-    rows += [(100, None), (101, ""), (102, rows[0][1]), (103, rows[0][1]), (104, "a " * 200)]
-    df = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, key int")
+    alone = " ".join(f"only{i}" for i in range(70))
+    rows += [(100, None), (101, ""), (102, rows[0][1]), (103, rows[0][1]), (104, "a " * 200), (105, alone), (106, alone)]
+    df = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, key int").repartition(partitions)
     texts = {i: re.findall(r"\S+", t or "") for i, t in rows}
+    assert found_words(shared_passages(df).collect(), texts) == shared_words(texts)
 
-    def windows(i, size):
-        return {tuple(texts[i][a:a + size]): a for a in range(len(texts[i]) - size + 1)}
 
-    held = {}
-    for i in texts:
-        for w in windows(i, 50):
-            held.setdefault(w, set()).add(i)
-    wanted = {i: {a + d for w, a in windows(i, 50).items() if len(held[w]) > 1 for d in range(50)} for i in texts}
-    found = {i: set() for i in texts}
-    for r in shared_passages(df).collect():
-        found[r.doc_id].update(range(r.at, r.at + r.words))
-        assert r.other_id != r.doc_id
-        assert set(windows(r.doc_id, 40)) & set(windows(r.other_id, 40))
-        found.setdefault(r.other_id, set())
-    originals = {i for i in texts if i not in (102, 103)}
-    for i in originals - {0}:
-        assert found[i] == wanted[i], i
-    for i in (102, 103):
-        assert found[i] == (set(range(len(texts[i]))) if len(texts[i]) >= 50 else set())
+@pytest.mark.parametrize("common_last", [True, False])
+def test_a_passage_is_found_beside_text_that_many_documents_have(spark, common_last):
+    rng = random.Random(9)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    common, own = rng.choices(vocabulary, k=45), rng.choices(vocabulary, k=8)
+    texts = {}
+    for i in range(300):
+        middle = own if i % 5 == 0 else rng.choices(vocabulary, k=8)
+        middle = middle + common if common_last else common + middle
+        texts[i] = rng.choices(vocabulary, k=20) + middle + rng.choices(vocabulary, k=20)
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    assert found_words(shared_passages(df).collect(), texts) == shared_words(texts)
 
 
 def test_empty_table(spark):
