@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import load
+from tessera.llm.tables import load, materialize
 from tessera.llm.words import find_words, hash_spans, order_in_rows, slices, window_hashes
 
 SYMBOLS = b"#*$%&|<>"
@@ -24,6 +24,9 @@ SYMBOLS = b"#*$%&|<>"
 REACH = 6.0
 LEAST_WIDTH = {"symbol_rate": 0.005, "repeat_rate": 0.05, "line_rate": 0.05, "word_length": 0.5}
 
+#: Documents a group needs for limits of its own.
+LEAST_DOCUMENTS = 20
+
 MEASURES = "doc_id long, lang string, source string, n_words long, word_chars long, n_symbols long, n_lines long, " \
            "n_dup_lines long, n_repeat_words long"
 
@@ -99,6 +102,14 @@ def measure_texts(documents: DataFrame) -> DataFrame:
     return rows.mapInArrow(_measure, MEASURES)
 
 
+def _limits(sketches: DataFrame, prefix: str, *keys: str) -> DataFrame:
+    """Merge sketches by ``keys``: number of documents and quartiles, in columns that start with ``prefix``."""
+    merged = sketches.groupBy(*keys).agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(c).alias(c) for c in LEAST_WIDTH))
+    return merged.where("n > 0").select(*(F.col(k).alias(f"{prefix}_{k}") for k in keys), F.col("n").alias(f"{prefix}_n"), *(
+        F.kll_sketch_get_quantile_double(c, F.lit(q)).alias(f"{prefix}_{c}_{side}")
+        for c in LEAST_WIDTH for q, side in ((0.25, "low"), (0.75, "high"))))
+
+
 def judge_quality(documents: DataFrame, reach: float = REACH) -> DataFrame:
     """Measure every document and keep those that are usual for their language and source.
 
@@ -106,7 +117,8 @@ def judge_quality(documents: DataFrame, reach: float = REACH) -> DataFrame:
     repeated 3-word windows. Of the others, ``kept`` is false where a rate of symbols,
     repeated words, repeated lines or the mean word length lies more than ``reach``
     quartile distances outside the quartiles of the same language and source (nulls
-    form groups of their own). Returns one row per input row.
+    form groups of their own). With under ``LEAST_DOCUMENTS`` such documents, those of the
+    language count, or else those of the whole table. Returns one row per input row.
     """
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = measure_texts(documents).withColumns({
@@ -114,15 +126,23 @@ def judge_quality(documents: DataFrame, reach: float = REACH) -> DataFrame:
         "symbol_rate": F.try_divide("n_symbols", "word_chars"), "repeat_rate": F.try_divide("n_repeat_words", "n_words"),
         "line_rate": F.try_divide("n_dup_lines", "n_lines"), "word_length": F.try_divide("word_chars", "n_words")})
     usable = measured.where(~base_failed)
-    sketches = usable.groupBy("lang", "source").agg(*(F.kll_sketch_agg_double(c).alias(c) for c in LEAST_WIDTH))
-    limits = sketches.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *(
-        F.kll_sketch_get_quantile_double(c, F.lit(q)).alias(f"{c}_{side}")
-        for c in LEAST_WIDTH for q, side in ((0.25, "low"), (0.75, "high"))))
-    joined = measured.join(limits, F.col("lang").eqNullSafe(F.col("of_lang"))
-                           & F.col("source").eqNullSafe(F.col("of_source")), "left")
+    sketches = materialize(usable.groupBy("lang", "source").agg(
+        F.count("*").alias("n"), *(F.kll_sketch_agg_double(c).alias(c) for c in LEAST_WIDTH)), "quality-sketches")
+    everywhere = _limits(sketches, "all").first()
+    joined = measured
+    for prefix, keys in (("group", ("lang", "source")), ("language", ("lang",))):
+        same = [F.col(k).eqNullSafe(F.col(f"{prefix}_{k}")) for k in keys]
+        joined = joined.join(_limits(sketches, prefix, *keys), same, "left")
+
+    def limit(name: str):
+        """The limit of the smallest group that is large enough."""
+        return (F.when(F.col("group_n") >= LEAST_DOCUMENTS, F.col(f"group_{name}"))
+                .when(F.col("language_n") >= LEAST_DOCUMENTS, F.col(f"language_{name}"))
+                .otherwise(F.lit(everywhere[f"all_{name}"] if everywhere else None)))
+
     usual = F.lit(True)
     for name, least in LEAST_WIDTH.items():
-        low, high = F.col(f"{name}_low"), F.col(f"{name}_high")
+        low, high = limit(f"{name}_low"), limit(f"{name}_high")
         width = reach * F.greatest(high - low, F.lit(least))
         usual = usual & (F.col(name) <= high + width)
         if name == "word_length":

@@ -47,5 +47,15 @@ def test_some_symbols_are_unusual_where_others_have_none(spark):
     assert {r.doc_id for r in judge_quality(df).collect() if not r.kept} == {100}
 
 
+def test_a_small_source_is_measured_by_its_language_and_then_by_all(spark):
+    words = [f"word{i}" for i in range(80)]
+    coded = " ".join(f"<{i}>|" for i in range(80))
+    rows = [(i, " ".join(words) + f" {i}", "en", "prose") for i in range(40)]
+    rows += [(100, coded, "en", "alone"), (101, " ".join(words), "en", "other"),
+             (102, coded, "de", "alone"), (103, " ".join(words), None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in judge_quality(df).collect() if not r.kept} == {100, 102}
+
+
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).collect() == []
