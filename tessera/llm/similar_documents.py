@@ -57,26 +57,28 @@ def _sets(batch: pa.RecordBatch, size: int):
 def _profile(size: int):
     """One row per document (id, set size, set hash) and, without id, frequent shingles."""
 
-    def frequent(parts):
-        values, counts = np.unique(np.concatenate(parts), return_counts=True)
-        keep = counts >= COUNT_LEAST
+    def frequent(values):
+        # Sorted in place: a value found often enough equals the one so many places on.
+        values.sort()
+        often = np.unique(values[COUNT_LEAST - 1:][values[COUNT_LEAST - 1:] == values[:1 - COUNT_LEAST]])
+        counts = np.searchsorted(values, often, side="right") - np.searchsorted(values, often)
         return pa.RecordBatch.from_arrays(
-            [pa.nulls(keep.sum(), pa.int64()), pa.array(counts[keep]), pa.array(values[keep].view(np.int64))],
-            ["doc_id", "n", "node"])
+            [pa.nulls(len(often), pa.int64()), pa.array(counts), pa.array(often.view(np.int64))], ["doc_id", "n", "node"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = [], 0
+        block, held = np.empty(COUNT_BLOCK, dtype=np.uint64), 0
         for batch in slices(batches):
             hashes, _, n, nodes = _sets(batch, size)
-            parts.append(hashes)
-            held += len(hashes)
-            if held >= COUNT_BLOCK:
-                yield frequent(parts)
-                parts, held = [], 0
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n), pa.array(nodes.view(np.int64))], ["doc_id", "n", "node"])
-        if parts:
-            yield frequent(parts)
+            while len(hashes):
+                taken = min(len(hashes), COUNT_BLOCK - held)
+                block[held:held + taken] = hashes[:taken]
+                held, hashes = held + taken, hashes[taken:]
+                if held == COUNT_BLOCK:
+                    yield frequent(block)
+                    held = 0
+        yield frequent(block[:held])
 
     return run
 
