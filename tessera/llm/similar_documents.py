@@ -234,13 +234,12 @@ def _wanted(marked):
     return run
 
 
-def _whole_sets(size: int):
-    """Sorted shingles of each set, and a bit for each value that their hashes take."""
+def _summaries(size: int):
+    """For each set, a bit for every value that the hashes of its shingles take."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            hashes, rows, n, nodes = _sets(batch, size)
-            tokens = np.split(hashes, np.cumsum(n)[:-1])
+            hashes, _, n, nodes = _sets(batch, size)
             places = (mix(hashes, 19) % np.uint64(SUMMARY_BITS)).astype(np.int64)
             bits = []
             for part in np.split(places, np.cumsum(n)[:-1]):
@@ -248,9 +247,22 @@ def _whole_sets(size: int):
                 flags[part] = True
                 bits.append(np.packbits(flags).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes.view(np.int64)), pa.array([t.tobytes() for t in tokens], pa.binary()),
-                 pa.array(bits, pa.binary())], ["node", "tokens", "bits"]).filter(
-                     pa.compute.equal(batch.column("node"), pa.array(nodes.view(np.int64))))
+                [batch.column("doc_id"), pa.array(nodes.view(np.int64)), pa.array(bits, pa.binary())],
+                ["doc_id", "node", "bits"])
+
+    return run
+
+
+def _whole_sets(size: int):
+    """Sorted shingles of each set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            hashes, _, n, nodes = _sets(batch, size)
+            tokens = [t.tobytes() for t in np.split(hashes, np.cumsum(n)[:-1])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(nodes.view(np.int64)), pa.array(tokens, pa.binary())], ["node", "tokens"]).filter(
+                    pa.compute.equal(batch.column("node"), pa.array(nodes.view(np.int64))))
 
     return run
 
@@ -268,11 +280,20 @@ def _verified(percent: int):
     return run
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    x = sets.select(F.col("node").alias("a"), F.col("tokens").alias("x"))
-    y = sets.select(F.col("node").alias("b"), F.col("tokens").alias("y"))
-    return pairs.select("a", "b").join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(
-        _verified(percent), "a long, b long")
+def _texts_with(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Texts whose doc_id is in ``ids``, and a few others."""
+    marked = texts.sparkSession.sparkContext.broadcast(mark_keys(ids.select("doc_id"), WANTED_BITS))
+    return texts.mapInArrow(_wanted(marked), texts.schema)
+
+
+def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
+    """The similar ones of stored ``pairs``. Only sets that occur in a pair are built whole."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    ends = materialize(ends.join(nodes, "node").select("doc_id", "node"), "paired-sets")
+    sets = materialize(_texts_with(texts, ends).join(ends, "doc_id").select("node", "text")
+                       .mapInArrow(_whole_sets(size), "node long, tokens binary"), "whole-sets")
+    return materialize(pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
+                       .mapInArrow(_verified(percent), "a long, b long"), "set-links")
 
 
 def similar_groups(documents: DataFrame, percent: int = 80, size: int = 5, orders: int = 2) -> DataFrame:
@@ -310,12 +331,10 @@ def similar_groups(documents: DataFrame, percent: int = 80, size: int = 5, order
     candidates = materialize(
         found.join(nodes, "node").withColumn("most", least - 1 + F.col("met")).where(F.col("most") >= least)
         .select("node", "doc_id", "n", "most", "wide"), "join-candidates")
-    words = mark_keys(candidates.select("doc_id"), WANTED_BITS)
-    wanted = texts.mapInArrow(_wanted(spark.sparkContext.broadcast(words)), texts.schema)
-    sets = materialize(wanted.join(candidates.select("doc_id", "node"), "doc_id").select("node", "text")
-                       .mapInArrow(_whole_sets(size), "node long, tokens binary, bits binary"), "candidate-sets")
+    summaries = materialize(
+        _texts_with(texts, candidates).mapInArrow(_summaries(size), "doc_id long, node long, bits binary")
+        .join(candidates.select("doc_id", "node", "n"), ["doc_id", "node"]).select("node", "n", "bits"), "set-summaries")
 
-    summaries = candidates.select("node", "n").join(sets.select("node", "bits"), "node")
     members = shared.join(candidates.select("node", "n", "most", "wide"), "node")
     proposed = (members.select("key", "node", "n", "most", "wide").repartition("key").sortWithinPartitions("key")
                 .mapInArrow(_pairs(percent), "a long, b long, orders long, wide boolean")
@@ -324,18 +343,17 @@ def similar_groups(documents: DataFrame, percent: int = 80, size: int = 5, order
     screened = (proposed.join(summaries.toDF("a", "na", "x"), "a").join(summaries.toDF("b", "nb", "y"), "b")
                 .select("a", "b", (F.col("na") + F.col("nb")).alias("total"), "x", "y")
                 .mapInArrow(_screened(percent), "a long, b long"))
-    links = materialize(_links(screened, sets, percent), "set-links")
-    groups = connected_components(links)
+    screened = materialize(screened, "close-pairs")
+    groups = connected_components(_links(screened, candidates, texts, percent, size))
 
     # Large keys of one order are enough: similar sets share a key in each order.
     large = (members.where((F.col("nodes") > SMALL_BUCKET) & (F.col("key").bitwiseAND(7) == 0))
-             .join(groups, "node", "left").join(sets.select("node", "bits"), "node")
+             .join(groups, "node", "left").join(summaries.select("node", "bits"), "node")
              .select("key", "node", "n", "most", F.coalesce("component", "node").alias("group"), "bits"))
-    across = (large.repartition("key").sortWithinPartitions("key")
-              .mapInArrow(_pairs_across(percent), "a long, b long").distinct())
-    more = materialize(_links(across, sets, percent), "set-links")
-    if not more.isEmpty():
-        groups = connected_components(groups.union(more))
+    across = materialize(large.repartition("key").sortWithinPartitions("key")
+                         .mapInArrow(_pairs_across(percent), "a long, b long").distinct(), "close-pairs")
+    if not across.isEmpty():
+        groups = connected_components(groups.union(_links(across, candidates, texts, percent, size)))
 
     grouped = sizes.join(groups, "node", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "node").alias("group"))
