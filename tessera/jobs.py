@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans import io_jobs, kv_jobs, ml_jobs, people_jobs, stream_jobs, text_jobs, udf_jobs
+from tessera.plans import io_jobs, kv_jobs, ml_jobs, people_jobs, sales_jobs, stream_jobs, text_jobs, udf_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -21,4 +21,4 @@ def _collect(*modules) -> dict[str, Job]:
 
 def all_jobs() -> dict[str, Job]:
     """Every job that takes (session, data folder) and returns a DataFrame."""
-    return _collect(text_jobs, kv_jobs, people_jobs, io_jobs, udf_jobs, ml_jobs, stream_jobs)
+    return _collect(text_jobs, kv_jobs, people_jobs, sales_jobs, io_jobs, udf_jobs, ml_jobs, stream_jobs)

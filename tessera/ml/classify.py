@@ -106,6 +106,20 @@ def log_loss(label: Column, probability_col: str = "probability") -> Column:
     return F.avg(-F.log(F.when(label == 1, given[1]).otherwise(given[0])))
 
 
+def losses_without(points: DataFrame, groups: dict[str, list[str]], label: str) -> dict[str, float]:
+    """Log loss of an unpenalised fit on ``points`` without each group of columns; ``none`` leaves nothing out.
+
+    Every fit is measured on the rows that it was fitted on.
+    """
+    losses = {}
+    for left_out in ("none", *groups):
+        columns = [c for name, members in groups.items() if name != left_out for c in members]
+        rows = VectorAssembler(inputCols=columns, outputCol="_features").transform(points).select(label, "_features")
+        model = fit_logistic(rows, label, "_features", maxIter=10_000, tol=1e-8, family="binomial")
+        losses[left_out] = model.transform(rows).agg(log_loss(F.col(label))).first()[0]
+    return losses
+
+
 def choose_text_classifier(texts: DataFrame, buckets: list[int], penalties: list[float], folds: int = 3):
     """Pick a text classifier's bucket count and penalty by cross-validation.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import space_split, utf16_length
 from tessera.functions.time import HOUR, clock_unit, unit_start
+from tessera.session import scratch_path
 
 
 def words_per_line(lines: DataFrame, id_col: str = "line_id", line_col: str = "line") -> DataFrame:
@@ -94,6 +95,33 @@ def rising_words(lines: DataFrame, n: int) -> DataFrame:
         unit_start(F.col("hour"), HOUR).alias("hour_start"), "rank", "word", "count", "previous_count", "rise")
 
 
+def phrases(lines: DataFrame, least_count: int, least_lift: int) -> DataFrame:
+    """Neighbouring words that stand together more than ``least_lift`` times as often as chance would have it.
+
+    Lines with the same ``line_id`` are copies and count once. Words stand between spaces and are
+    compared exactly. ``lift`` is the pair's count over the count expected if each word kept its
+    place but chose its neighbour at random. A pair needs ``least_count`` occurrences.
+    The counts of all pairs are written below the checkpoint folder, since several totals read them.
+    """
+    words = F.filter(F.split("line", " "), lambda word: word != "")
+    pairs = lines.dropDuplicates(["line_id"]).select(words.alias("words")).where(F.size("words") > 1).select(
+        F.explode(F.arrays_zip(F.expr("slice(words, 1, size(words) - 1)").alias("first_word"),
+                               F.expr("slice(words, 2, size(words) - 1)").alias("second_word"))).alias("pair")).select("pair.*")
+    stored = scratch_path(lines.sparkSession, "word-pairs")
+    pairs.groupBy("first_word", "second_word").agg(F.count("*").alias("count")).write.parquet(stored)
+    counts = lines.sparkSession.read.parquet(stored)
+    begun = counts.groupBy("first_word").agg(F.sum("count").alias("begun"))
+    ended = counts.groupBy("second_word").agg(F.sum("count").alias("ended"))
+    total = counts.agg(F.sum("count").alias("total")).scalar()
+    # Whole decimals: on large inputs the products exceed 64 bits.
+    whole = "decimal(18,0)"
+    together = F.col("count").cast(whole) * total.cast(whole)
+    by_chance = F.col("begun").cast(whole) * F.col("ended").cast(whole)
+    return (counts.where(F.col("count") >= least_count).join(begun, "first_word").join(ended, "second_word")
+            .where(together > by_chance * least_lift)
+            .select("first_word", "second_word", "count", (together.cast("double") / by_chance.cast("double")).alias("lift")))
+
+
 def word_array_frequency(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """How often each word array occurs: duplicates found after splitting."""
     return lines.groupBy(space_split(F.col(line_col)).alias("words")).agg(

@@ -89,6 +89,14 @@ def ml_word2vec_doc_vectors(spark: SparkSession, data_dir: str, min_count: int =
     return vectors.select("text_id", vector_to_array("vector").alias("vector"))
 
 
+def related_words(spark: SparkSession, data_dir: str, n: int = 10, min_count: int = 5) -> DataFrame:
+    """For every word seen at least ``min_count`` times in the texts, the ``n`` words used most like it."""
+    texts = features.regex_tokens(load(spark, data_dir, "labeled_texts").select("text"), pattern=r"[^\p{L}\p{N}]+")
+    model, _vectors = features.word2vec_document_vectors(
+        texts, size=50, min_count=min_count, num_partitions=spark.sparkContext.defaultParallelism, max_iter=5)
+    return features.nearest_words(model, n)
+
+
 # --- vectors ------------------------------------------------------------------------
 
 def assemble_ad_features(ads: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -412,6 +420,21 @@ def survival_scoring_best_threshold(spark: SparkSession, data_dir: str) -> DataF
         F.lit(classify.lowest_accepted(model.stages[-1])).alias("threshold"), F.col("prediction").cast("int").alias("prediction"))
 
 
+#: Passenger features that say the same thing, by the name of the thing.
+FEATURE_GROUPS = {
+    "sibsp": ["sibsp"], "parch": ["parch"], "cabin": ["cabin_no", "cabin_yes"],
+    "embarked": ["embarked_c", "embarked_q", "embarked_s"], "sex": ["sex_female", "sex_male"],
+    "pclass": ["pclass_1", "pclass_2", "pclass_3"], "age": ["age_scaled"], "fare": ["fare_scaled"]}
+
+
+def survival_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse the survival model fits the labelled passengers without each group of features."""
+    usable, _incomplete = complete_passengers(spark, data_dir)
+    losses = classify.losses_without(usable.where("label is not null"), FEATURE_GROUPS, "label")
+    rows = [(left_out, loss, loss - losses["none"]) for left_out, loss in losses.items()]
+    return spark.createDataFrame(rows, "left_out string, log_loss double, increase double")
+
+
 # Jobs of this module that take (session, data folder).
 JOBS = (
     "ml_tokenize_whitespace",
@@ -419,6 +442,7 @@ JOBS = (
     "ml_hashing_tf",
     "ml_tf_idf",
     "ml_word2vec_doc_vectors",
+    "related_words",
     "ml_vector_assemble",
     "ml_vector_slice_by_name",
     "vector_sum_by_group",
@@ -434,4 +458,5 @@ JOBS = (
     "text_classifier_tuning",
     "passenger_survival_scoring",
     "survival_scoring_best_threshold",
+    "survival_feature_importance",
 )

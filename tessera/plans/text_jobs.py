@@ -136,6 +136,24 @@ FROM rises QUALIFY rank <= 20
 """
 
 
+def text_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring words of the feeds that belong together, to treat them as one term."""
+    return ops.phrases(load(spark, data_dir, "text_lines").select("line_id", "line"), least_count=5, least_lift=2)
+
+
+PHRASES_SQL = """
+WITH words AS (
+  SELECT [x FOR x IN string_split(line, ' ') IF x <> ''] AS w FROM (SELECT DISTINCT line_id, line FROM text_lines)),
+pairs AS (SELECT unnest(w[:-2]) AS first_word, unnest(w[2:]) AS second_word FROM words WHERE len(w) > 1),
+counts AS (SELECT first_word, second_word, count(*)::BIGINT AS count FROM pairs GROUP BY ALL),
+rated AS (
+  SELECT *, sum(count) OVER () AS n, sum(count) OVER (PARTITION BY first_word) AS a,
+         sum(count) OVER (PARTITION BY second_word) AS b FROM counts)
+SELECT first_word, second_word, count, (count * n)::DOUBLE / (a * b)::DOUBLE AS lift
+FROM rated WHERE count >= 5 AND count * n > 2 * a * b
+"""
+
+
 def string_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length of each line in code points and in UTF-16 units."""
     return ops.string_lengths(load(spark, data_dir, "text_lines"))
@@ -190,4 +208,5 @@ JOBS = (
     "line_frequency_by_word_split",
     "text_top_words_by_source",
     "text_trending_words",
+    "text_phrases",
 )

@@ -15,7 +15,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("text_lines", "people", "person_lines", "kv_records", "kv_lookup",
-          "labeled_texts", "svm_points", "passengers", "ad_features")
+          "labeled_texts", "svm_points", "passengers", "ad_features",
+          "events", "lineitem", "orders", "customer", "nation", "region")
 
 
 def data_root() -> Path:

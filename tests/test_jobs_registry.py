@@ -6,7 +6,7 @@ from tessera.jobs import all_jobs
 
 def test_registry_lists_every_plan_job():
     jobs = all_jobs()
-    assert len(jobs) == 80
+    assert len(jobs) == 86
     assert all(callable(f) for f in jobs.values())
 
 
