@@ -17,8 +17,8 @@ import pyarrow as pa
 HASH_BASE = 0x9E3779B97F4A7C15
 BYTE_SEED = 20240229
 
-#: Bytes hashed at a time; bounds the 64-bit temporaries to a few dozen MB.
-BLOCK_BYTES = 1 << 21
+#: Bytes hashed at a time; bounds the 64-bit temporaries to a few MB.
+BLOCK_BYTES = 1 << 18
 
 #: Rows handled at a time, so that a row number fits in 16 bits.
 MAX_ROWS = 1 << 16
