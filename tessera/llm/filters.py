@@ -6,7 +6,8 @@ exact step that follows it decides alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 
 from tessera.llm.words import mix
 
+#: Words of a filter that are merged together (64 KB).
+PART_WORDS = 1 << 13
+
 
 def _places(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     place = mix(keys, 23) % np.uint64(bits)
@@ -40,6 +44,37 @@ def mark_keys(keys: DataFrame, bits: int) -> np.ndarray:
     return words
 
 
+def mark_batches(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], bits: int) -> np.ndarray:
+    """Like ``mark_keys``, for the many keys that ``keys_of`` finds in each record batch of ``rows``.
+
+    A task sets the bits in a filter of its own, so no row is made for a key. The cluster
+    merges these filters in parts. ``bits`` is a multiple of ``64 * PART_WORDS``.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = np.zeros(bits // 64, dtype=np.uint64)
+        for batch in batches:
+            word, bit = _places(keys_of(batch), bits)
+            np.bitwise_or.at(words, word.view(np.int64), np.uint64(1) << bit)
+        for part, marks in enumerate(words.reshape(-1, PART_WORDS)):
+            if marks.any():
+                yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([zlib.compress(marks, 1)])], ["part", "marks"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, marks in zip(batch.column("part").to_pylist(), batch.column("marks")):
+                merged[part] = merged.get(part, np.uint64(0)) | np.frombuffer(zlib.decompress(marks.as_buffer()), np.uint64)
+        for part, marks in merged.items():
+            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([zlib.compress(marks, 1)])], ["part", "marks"])
+
+    schema = "part long, marks binary"
+    words = np.zeros(bits // 64, dtype=np.uint64)
+    for row in rows.mapInArrow(mark, schema).repartition("part").mapInArrow(merge, schema).toLocalIterator():
+        words[row.part * PART_WORDS:(row.part + 1) * PART_WORDS] = np.frombuffer(zlib.decompress(row.marks), np.uint64)
+    return words
+
+
 def is_marked(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which keys may have been marked."""
     word, bit = _places(keys, 64 * len(words))

@@ -6,8 +6,10 @@ written without spaces as a word of its own. Equal forms are one line.
 
 At most ``k`` changed words leave one of any ``k + 1`` separate stretches of a line intact.
 So each line is cut into one stretch more than the changes it may have, and every near
-repeat holds one of them. Lines that share a stretch are compared by a summary of their
-words, then by edit distance, and one occurrence per connected group stays.
+repeat holds one of them. With the line read as a ring, one intact stretch is even followed
+by a stretch with at most one change, or else there would be more changes than allowed.
+Only lines that share both are compared, by edit distance, and one occurrence per connected
+group stays.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.filters import is_marked, mark_keys
+from tessera.llm.filters import is_marked, mark_batches, mark_keys
 from tessera.llm.similar_documents import key_runs
 from tessera.llm.tables import load, materialize
 from tessera.llm.words import Words, buffer_of, find_words, mix, powers, slices, window_hashes
@@ -34,15 +36,43 @@ LEAST_LETTERS = 10
 #: Bits of a line's summary, one for each class of words that it has an odd number of.
 SUMMARY_BITS = 256
 
-#: Bits of the filter of stretches that other lines look up (16 MB).
-STRETCH_BITS = 1 << 27
+#: Bits of the filter of stretches that other lines look up (32 MB).
+STRETCH_BITS = 1 << 28
 
 #: Characters of scripts that are written without spaces.
 UNSPACED = "([\\x{0E00}-\\x{0EFF}\\x{1000}-\\x{109F}\\x{1780}-\\x{17FF}\\x{3040}-\\x{30FF}\\x{3400}-\\x{9FFF}\\x{20000}-\\x{3FFFF}])"
 
-#: Bits of the filter that marks documents whose lines must be compared (4 MB).
+#: Bits of the filter that marks lines whose words must be compared (4 MB).
 FILTER_BITS = 1 << 25
 
+#: Different codes of words; each is a character of its own in UTF-16.
+MOST_CODES = 55_000
+
+#: Words after a stretch that are compared with it, at most.
+MOST_AFTER = 4
+
+#: A stretch or run of words: the upper half of its hash, line, six bits for each word after it, and the line's
+#: size, with the top bit set for stretches. Sizes above ``MOST_SIZE`` count as that.
+STRETCH = np.dtype([("block", "<u4"), ("line", "<i8"), ("after", "<u4"), ("size", "<u2")])
+MOST_SIZE = (1 << 15) - 1
+
+#: Stretches are shuffled in packs, one for each bucket of hashes.
+BUCKETS = 1024
+PACKED = 1 << 18
+
+#: Lines cut into stretches at a time.
+LINES_AT_A_TIME = 1024
+
+#: Pairs of summaries compared at once, and lines whose words are compared with another's at once.
+COMPARED_AT_ONCE = 1 << 18
+LINES_COMPARED = 256
+
+#: Classes of words that are counted before lines are compared word by word.
+CLASSES = 1024
+
+#: Lines with a stretch and its context in common up to which all their pairs are listed.
+SMALL_GROUP = 64
+
 #: Normal form of each byte: ASCII letters lower-cased, line feeds kept, other ASCII as space.
 _NORMAL = np.arange(256, dtype=np.uint8)
 _NORMAL[:128] = 32
@@ -84,16 +114,11 @@ def _normal_lines(texts: pa.Array):
     return words, start, size, row, line, long
 
 
-def _summaries(hashes: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """``SUMMARY_BITS`` bits for each line; a changed word changes at most two of them."""
-    place = hashes >> np.uint64(56)
-    bit = np.uint64(1) << (place & np.uint64(63))
-    return np.stack([np.bitwise_xor.reduceat(np.where(place >> np.uint64(6) == part, bit, np.uint64(0)), start)
-                     for part in range(SUMMARY_BITS // 64)], axis=1)
-
-
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line with a word: document, line number, key, words and summary (none for short lines)."""
+    """Every line with a word: document, line number, key and, for long lines, a 16-bit code for each word.
+
+    Of equal lines in a slice of texts only one has the codes.
+    """
     for batch in slices(batches, max_bytes=SLICE_BYTES):
         ids = batch.column("doc_id").to_numpy()
         exact = find_words(batch.column("text"))
@@ -103,19 +128,21 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = _keys(exact, start, size, 1)
         words, begin, count, of_row, of_line, long = _normal_lines(batch.column("text"))
         if long.any():
-            summary = _summaries(words.hashes, begin)[long]
             near = _keys(words, begin, count, 0)[long]
             width = int(max(line.max(), of_line.max())) + 1
             short = ~np.isin(row * width + line, (of_row * width + of_line)[long])
+            codes = (words.hashes % np.uint64(MOST_CODES) + np.uint64(1)).astype("<u2")
+            shown = np.zeros(len(near), dtype=bool)
+            shown[np.unique(near, return_index=True)[1]] = True
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[of_row[long]]), pa.array(of_line[long].astype(np.int32)), pa.array(near.view(np.int64)),
-                 pa.array(count[long].astype(np.int32)), pa.array([x.tobytes() for x in summary], pa.binary())],
-                ["doc_id", "line", "key", "size", "summary"])
+                 pa.array([codes[s:s + n].tobytes() if first else None
+                           for s, n, first in zip(begin[long], count[long], shown)], pa.binary())],
+                ["doc_id", "line", "key", "words"])
             row, line, key = row[short], line[short], key[short]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[row]), pa.array(line.astype(np.int32)), pa.array(key.view(np.int64)),
-             pa.array(np.zeros(len(key), np.int32)), pa.nulls(len(key), pa.binary())],
-            ["doc_id", "line", "key", "size", "summary"])
+            [pa.array(ids[row]), pa.array(line.astype(np.int32)), pa.array(key.view(np.int64)), pa.nulls(len(key), pa.binary())],
+            ["doc_id", "line", "key", "words"])
 
 
 def _allowed(size, percent: int):
@@ -123,125 +150,238 @@ def _allowed(size, percent: int):
     return size * (100 - percent) // 100
 
 
-def _stretches(percent: int, shared=None):
-    """Hashes of the stretches of every line, with the line's key.
+def _codes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of the words of all lines, and each line's first word and size."""
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1] // 2
+    return (np.frombuffer(column.buffers()[2], "<u2")[ends[0]:ends[-1]], (ends[:-1] - ends[0]).astype(np.int64),
+            np.diff(ends).astype(np.int64))
+
 
-    With ``shared``, also the runs of words elsewhere in a line that may be a stretch of
-    another line. Repeats within a slice of texts are left out.
+def _runs(codes: np.ndarray, start: np.ndarray, size: np.ndarray, percent: int, own_only: bool = False):
+    """Runs of words that can be a stretch of a line as long or longer, for each length of stretches.
+
+    Yields the length, how many words after a stretch are compared, and for every run its
+    hash, line, place in the line and whether it is one of the line's own stretches.
     """
+    # A line of m words can be near lines of up to longest[m] words.
+    sizes = np.arange(max(int(size.max()) * 100 // max(percent, 1) + 2, 200))
+    allowed = _allowed(sizes, percent)
+    lengths = sizes // (allowed + 1)
+    longest = np.searchsorted(sizes - allowed, size, side="right") - 1
+    for length in np.unique(lengths[LEAST_WORDS:]):
+        if not 0 < length <= size.max():
+            continue
+        below = np.r_[0, np.cumsum(lengths == length)]
+        fits = np.flatnonzero(((lengths[size] == length) if own_only else (below[longest + 1] > below[size])) & (size >= length))
+        runs = size[fits] - length + 1
+        line = np.repeat(fits, runs)
+        place = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
+        # Stretches end with the line; words left over stand before the first.
+        spare = size - (_allowed(size, percent) + 1) * length
+        own = (lengths[size] == length)[line] & (place >= spare[line]) & ((place - spare[line]) % length == 0)
+        if own_only:
+            line, place, own = line[own], place[own], own[own]
+        several = (allowed[LEAST_WORDS:][lengths[LEAST_WORDS:] == length] > 1).any()
+        after = min(int(length), MOST_AFTER) if several else MOST_AFTER
+        hashes = window_hashes(codes.astype(np.uint64), int(length), int(length))
+        yield int(length), after, hashes[start[line] + place], line, place, own
+
+
+def _own_stretches(percent: int):
+    """Hashes of the stretches into which the lines of a batch are cut."""
+
+    def keys(batch: pa.RecordBatch) -> np.ndarray:
+        if batch.num_rows == 0:
+            return np.empty(0, np.uint64)
+        return np.concatenate([np.empty(0, np.uint64), *(
+            found[2] for found in _runs(*_codes(batch.column("words")), percent, own_only=True))])
+
+    return keys
+
+
+def _stretches(percent: int, known):
+    """Stretches of every line and runs elsewhere that may be a stretch of another, packed by bucket."""
+
+    def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        bucket, found = (np.concatenate(x) for x in zip(*held))
+        found = found[np.argsort(bucket, kind="stable")]
+        counts = np.bincount(bucket, minlength=BUCKETS)
+        filled = np.flatnonzero(counts)
+        ends = np.r_[0, np.cumsum(counts[filled])] * STRETCH.itemsize
+        rows = pa.Array.from_buffers(pa.binary(), len(filled), [
+            None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(found.tobytes())])
+        return pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), rows], ["bucket", "stretches"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, max_bytes=SLICE_BYTES):
-            words, start, size, _, _, long = _normal_lines(batch.column("text"))
-            if not long.any():
-                continue
-            key = _keys(words, start, size, 0)[long]
-            _, once = np.unique(key, return_index=True)
-            key, start, size = key[once], start[long][once], size[long][once]
-            # A line of m words can be near lines of up to longest[m] words.
-            sizes = np.arange(int(size.max()) * 100 // max(percent, 1) + 2)
-            lengths = sizes // (_allowed(sizes, percent) + 1)
-            longest = np.searchsorted(sizes - _allowed(sizes, percent), size, side="right") - 1
-            blocks, keys = [], []
-            for length in np.unique(lengths[LEAST_WORDS:]):
-                if length > size.max():
-                    continue
-                hashes = window_hashes(words.hashes, int(length), int(length))
-                mine = np.flatnonzero(lengths[size] == length)
-                parts = _allowed(size[mine], percent) + 1
-                part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-                blocks.append(hashes[np.repeat(start[mine], parts) + length * part])
-                keys.append(np.repeat(key[mine], parts))
-                if shared is not None:
-                    below = np.r_[0, np.cumsum(lengths == length)]
-                    fits = np.flatnonzero((below[longest + 1] > below[size]) & (size >= length))
-                    runs = size[fits] - length + 1
-                    at = np.repeat(start[fits] - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
-                    hit = np.flatnonzero(is_marked(shared.value, hashes[at]))
-                    blocks.append(hashes[at[hit]])
-                    keys.append(np.repeat(key[fits], runs)[hit])
-            block, key = np.concatenate(blocks), np.concatenate(keys)
-            _, once = np.unique(mix(block) + key, return_index=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(block[once].view(np.int64)), pa.array(key[once].view(np.int64))], ["block", "key"])
+        held, count = [], 0
+        for whole in batches:
+            for at in range(0, whole.num_rows, LINES_AT_A_TIME):
+                batch = whole.slice(at, LINES_AT_A_TIME)
+                codes, start, size = _codes(batch.column("words"))
+                keys = batch.column("key").to_numpy()
+                for length, after, hashes, line, place, own in _runs(codes, start, size, percent):
+                    hit = np.flatnonzero(is_marked(known.value, hashes))
+                    line, place = line[hit], place[hit] + length
+                    found = np.empty(len(hit), STRETCH)
+                    found["block"] = hashes[hit] >> np.uint64(32)
+                    found["line"] = keys[line]
+                    found["size"] = np.minimum(size[line], MOST_SIZE) | (own[hit] * (MOST_SIZE + 1))
+                    context = np.full(len(hit), after - 1, np.uint32) << np.uint32(30)
+                    for i in range(MOST_AFTER + 1):
+                        context |= (codes[start[line] + (place + i) % size[line]] & np.uint32(63)) << np.uint32(6 * i)
+                    found["after"] = context
+                    held.append(((hashes[hit] % np.uint64(BUCKETS)).astype(np.int16), found))
+                    count += len(found)
+                if count >= PACKED:
+                    yield packed(held)
+                    held, count = [], 0
+        if count:
+            yield packed(held)
 
     return run
 
 
-def _of_several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop repeats and the blocks of a single line; rows come sorted."""
-    for block, key in key_runs(batches):
-        new = np.r_[True, block[1:] != block[:-1]]
-        keep = new | np.r_[True, key[1:] != key[:-1]]
-        block, key, new = block[keep], key[keep], new[keep]
-        lines = np.diff(np.r_[np.flatnonzero(new), len(block)])
-        several = np.repeat(lines, lines) > 1
-        yield pa.RecordBatch.from_arrays([pa.array(block[several]), pa.array(key[several])], ["block", "key"])
-
-
-def _linked(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+def _with_context(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Key, line, size and whether it is a stretch of its line, for each way in which stretches can meet.
 
+    Of the words that follow a stretch one may have changed. So either their first half is
+    intact, or their second half is, at most one place away.
+    """
+    after = found["after"].astype(np.uint64)
+    count = (after >> np.uint64(30)) + np.uint64(1)
+    half = count // np.uint64(2)
+    rest = (np.uint64(1) << np.uint64(6) * (count - half)) - np.uint64(1)
+    block = found["block"].astype(np.uint64) << np.uint64(24)
+    second = block | np.uint64(1 << 23)
+    six = np.uint64(6)
+    own, size = found["size"] > MOST_SIZE, found["size"] & MOST_SIZE
+    keys = np.concatenate([
+        block | (after & ((np.uint64(1) << six * half) - np.uint64(1))), second | ((after >> six * half) & rest),
+        second | ((after >> six * (np.maximum(half, 1) - np.uint64(1))) & rest), second | ((after >> six * (half + np.uint64(1))) & rest)])
+    return keys, np.tile(found["line"], 4), np.tile(size.astype(np.int64), 4), np.r_[own, own, np.zeros(2 * len(own), bool)]
+
+
+def _meetings(percent: int):
+    """Pairs of lines that share a stretch and what follows it; of large groups only neighbours, and the members."""
+
+    def pairs(found: np.ndarray) -> Iterator[pa.RecordBatch]:
+        found = found[np.argsort(found["block"], kind="stable")]
+        start = np.flatnonzero(np.r_[True, found["block"][1:] != found["block"][:-1]])
+        several = np.minimum.reduceat(found["line"], start) < np.maximum.reduceat(found["line"], start)
+        found = found[np.repeat(several, np.diff(np.r_[start, len(found)]))]
+        if len(found) == 0:
+            return
+        key, line, size, own = _with_context(found)
+        order = np.lexsort((~own, line, size, key))
+        key, line, size, own = key[order], line[order], size[order], own[order]
+        once = np.r_[True, (key[1:] != key[:-1]) | (line[1:] != line[:-1])]
+        key, line, size, own = key[once], line[once], size[once], own[once]
+        start = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+        count = np.diff(np.r_[start, len(key)])
+        ends, large = np.repeat(start + count, count), np.repeat(count > SMALL_GROUP, count)
+        here, step = np.arange(len(key)), 1
+        while len(here := here[here + step < ends[here]]):
+            i, j = here, here + step
+            meet = ((own[j] | (own[i] & (size[i] == size[j])) | large[i])
+                    & (size[j] - size[i] <= _allowed(size[j], percent)))
+            a, b = line[i[meet]], line[j[meet]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(np.zeros(len(a), bool))], ["a", "b", "large"])
+            here = here[~large[here]]
+            step += 1
+        if large.any():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key[large].view(np.int64)), pa.array(line[large]), pa.array(large[large])], ["a", "b", "large"])
 
-def _as_bits(summaries: np.ndarray) -> np.ndarray:
-    return np.frombuffer(b"".join(summaries), np.uint64).reshape(-1, SUMMARY_BITS // 64)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, last = [], None
+        for batch in batches:
+            for bucket, stretches in zip(batch.column("bucket").to_pylist(), batch.column("stretches")):
+                if held and bucket != last:
+                    yield from pairs(np.concatenate(held))
+                    held = []
+                held.append(np.frombuffer(stretches.as_py(), STRETCH))
+                last = bucket
+        if held:
+            yield from pairs(np.concatenate(held))
 
+    return run
 
-def _is_near(x: np.ndarray, y: np.ndarray, m: np.ndarray, n: np.ndarray, percent: int) -> np.ndarray:
-    """Whether lines with these summaries and sizes can be near repeats; never false for those that are."""
-    allowed, apart = _allowed(np.maximum(m, n).astype(np.int64), percent), np.abs(m - n)
-    return (apart <= allowed) & (np.bitwise_count(x ^ y).sum(axis=-1, dtype=np.int64) <= 2 * allowed - apart)
 
+def _summaries(codes: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """``SUMMARY_BITS`` bits for each line; a changed word changes at most two of them."""
+    place = codes.astype(np.uint64) % np.uint64(SUMMARY_BITS)
+    bit = np.uint64(1) << (place & np.uint64(63))
+    return np.stack([np.bitwise_xor.reduceat(np.where(place >> np.uint64(6) == part, bit, np.uint64(0)), start)
+                     for part in range(SUMMARY_BITS // 64)], axis=1)
 
-def _one_near(percent: int):
-    """Link each line to the nearest row of its block that can be a near repeat, if any.
 
-    Lines look outwards from their own place and stop at the first match, so a block of
-    near copies costs about as many pairs as it has lines.
-    """
+def _edits(line: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """Edit distance in words between a line and each of ``others``."""
+    sizes = np.array([len(x) for x in others])
+    words = np.zeros((len(others), sizes.max()), np.uint16)
+    for row, other in zip(words, others):
+        row[:len(other)] = other
+    places = np.arange(sizes.max() + 1, dtype=np.int32)
+    last = np.tile(places, (len(others), 1))
+    for i, word in enumerate(line, 1):
+        row = last + 1
+        row[:, 0] = i
+        np.minimum(row[:, 1:], last[:, :-1] + (words != word), out=row[:, 1:])
+        last = np.minimum.accumulate(row - places, axis=1) + places
+    return last[np.arange(len(others)), sizes]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, line, words, summary in key_runs(batches):
-            bits = _as_bits(summary)
-            start = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
-            size = np.diff(np.r_[start, len(block)])
-            before = np.arange(len(block)) - np.repeat(start, size)
-            after = np.repeat(size, size) - 1 - before
-            here = np.flatnonzero(before + after > 0)
-            step = 1
-            while len(here):
-                alone = np.ones(len(here), dtype=bool)
-                for room, other in ((after, here + step), (before, here - step)):
-                    look = np.flatnonzero(alone & (room[here] >= step))
-                    i, j = here[look], other[look]
-                    met = _is_near(bits[i], bits[j], words[i], words[j], percent)
-                    alone[look[met]] = False
-                    if met.any():
-                        yield _linked(line[i[met]], line[j[met]])
-                step += 1
-                here = here[alone & (np.maximum(before, after)[here] >= step)]
 
-    return run
+def _words_apart(line: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """Words that a line and each of ``others`` do not have in common, or fewer; order does not matter."""
+    row = np.repeat(np.arange(len(others)), [len(x) for x in others])
+    counts = np.bincount(np.concatenate(others) % CLASSES + row * CLASSES, minlength=len(others) * CLASSES)
+    return np.abs(counts.reshape(-1, CLASSES) - np.bincount(line % CLASSES, minlength=CLASSES)).sum(axis=1)
 
 
 def _near_across(percent: int):
-    """Every pair of lines of a block that can be near repeats but are in different groups.
+    """Links between the lines of a large group that no link joins yet.
 
-    Only lines outside the largest group of the block look for partners.
+    Only lines outside the largest part of the group look for partners, and lines that are
+    joined on the way are not compared again.
     """
 
+    def links(line: np.ndarray, lines: list[np.ndarray], part: np.ndarray) -> Iterator[tuple[int, int]]:
+        size = np.array([len(x) for x in lines])
+        bits = _summaries(np.concatenate(lines), np.cumsum(size) - size)
+        _, group, counts = np.unique(part, return_inverse=True, return_counts=True)
+        largest = int(np.argmax(counts))
+        outside = np.flatnonzero(group != largest)
+        step = max(1, COMPARED_AT_ONCE // len(line))
+        for low in range(0, len(outside), step):
+            rows = outside[low:low + step]
+            differing = np.zeros((len(rows), len(line)), np.uint16)
+            for word in bits.T:
+                differing += np.bitwise_count(word[rows, None] ^ word)
+            allowed, apart = _allowed(np.maximum(size[rows, None], size), percent), np.abs(size[rows, None] - size)
+            close = (group[rows, None] != group) & (apart <= allowed) & (differing <= 2 * allowed - apart)
+            for row in np.flatnonzero(close.any(axis=1)):
+                at, other = rows[row], np.flatnonzero(close[row])
+                for i in range(0, len(other), LINES_COMPARED):
+                    some = other[i:i + LINES_COMPARED]
+                    some = some[(group[some] != group[at]) & (group[at] != largest)]
+                    if len(some):
+                        some = some[_words_apart(lines[at], [lines[j] for j in some]) <= (2 * allowed - apart)[row, some]]
+                    if len(some):
+                        near = some[_edits(lines[at], [lines[j] for j in some]) <= allowed[row, some]]
+                        met, first = np.unique(group[near], return_index=True)
+                        yield from ((line[at], line[j]) for j in near[first])
+                        group[np.isin(group, np.r_[met, group[at]])] = largest if largest in met else group[at]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, line, words, summary, group in key_runs(batches):
-            bits = _as_bits(summary)
-            start = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
-            mixed = np.minimum.reduceat(group, start) < np.maximum.reduceat(group, start)
-            for s, e in zip(start[mixed], np.r_[start[1:], len(block)][mixed]):
-                groups, counts = np.unique(group[s:e], return_counts=True)
-                for at in s + np.flatnonzero(group[s:e] != groups[np.argmax(counts)]):
-                    other = s + np.flatnonzero((group[s:e] != group[at]) & _is_near(
-                        bits[s:e], bits[at], words[s:e], words[at], percent))
-                    if len(other):
-                        yield _linked(np.full(len(other), line[at]), line[other])
+        for key, line, words, part in key_runs(batches):
+            start = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+            mixed = np.minimum.reduceat(part, start) < np.maximum.reduceat(part, start)
+            for s, e in zip(start[mixed], np.r_[start[1:], len(key)][mixed]):
+                found = list(links(line[s:e], [np.frombuffer(x, "<u2") for x in words[s:e]], part[s:e]))
+                if found:
+                    a, b = zip(*found)
+                    yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     return run
 
@@ -254,49 +394,36 @@ def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
     line unchanged.
     """
     spark = texts.sparkSession
-    lines = materialize(texts.mapInArrow(_lines, "doc_id long, line int, key long, size int, summary binary"), "lines")
-    distinct = lines.where("size > 0").groupBy("key").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.first("size").alias("size"), F.first("summary").alias("summary"))
-    stretches = texts.mapInArrow(_stretches(percent), "block long, key long")
-    known = spark.sparkContext.broadcast(mark_keys(stretches.select("block"), STRETCH_BITS))
-    shared = texts.mapInArrow(_stretches(percent, known), "block long, key long").repartition("block")
-    shared = materialize(shared.sortWithinPartitions("block", "key").mapInArrow(_of_several, "block long, key long"), "line-stretches")
-    pairs = materialize(
-        shared.join(distinct, "key").select("block", "key", "size", "summary")
-        .repartition("block").sortWithinPartitions("block", "size", "summary")
-        .mapInArrow(_one_near(percent), "a long, b long").distinct(), "near-lines")
-    members = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    places = materialize(distinct.join(members, "key").select("key", "size", "summary", "first.doc_id", "first.line"),
-                         "near-line-places")
-
-    marked = spark.sparkContext.broadcast(mark_keys(places.select("doc_id"), FILTER_BITS))
+    lines = materialize(texts.mapInArrow(_lines, "doc_id long, line int, key long, words binary"), "lines")
+    long = lines.where("words is not null").select("key", "words")
+    known = spark.sparkContext.broadcast(mark_batches(long, _own_stretches(percent), STRETCH_BITS))
+    met = materialize(
+        long.mapInArrow(_stretches(percent, known), "bucket int, stretches binary")
+        .repartition("bucket").sortWithinPartitions("bucket")
+        .mapInArrow(_meetings(percent), "a long, b long, large boolean").distinct(), "line-meetings")
+    pairs, large = met.where("not large").select("a", "b"), met.where("large").select(F.col("a").alias("group"), F.col("b").alias("key"))
+
+    # One character for each word makes the edit distance count words.
+    members = pairs.select(F.explode(F.array("a", "b")).alias("key")).union(large.select("key")).distinct()
+    members = materialize(members, "near-line-keys")
+    marked = spark.sparkContext.broadcast(mark_keys(members, FILTER_BITS))
 
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(is_marked(marked.value, batch.column("doc_id").to_numpy().view(np.uint64))))
-
-    # One character for each word makes the edit distance count words, at a fraction of the cost.
-    spaced = F.regexp_replace(F.lower("line_text"), UNSPACED, " $1 ")
-    words = F.array_remove(F.split(spaced, "[\\x00-`{-\\x7f]+"), "")
-    codes = F.transform(words, lambda w: F.lpad(F.hex(F.crc32(w.cast("binary")) % 55_000 + 1), 4, "0"))
-    shown = materialize(
-        texts.mapInArrow(wanted, texts.schema).join(places, "doc_id")
-        .withColumn("line_text", F.element_at(F.split("text", "\n", -1), F.col("line") + 1))
-        .select("key", F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE").alias("form")), "near-line-words")
-    allowed = F.floor(F.greatest(F.length("x"), F.length("y")) * (100 - percent) / 100).cast("int")
+            yield batch.filter(pa.array(is_marked(marked.value, batch.column("key").to_numpy().view(np.uint64))))
 
-    def verified(candidates: DataFrame) -> DataFrame:
-        both = candidates.join(shown.toDF("a", "x"), "a").join(shown.toDF("b", "y"), "b")
-        near = both.where(F.abs(F.length("x") - F.length("y")) <= allowed).where(F.call_function("levenshtein", "x", "y", allowed) >= 0)
-        return materialize(near.select("a", "b"), "line-links")
-
-    # One partner for each line joins most groups; then only pairs between groups are left to compare.
-    groups = connected_components(verified(pairs))
-    grouped_places = places.join(groups, places["key"] == groups["node"], "left").select(
-        "key", "size", "summary", F.coalesce("component", "key").alias("group"))
-    across = verified(
-        shared.join(grouped_places, "key").select("block", "key", "size", "summary", "group")
-        .repartition("block").sortWithinPartitions("block").mapInArrow(_near_across(percent), "a long, b long").distinct())
+    shown = materialize(long.mapInArrow(wanted, long.schema).join(members, "key").groupBy("key").agg(F.first("words").alias("words")), "near-line-words")
+    forms = shown.select("key", F.decode("words", "UTF-16LE").alias("form"))
+    allowed = F.floor(F.greatest(F.length("x"), F.length("y")) * (100 - percent) / 100).cast("int")
+    both = pairs.join(forms.toDF("a", "x"), "a").join(forms.toDF("b", "y"), "b")
+    links = materialize(both.where(F.call_function("levenshtein", "x", "y", allowed) >= 0).select("a", "b"), "line-links")
+    groups = connected_components(links)
+
+    # In large groups only neighbours were compared; now lines that are still apart are.
+    apart = large.join(shown, "key").join(groups, F.col("key") == F.col("node"), "left").select(
+        "group", "key", "words", F.coalesce("component", "key").alias("part"))
+    across = materialize(apart.repartition("group").sortWithinPartitions("group")
+                         .mapInArrow(_near_across(percent), "a long, b long"), "line-links")
     if not across.isEmpty():
         groups = connected_components(groups.union(across))
 

@@ -2,6 +2,7 @@
 
 import random
 
+from tessera.llm.filters import mark_batches, mark_keys
 from tessera.llm.fuzzy_lines import remove_repeated_lines, repeated_lines
 
 
@@ -35,6 +36,23 @@ def test_every_near_repeat_is_found_and_nothing_else(spark):
     assert {r.doc_id for r in repeated_lines(df).collect()} == wanted
 
 
+def test_near_repeats_among_many_lines_with_a_common_passage(spark):
+    rng = random.Random(5)
+    vocabulary = [a + b + c for a in "bcdfgklm" for b in "aeiou" for c in "nprstvxz"]
+    passage = rng.choices(vocabulary, k=12)
+    lines = [passage + rng.choices(vocabulary, k=28) for _ in range(150)]
+    for line in lines[:150:10]:
+        lines.append([*line[:20], "changed", *line[21:30], *line[31:]])
+    df = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string")
+    assert {r.doc_id for r in repeated_lines(df).collect()} == set(range(150, 165))
+
+
+def test_filter_marks_the_keys_of_all_batches(spark):
+    keys = spark.range(0, 5000, 1, 4)
+    found = mark_batches(keys, lambda batch: batch.column(0).to_numpy().view("u8"), 1 << 20)
+    assert (found == mark_keys(keys, 1 << 20)).all()
+
+
 def test_short_lines_and_text_without_spaces(spark):
     rows = [(1, "Read more\nPage 1\n---\n2024"), (2, "Read  more\nPage 2\n---\n2024\nread more"),
             (3, "今天我們在公園裡看見了很多美麗的花"), (4, "昨天我們在公園裡看見了很多美麗的花"), (5, "他們明天要去學校上課然後回家吃飯")]
