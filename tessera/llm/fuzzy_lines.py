@@ -4,12 +4,11 @@ Short lines are removed only where they are equal. Longer ones are compared in a
 form: case folded, digits and punctuation dropped, with each character of a script that is
 written without spaces as a word of its own. Equal forms are one line.
 
-At most ``k`` changed words leave one of any ``k + 1`` separate stretches of a line intact.
-So each line is cut into one stretch more than the changes it may have, and every near
-repeat holds one of them. With the line read as a ring, one intact stretch is even followed
-by a stretch with at most one change, or else there would be more changes than allowed.
-Only lines that share both are compared, by edit distance, and one occurrence per connected
-group stays.
+A changed word breaks at most two of a line's pairs of neighbouring words, so near repeats
+have most of these pairs in common. Put in any order that is the same for all lines, the
+first pairs of two near repeats then meet several times. The order starts with rare pairs,
+so few other lines do. Lines that meet so often are compared by edit distance, and one
+occurrence per connected group stays.
 """
 
 from __future__ import annotations
@@ -23,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.filters import is_marked, mark_batches, mark_keys
+from tessera.llm.filters import is_marked, mark_keys
 from tessera.llm.similar_documents import key_runs
 from tessera.llm.tables import load, materialize
-from tessera.llm.words import Words, buffer_of, find_words, mix, powers, slices, window_hashes
+from tessera.llm.words import HASH_BASE, Words, buffer_of, find_words, mix, order_in_rows, powers, slices, window_hashes
 
 #: Lines of fewer words or letters are compared as they stand: their digits and signs matter,
 #: and one changed word is much of the line.
@@ -36,9 +35,6 @@ LEAST_LETTERS = 10
 #: Bits of a line's summary, one for each class of words that it has an odd number of.
 SUMMARY_BITS = 256
 
-#: Bits of the filter of stretches that other lines look up (32 MB).
-STRETCH_BITS = 1 << 28
-
 #: Characters of scripts that are written without spaces.
 UNSPACED = "([\\x{0E00}-\\x{0EFF}\\x{1000}-\\x{109F}\\x{1780}-\\x{17FF}\\x{3040}-\\x{30FF}\\x{3400}-\\x{9FFF}\\x{20000}-\\x{3FFFF}])"
 
@@ -48,19 +44,23 @@ FILTER_BITS = 1 << 25
 #: Different codes of words; each is a character of its own in UTF-16.
 MOST_CODES = 55_000
 
-#: Words after a stretch that are compared with it, at most.
-MOST_AFTER = 4
+#: About so many lines show which runs of words are frequent, counted in so many classes (4 MB). Any
+#: choice gives the same result, only at another speed.
+LINES_COUNTED = 1 << 16
+COUNT_BITS = 22
+
+#: A run of words in a line: part of its hash, the line, and the line's size and the run's place in it as far as they fit.
+RUN = np.dtype([("block", "<u4"), ("line", "<i8"), ("size", "u1"), ("place", "u1")])
+NOT_SHOWN = 255
 
-#: A stretch or run of words: the upper half of its hash, line, six bits for each word after it, and the line's
-#: size, with the top bit set for stretches. Sizes above ``MOST_SIZE`` count as that.
-STRETCH = np.dtype([("block", "<u4"), ("line", "<i8"), ("after", "<u4"), ("size", "<u2")])
-MOST_SIZE = (1 << 15) - 1
+#: Runs that near repeats must share among their first ones, if they share so many at all.
+LEAST_MET = 3
 
-#: Stretches are shuffled in packs, one for each bucket of hashes.
+#: Runs are shuffled in packs, one for each bucket of hashes.
 BUCKETS = 1024
 PACKED = 1 << 18
 
-#: Lines cut into stretches at a time.
+#: Lines cut into runs at a time.
 LINES_AT_A_TIME = 1024
 
 #: Pairs of summaries compared at once, and lines whose words are compared with another's at once.
@@ -70,8 +70,8 @@ LINES_COMPARED = 256
 #: Classes of words that are counted before lines are compared word by word.
 CLASSES = 1024
 
-#: Lines with a stretch and its context in common up to which all their pairs are listed.
-SMALL_GROUP = 64
+#: Lines with a run in common up to which all their pairs are listed.
+SMALL_GROUP = 128
 
 #: Normal form of each byte: ASCII letters lower-cased, line feeds kept, other ASCII as space.
 _NORMAL = np.arange(256, dtype=np.uint8)
@@ -157,60 +157,67 @@ def _codes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             np.diff(ends).astype(np.int64))
 
 
-def _runs(codes: np.ndarray, start: np.ndarray, size: np.ndarray, percent: int, own_only: bool = False):
-    """Runs of words that can be a stretch of a line as long or longer, for each length of stretches.
+def _run_words(percent: int) -> int:
+    """Words of a run: two, or one where so much may change that near repeats need not share two in a row."""
+    sizes = np.arange(LEAST_WORDS, 200)
+    return 2 if (sizes - 1 > 2 * _allowed(sizes, percent)).all() else 1
 
-    Yields the length, how many words after a stretch are compared, and for every run its
-    hash, line, place in the line and whether it is one of the line's own stretches.
-    """
+
+def _shared_runs(size: np.ndarray, words: int, percent: int) -> np.ndarray:
+    """Runs that near repeats have in common at least, the longer of them having ``size`` words."""
+    return size - words * (_allowed(size, percent) + 1) + 1
+
+
+def _first_runs(size: np.ndarray, words: int, percent: int) -> np.ndarray:
+    """Of a line's runs in the common order, how many must be looked at to meet every near repeat often enough."""
     # A line of m words can be near lines of up to longest[m] words.
-    sizes = np.arange(max(int(size.max()) * 100 // max(percent, 1) + 2, 200))
-    allowed = _allowed(sizes, percent)
-    lengths = sizes // (allowed + 1)
-    longest = np.searchsorted(sizes - allowed, size, side="right") - 1
-    for length in np.unique(lengths[LEAST_WORDS:]):
-        if not 0 < length <= size.max():
-            continue
-        below = np.r_[0, np.cumsum(lengths == length)]
-        fits = np.flatnonzero(((lengths[size] == length) if own_only else (below[longest + 1] > below[size])) & (size >= length))
-        runs = size[fits] - length + 1
-        line = np.repeat(fits, runs)
-        place = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
-        # Stretches end with the line; words left over stand before the first.
-        spare = size - (_allowed(size, percent) + 1) * length
-        own = (lengths[size] == length)[line] & (place >= spare[line]) & ((place - spare[line]) % length == 0)
-        if own_only:
-            line, place, own = line[own], place[own], own[own]
-        several = (allowed[LEAST_WORDS:][lengths[LEAST_WORDS:] == length] > 1).any()
-        after = min(int(length), MOST_AFTER) if several else MOST_AFTER
-        hashes = window_hashes(codes.astype(np.uint64), int(length), int(length))
-        yield int(length), after, hashes[start[line] + place], line, place, own
+    sizes = np.arange(int(size.max()) * 100 // max(percent, 1) + 102)
+    longest = np.searchsorted(sizes - _allowed(sizes, percent), np.arange(int(size.max()) + 1), side="right") - 1
+    shared = _shared_runs(sizes, words, percent)
+    least = np.zeros(len(longest), np.int64)
+    for m in np.unique(size):
+        least[m] = shared[m:longest[m] + 1].min()
+    runs = size - words + 1
+    return np.minimum(runs, runs - least[size] + LEAST_MET)
+
+
+def _runs(codes: np.ndarray, start: np.ndarray, size: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, line and place of every run of ``words`` words of each line."""
+    runs = size - words + 1
+    line = np.repeat(np.arange(len(size)), runs)
+    place = np.arange(len(line)) - (np.cumsum(runs) - runs)[line]
+    return window_hashes(codes.astype(np.uint64), words)[start[line] + place], line, place
 
 
-def _own_stretches(percent: int):
-    """Hashes of the stretches into which the lines of a batch are cut."""
+def _frequencies(lines: DataFrame, words: int) -> np.ndarray:
+    """Rough frequency of each class of runs, on a logarithmic scale, from some of the ``lines``."""
 
-    def keys(batch: pa.RecordBatch) -> np.ndarray:
-        if batch.num_rows == 0:
-            return np.empty(0, np.uint64)
-        return np.concatenate([np.empty(0, np.uint64), *(
-            found[2] for found in _runs(*_codes(batch.column("words")), percent, own_only=True))])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                hashes, _, _ = _runs(*_codes(batch.column("words")), words)
+                found, n = np.unique(hashes >> np.uint64(64 - COUNT_BITS), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["class", "n"])
 
-    return keys
+    some = lines.where(F.pmod("key", F.lit(max(1, lines.count() // LINES_COUNTED))) == 0)
+    counts = some.mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    levels = np.zeros(1 << COUNT_BITS, np.uint8)
+    levels[counts.column("class").to_numpy()] = 4 * np.log2(counts.column("n").to_numpy())
+    return levels
 
 
-def _stretches(percent: int, known):
-    """Stretches of every line and runs elsewhere that may be a stretch of another, packed by bucket."""
+def _rare_runs(percent: int, words: int, levels):
+    """The first runs of every line, rare ones first, packed by bucket."""
 
     def packed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         bucket, found = (np.concatenate(x) for x in zip(*held))
         found = found[np.argsort(bucket, kind="stable")]
         counts = np.bincount(bucket, minlength=BUCKETS)
         filled = np.flatnonzero(counts)
-        ends = np.r_[0, np.cumsum(counts[filled])] * STRETCH.itemsize
+        ends = np.r_[0, np.cumsum(counts[filled])] * RUN.itemsize
         rows = pa.Array.from_buffers(pa.binary(), len(filled), [
             None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(found.tobytes())])
-        return pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), rows], ["bucket", "stretches"])
+        return pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), rows], ["bucket", "runs"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
@@ -218,20 +225,27 @@ def _stretches(percent: int, known):
             for at in range(0, whole.num_rows, LINES_AT_A_TIME):
                 batch = whole.slice(at, LINES_AT_A_TIME)
                 codes, start, size = _codes(batch.column("words"))
-                keys = batch.column("key").to_numpy()
-                for length, after, hashes, line, place, own in _runs(codes, start, size, percent):
-                    hit = np.flatnonzero(is_marked(known.value, hashes))
-                    line, place = line[hit], place[hit] + length
-                    found = np.empty(len(hit), STRETCH)
-                    found["block"] = hashes[hit] >> np.uint64(32)
-                    found["line"] = keys[line]
-                    found["size"] = np.minimum(size[line], MOST_SIZE) | (own[hit] * (MOST_SIZE + 1))
-                    context = np.full(len(hit), after - 1, np.uint32) << np.uint32(30)
-                    for i in range(MOST_AFTER + 1):
-                        context |= (codes[start[line] + (place + i) % size[line]] & np.uint32(63)) << np.uint32(6 * i)
-                    found["after"] = context
-                    held.append(((hashes[hit] % np.uint64(BUCKETS)).astype(np.int16), found))
-                    count += len(found)
+                hashes, line, place = _runs(codes, start, size, words)
+                # The upper 40 bits of a hash stand for the run: they give its class, its place in the order and its bucket.
+                level = levels.value[hashes >> np.uint64(64 - COUNT_BITS)].astype(np.uint64)
+                ranks = (level << np.uint64(56)) | (hashes >> np.uint64(8))
+                order = order_in_rows(ranks, line)
+                ranks, keys, place = ranks[order] >> np.uint64(16), hashes[order] >> np.uint64(24), place[order]
+                new = np.r_[True, (ranks[1:] != ranks[:-1]) | (line[1:] != line[:-1])]
+                alone = new & np.r_[new[1:], True]
+                # The second time that a line has a run counts as another run, and so on.
+                time = np.arange(len(line)) - np.flatnonzero(new)[np.cumsum(new) - 1]
+                keys = np.where(time > 0, mix(keys, 29) + time.astype(np.uint64) * np.uint64(HASH_BASE), keys << np.uint64(24))
+                runs = size - words + 1
+                chosen = np.flatnonzero(np.arange(len(line)) - (np.cumsum(runs) - runs)[line] < _first_runs(size, words, percent)[line])
+                found = np.empty(len(chosen), RUN)
+                found["block"] = keys[chosen] >> np.uint64(32)
+                found["line"] = batch.column("key").to_numpy()[line[chosen]]
+                found["size"] = np.minimum(size, NOT_SHOWN)[line[chosen]]
+                # A run that a line repeats may meet another at any of its places.
+                found["place"] = np.where(alone, np.minimum(place, NOT_SHOWN), NOT_SHOWN)[chosen]
+                held.append((((keys[chosen] >> np.uint64(24)) % np.uint64(BUCKETS)).astype(np.int16), found))
+                count += len(found)
                 if count >= PACKED:
                     yield packed(held)
                     held, count = [], 0
@@ -241,66 +255,55 @@ def _stretches(percent: int, known):
     return run
 
 
-def _with_context(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Key, line, size and whether it is a stretch of its line, for each way in which stretches can meet.
+def _meetings(percent: int):
+    """Pairs of lines that share a run at places that fit; of large groups only neighbours, and the members.
 
-    Of the words that follow a stretch one may have changed. So either their first half is
-    intact, or their second half is, at most one place away.
+    ``met`` is 1, or ``LEAST_MET`` where the pair is to be compared in any case.
     """
-    after = found["after"].astype(np.uint64)
-    count = (after >> np.uint64(30)) + np.uint64(1)
-    half = count // np.uint64(2)
-    rest = (np.uint64(1) << np.uint64(6) * (count - half)) - np.uint64(1)
-    block = found["block"].astype(np.uint64) << np.uint64(24)
-    second = block | np.uint64(1 << 23)
-    six = np.uint64(6)
-    own, size = found["size"] > MOST_SIZE, found["size"] & MOST_SIZE
-    keys = np.concatenate([
-        block | (after & ((np.uint64(1) << six * half) - np.uint64(1))), second | ((after >> six * half) & rest),
-        second | ((after >> six * (np.maximum(half, 1) - np.uint64(1))) & rest), second | ((after >> six * (half + np.uint64(1))) & rest)])
-    return keys, np.tile(found["line"], 4), np.tile(size.astype(np.int64), 4), np.r_[own, own, np.zeros(2 * len(own), bool)]
-
-
-def _meetings(percent: int):
-    """Pairs of lines that share a stretch and what follows it; of large groups only neighbours, and the members."""
+    words = _run_words(percent)
 
     def pairs(found: np.ndarray) -> Iterator[pa.RecordBatch]:
-        found = found[np.argsort(found["block"], kind="stable")]
-        start = np.flatnonzero(np.r_[True, found["block"][1:] != found["block"][:-1]])
-        several = np.minimum.reduceat(found["line"], start) < np.maximum.reduceat(found["line"], start)
-        found = found[np.repeat(several, np.diff(np.r_[start, len(found)]))]
+        found = found[np.argsort(found["block"])]
+        new = np.r_[True, found["block"][1:] != found["block"][:-1], True]
+        found = found[~(new[1:] & new[:-1])]
         if len(found) == 0:
             return
-        key, line, size, own = _with_context(found)
-        order = np.lexsort((~own, line, size, key))
-        key, line, size, own = key[order], line[order], size[order], own[order]
-        once = np.r_[True, (key[1:] != key[:-1]) | (line[1:] != line[:-1])]
-        key, line, size, own = key[once], line[once], size[once], own[once]
+        found = found[np.lexsort((found["line"], found["size"], found["block"]))]
+        found = found[np.r_[True, (found["block"][1:] != found["block"][:-1]) | (found["line"][1:] != found["line"][:-1])]]
+        key, line = found["block"], found["line"]
+        size, place = found["size"].astype(np.int64), found["place"].astype(np.int64)
         start = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
         count = np.diff(np.r_[start, len(key)])
         ends, large = np.repeat(start + count, count), np.repeat(count > SMALL_GROUP, count)
+        unplaced = (size == NOT_SHOWN) | (place == NOT_SHOWN)
         here, step = np.arange(len(key)), 1
         while len(here := here[here + step < ends[here]]):
             i, j = here, here + step
-            meet = ((own[j] | (own[i] & (size[i] == size[j])) | large[i])
-                    & (size[j] - size[i] <= _allowed(size[j], percent)))
-            a, b = line[i[meet]], line[j[meet]]
+            # Words that were added or left out before the run, and after it.
+            before, longer = np.abs(place[j] - place[i]), size[j] - size[i]
+            moved = np.where(unplaced[i] | unplaced[j], longer, before + np.abs(longer - (place[j] - place[i])))
+            meet = moved <= _allowed(size[j], percent)
+            i, j = i[meet], j[meet]
+            met = np.where(large[i] | (_shared_runs(size[j], words, percent) < LEAST_MET), LEAST_MET, 1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(np.zeros(len(a), bool))], ["a", "b", "large"])
+                [pa.array(np.minimum(line[i], line[j])), pa.array(np.maximum(line[i], line[j])),
+                 pa.array(np.zeros(len(i), bool)), pa.array(met)], ["a", "b", "large", "met"])
             here = here[~large[here]]
             step += 1
         if large.any():
+            # Runs of other buckets may have the same block; their lines are compared as well.
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key[large].view(np.int64)), pa.array(line[large]), pa.array(large[large])], ["a", "b", "large"])
+                [pa.array(key[large].astype(np.int64)), pa.array(line[large]), pa.array(large[large]),
+                 pa.array(np.full(large.sum(), LEAST_MET))], ["a", "b", "large", "met"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, last = [], None
         for batch in batches:
-            for bucket, stretches in zip(batch.column("bucket").to_pylist(), batch.column("stretches")):
+            for bucket, runs in zip(batch.column("bucket").to_pylist(), batch.column("runs")):
                 if held and bucket != last:
                     yield from pairs(np.concatenate(held))
                     held = []
-                held.append(np.frombuffer(stretches.as_py(), STRETCH))
+                held.append(np.frombuffer(runs.as_buffer(), RUN))
                 last = bucket
         if held:
             yield from pairs(np.concatenate(held))
@@ -386,6 +389,19 @@ def _near_across(percent: int):
     return run
 
 
+def _lines_that_meet(lines: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of keys of lines that may be near repeats.
+
+    Where ``large`` is set, ``b`` is instead a member of group ``a``, whose lines are still to be compared.
+    """
+    words = _run_words(percent)
+    levels = lines.sparkSession.sparkContext.broadcast(_frequencies(lines, words))
+    return (lines.mapInArrow(_rare_runs(percent, words, levels), "bucket int, runs binary")
+            .repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(_meetings(percent), "a long, b long, large boolean, met long")
+            .groupBy("a", "b", "large").agg(F.sum("met").alias("met")).where(F.col("met") >= LEAST_MET).drop("met"))
+
+
 def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id`` and ``line`` (from 0) of every line that repeats or nearly repeats an earlier one.
 
@@ -396,31 +412,29 @@ def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
     spark = texts.sparkSession
     lines = materialize(texts.mapInArrow(_lines, "doc_id long, line int, key long, words binary"), "lines")
     long = lines.where("words is not null").select("key", "words")
-    known = spark.sparkContext.broadcast(mark_batches(long, _own_stretches(percent), STRETCH_BITS))
-    met = materialize(
-        long.mapInArrow(_stretches(percent, known), "bucket int, stretches binary")
-        .repartition("bucket").sortWithinPartitions("bucket")
-        .mapInArrow(_meetings(percent), "a long, b long, large boolean").distinct(), "line-meetings")
+    met = materialize(_lines_that_meet(long, percent), "line-meetings")
     pairs, large = met.where("not large").select("a", "b"), met.where("large").select(F.col("a").alias("group"), F.col("b").alias("key"))
 
     # One character for each word makes the edit distance count words.
-    members = pairs.select(F.explode(F.array("a", "b")).alias("key")).union(large.select("key")).distinct()
+    members = (pairs.select(F.explode(F.array("a", "b")).alias("key"), F.lit(True).alias("paired"))
+               .union(large.select("key", F.lit(False))).groupBy("key").agg(F.max("paired").alias("paired")))
     members = materialize(members, "near-line-keys")
-    marked = spark.sparkContext.broadcast(mark_keys(members, FILTER_BITS))
+    marked = spark.sparkContext.broadcast(mark_keys(members.select("key"), FILTER_BITS))
 
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(is_marked(marked.value, batch.column("key").to_numpy().view(np.uint64))))
 
-    shown = materialize(long.mapInArrow(wanted, long.schema).join(members, "key").groupBy("key").agg(F.first("words").alias("words")), "near-line-words")
-    forms = shown.select("key", F.decode("words", "UTF-16LE").alias("form"))
+    shown = materialize(long.mapInArrow(wanted, long.schema).join(members, "key")
+                        .groupBy("key").agg(F.first("words").alias("words"), F.first("paired").alias("paired")), "near-line-words")
+    forms = shown.where("paired").select("key", F.decode("words", "UTF-16LE").alias("form"))
     allowed = F.floor(F.greatest(F.length("x"), F.length("y")) * (100 - percent) / 100).cast("int")
     both = pairs.join(forms.toDF("a", "x"), "a").join(forms.toDF("b", "y"), "b")
     links = materialize(both.where(F.call_function("levenshtein", "x", "y", allowed) >= 0).select("a", "b"), "line-links")
     groups = connected_components(links)
 
     # In large groups only neighbours were compared; now lines that are still apart are.
-    apart = large.join(shown, "key").join(groups, F.col("key") == F.col("node"), "left").select(
+    apart = large.join(shown.drop("paired"), "key").join(groups, F.col("key") == F.col("node"), "left").select(
         "group", "key", "words", F.coalesce("component", "key").alias("part"))
     across = materialize(apart.repartition("group").sortWithinPartitions("group")
                          .mapInArrow(_near_across(percent), "a long, b long"), "line-links")

@@ -3,7 +3,7 @@
 import random
 
 from tessera.llm.filters import mark_batches, mark_keys
-from tessera.llm.fuzzy_lines import remove_repeated_lines, repeated_lines
+from tessera.llm.fuzzy_lines import _lines, _lines_that_meet, remove_repeated_lines, repeated_lines
 
 
 def edits(x, y):
@@ -47,6 +47,37 @@ def test_near_repeats_among_many_lines_with_a_common_passage(spark):
     assert {r.doc_id for r in repeated_lines(df).collect()} == set(range(150, 165))
 
 
+def test_lines_that_only_share_a_passage_are_not_compared(spark):
+    rng = random.Random(7)
+    vocabulary = [a + b + c for a in "bcdfgklm" for b in "aeiou" for c in "nprstvxz"]
+    passage = rng.choices(vocabulary, k=12)
+    texts = [" ".join(passage + rng.choices(vocabulary, k=28)) for _ in range(300)]
+    texts.append(texts[0].replace(texts[0].split()[20], "changed"))
+    lines = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").mapInArrow(
+        _lines, "doc_id long, line int, key long, words binary")
+    met = _lines_that_meet(lines.select("key", "words"), 80).collect()
+    assert 1 <= len(met) < 100 and not any(r.large for r in met)
+
+
+def test_near_repeats_with_half_of_the_words_changed(spark):
+    rng = random.Random(11)
+    vocabulary = [a + b + c for a in "bcdfgklm" for b in "aeiou" for c in "nprstvxz"]
+    lines = []
+    for size in range(5, 25):
+        line = rng.choices(vocabulary, k=size)
+        lines += [line, [w if i % 2 else "changed" for i, w in enumerate(line, size % 2)]]
+    df = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string")
+    ends = list(range(len(lines)))
+    for j in range(len(lines)):
+        for i in range(j):
+            if edits(lines[i], lines[j]) <= max(len(lines[i]), len(lines[j])) // 2:
+                old, new = ends[j], ends[i]
+                ends = [new if e == old else e for e in ends]
+    wanted = {j for j in range(len(lines)) if ends[j] in ends[:j]}
+    assert len(wanted) >= 20
+    assert {r.doc_id for r in repeated_lines(df, 50).collect()} == wanted
+
+
 def test_filter_marks_the_keys_of_all_batches(spark):
     keys = spark.range(0, 5000, 1, 4)
     found = mark_batches(keys, lambda batch: batch.column(0).to_numpy().view("u8"), 1 << 20)
