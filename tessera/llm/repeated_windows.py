@@ -22,13 +22,16 @@ from pyspark.sql import functions as F
 
 from tessera.llm.anchors import exact_copies, first_of_equal_texts, select_anchors
 from tessera.llm.filters import is_marked, mark_keys
-from tessera.llm.tables import load
+from tessera.llm.tables import load, materialize
 from tessera.llm.words import distinct_in_rows, find_words, slices, window_hashes
 
 #: Words of an anchor, and bits of the filter of anchors that several documents have (8 MB).
 ANCHOR_WORDS = 5
 FILTER_BITS = 1 << 26
 
+#: Bits of the filter of documents that lose words (4 MB).
+CHANGED_BITS = 1 << 25
+
 
 def _batch(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
@@ -158,6 +161,21 @@ def _kept_words(size: int):
     return run
 
 
+def split_texts(texts: DataFrame, changed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Texts whose doc_id is in ``changed``, with a few others, and all the rest."""
+    marked = texts.sparkSession.sparkContext.broadcast(mark_keys(changed.select("doc_id"), CHANGED_BITS))
+
+    def part(wanted: bool):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = is_marked(marked.value, batch.column("doc_id").to_numpy().view(np.uint64))
+                yield batch.filter(pa.array(found == wanted))
+
+        return texts.mapInArrow(run, texts.schema)
+
+    return part(True), part(False)
+
+
 def remove_repeated_windows(documents: DataFrame, size: int = 13) -> DataFrame:
     """Remove each word that lies in a window which also starts in a document with a smaller doc_id.
 
@@ -170,7 +188,12 @@ def remove_repeated_windows(documents: DataFrame, size: int = 13) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     spans = repeated_paths(texts, size).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     copies = exact_copies(texts).select("doc_id", F.lit(True).alias("copy"))
-    return (texts.join(copies, "doc_id", "left").join(spans, "doc_id", "left").select("doc_id", "text", "spans", "copy")
+    changed = materialize(copies.join(spans, "doc_id", "full"), "repeated-windows")
+
+    # Only texts that may lose words are shuffled.
+    some, others = split_texts(texts, changed)
+    return (some.join(changed, "doc_id", "left").unionByName(others, allowMissingColumns=True)
+            .select("doc_id", "text", "spans", "copy")
             .mapInArrow(_kept_words(size), "doc_id long, n_words long, n_removed long, kept string"))
 
 

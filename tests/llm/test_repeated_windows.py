@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tessera.llm.repeated_windows import remove_repeated_windows
+from tessera.llm.repeated_windows import remove_repeated_windows, split_texts
 from tests.llm.test_similar_documents import made_up_documents
 
 
@@ -37,3 +37,11 @@ def test_kept_words_equal_brute_force(spark, size):
 
 def test_empty_table(spark):
     assert remove_repeated_windows(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_only_texts_that_may_lose_words_are_joined(spark):
+    texts = spark.createDataFrame([(i, f"text {i}") for i in range(1000)] + [(-5, None)], "doc_id long, text string")
+    some, others = split_texts(texts, spark.createDataFrame([(3,), (-5,)], "doc_id long"))
+    some, others = ({r.doc_id for r in part.collect()} for part in (some, others))
+    assert {3, -5} <= some and len(some) < 20
+    assert not some & others and len(some) + len(others) == 1001
