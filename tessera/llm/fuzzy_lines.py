@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -60,6 +60,9 @@ LEAST_MET = 3
 BUCKETS = 1024
 PACKED = 1 << 18
 
+#: Pairs of lines that go on to the next step together.
+PAIRS_AT_A_TIME = 1 << 16
+
 #: Lines cut into runs at a time.
 LINES_AT_A_TIME = 1024
 
@@ -114,6 +117,26 @@ def _normal_lines(texts: pa.Array):
     return words, start, size, row, line, long
 
 
+def _other_lines(texts: pa.Array, row: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, line number and key of every line with a word, as it stands, but for the given lines."""
+    data, offsets = buffer_of(texts)
+    feeds = np.flatnonzero(data == 10)
+    lines = np.diff(np.searchsorted(feeds, offsets)) + 1
+    first = np.cumsum(lines) - lines
+    # A line ends after its line feed or with its text.
+    size = np.diff(np.sort(np.r_[0, feeds + 1, offsets[1:]]))
+    other = np.ones(len(size), dtype=bool)
+    other[first[row] + line] = False
+    words = find_words(pa.Array.from_buffers(pa.large_string(), int(other.sum()), [
+        None, pa.py_buffer(np.r_[0, np.cumsum(size[other])]), pa.py_buffer(data[np.repeat(other, size)])]))
+    filled = np.flatnonzero(words.counts)
+    if len(filled) == 0:
+        return filled, filled, np.empty(0, np.uint64)
+    found = np.flatnonzero(other)[filled]
+    row = np.repeat(np.arange(len(texts)), lines)[found]
+    return row, found - first[row], _keys(words, words.first[filled], words.counts[filled], 1)
+
+
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every line with a word: document, line number, key and, for long lines, a 16-bit code for each word.
 
@@ -121,25 +144,18 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in slices(batches, max_bytes=SLICE_BYTES):
         ids = batch.column("doc_id").to_numpy()
-        exact = find_words(batch.column("text"))
-        if len(exact.hashes) == 0:
-            continue
-        start, size, row, line = _line_starts(exact)
-        key = _keys(exact, start, size, 1)
-        words, begin, count, of_row, of_line, long = _normal_lines(batch.column("text"))
+        words, start, size, row, line, long = _normal_lines(batch.column("text"))
         if long.any():
-            near = _keys(words, begin, count, 0)[long]
-            width = int(max(line.max(), of_line.max())) + 1
-            short = ~np.isin(row * width + line, (of_row * width + of_line)[long])
+            near = _keys(words, start, size, 0)[long]
             codes = (words.hashes % np.uint64(MOST_CODES) + np.uint64(1)).astype("<u2")
             shown = np.zeros(len(near), dtype=bool)
             shown[np.unique(near, return_index=True)[1]] = True
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[of_row[long]]), pa.array(of_line[long].astype(np.int32)), pa.array(near.view(np.int64)),
+                [pa.array(ids[row[long]]), pa.array(line[long].astype(np.int32)), pa.array(near.view(np.int64)),
                  pa.array([codes[s:s + n].tobytes() if first else None
-                           for s, n, first in zip(begin[long], count[long], shown)], pa.binary())],
+                           for s, n, first in zip(start[long], size[long], shown)], pa.binary())],
                 ["doc_id", "line", "key", "words"])
-            row, line, key = row[short], line[short], key[short]
+        row, line, key = _other_lines(batch.column("text"), row[long], line[long])
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids[row]), pa.array(line.astype(np.int32)), pa.array(key.view(np.int64)), pa.nulls(len(key), pa.binary())],
             ["doc_id", "line", "key", "words"])
@@ -263,37 +279,51 @@ def _meetings(percent: int):
     words = _run_words(percent)
 
     def pairs(found: np.ndarray) -> Iterator[pa.RecordBatch]:
-        found = found[np.argsort(found["block"])]
-        new = np.r_[True, found["block"][1:] != found["block"][:-1], True]
-        found = found[~(new[1:] & new[:-1])]
-        if len(found) == 0:
+        # By run, then by size; lines of one size in any order that keeps a line's own runs together.
+        key = ((found["block"].astype(np.uint64) << np.uint64(32)) | (found["size"].astype(np.uint64) << np.uint64(24))
+               | (found["line"].view(np.uint64) >> np.uint64(40)))
+        order = np.argsort(key)
+        key = key[order] >> np.uint64(32)
+        new = np.r_[True, key[1:] != key[:-1], True]
+        several = np.flatnonzero(~(new[1:] & new[:-1]))
+        if len(several) == 0:
             return
-        found = found[np.lexsort((found["line"], found["size"], found["block"]))]
-        found = found[np.r_[True, (found["block"][1:] != found["block"][:-1]) | (found["line"][1:] != found["line"][:-1])]]
-        key, line = found["block"], found["line"]
+        key, found = key[several], found[order[several]]
+        line = found["line"].copy()
+        once = np.r_[True, (key[1:] != key[:-1]) | (line[1:] != line[:-1])]
+        key, line, found = key[once], line[once], found[once]
         size, place = found["size"].astype(np.int64), found["place"].astype(np.int64)
         start = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
         count = np.diff(np.r_[start, len(key)])
         ends, large = np.repeat(start + count, count), np.repeat(count > SMALL_GROUP, count)
-        unplaced = (size == NOT_SHOWN) | (place == NOT_SHOWN)
-        here, step = np.arange(len(key)), 1
+        unplaced, allowed = (size == NOT_SHOWN) | (place == NOT_SHOWN), _allowed(size, percent)
+        met = np.where(large | (_shared_runs(size, words, percent) < LEAST_MET), LEAST_MET, 1)
+
+        def met_by(i: np.ndarray, j: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.minimum(line[i], line[j])), pa.array(np.maximum(line[i], line[j])),
+                 pa.array(np.zeros(len(i), bool)), pa.array(met[j])], ["a", "b", "large", "met"])
+
+        here, step, held, rows = np.arange(len(key)), 1, [], 0
         while len(here := here[here + step < ends[here]]):
             i, j = here, here + step
             # Words that were added or left out before the run, and after it.
-            before, longer = np.abs(place[j] - place[i]), size[j] - size[i]
-            moved = np.where(unplaced[i] | unplaced[j], longer, before + np.abs(longer - (place[j] - place[i])))
-            meet = moved <= _allowed(size[j], percent)
-            i, j = i[meet], j[meet]
-            met = np.where(large[i] | (_shared_runs(size[j], words, percent) < LEAST_MET), LEAST_MET, 1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(line[i], line[j])), pa.array(np.maximum(line[i], line[j])),
-                 pa.array(np.zeros(len(i), bool)), pa.array(met)], ["a", "b", "large", "met"])
+            later, longer = place[j] - place[i], size[j] - size[i]
+            moved = np.where(unplaced[i] | unplaced[j], longer, np.abs(later) + np.abs(longer - later))
+            meet = moved <= allowed[j]
+            held.append((i[meet], j[meet]))
+            rows += len(held[-1][0])
+            if rows >= PAIRS_AT_A_TIME:
+                yield met_by(*map(np.concatenate, zip(*held)))
+                held, rows = [], 0
             here = here[~large[here]]
             step += 1
+        if rows:
+            yield met_by(*map(np.concatenate, zip(*held)))
         if large.any():
             # Runs of other buckets may have the same block; their lines are compared as well.
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key[large].astype(np.int64)), pa.array(line[large]), pa.array(large[large]),
+                [pa.array(key[large].view(np.int64)), pa.array(line[large]), pa.array(large[large]),
                  pa.array(np.full(large.sum(), LEAST_MET))], ["a", "b", "large", "met"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -434,8 +464,12 @@ def repeated_lines(texts: DataFrame, percent: int = 80) -> DataFrame:
     groups = connected_components(links)
 
     # In large groups only neighbours were compared; now lines that are still apart are.
-    apart = large.join(shown.drop("paired"), "key").join(groups, F.col("key") == F.col("node"), "left").select(
-        "group", "key", "words", F.coalesce("component", "key").alias("part"))
+    # Most large groups are joined by then: only the others need their words.
+    of_group = Window.partitionBy("group")
+    apart = (large.join(groups, F.col("key") == F.col("node"), "left")
+             .select("group", "key", F.coalesce("component", "key").alias("part"))
+             .withColumn("mixed", F.min("part").over(of_group) < F.max("part").over(of_group)).where("mixed")
+             .join(shown, "key").select("group", "key", "words", "part"))
     across = materialize(apart.repartition("group").sortWithinPartitions("group")
                          .mapInArrow(_near_across(percent), "a long, b long"), "line-links")
     if not across.isEmpty():

@@ -2,8 +2,11 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from tessera.llm.filters import mark_batches, mark_keys
-from tessera.llm.fuzzy_lines import _lines, _lines_that_meet, remove_repeated_lines, repeated_lines
+from tessera.llm.fuzzy_lines import RUN, _lines, _lines_that_meet, _meetings, remove_repeated_lines, repeated_lines
 
 
 def edits(x, y):
@@ -78,6 +81,24 @@ def test_near_repeats_with_half_of_the_words_changed(spark):
     assert {r.doc_id for r in repeated_lines(df, 50).collect()} == wanted
 
 
+def test_pairs_of_a_group_come_together():
+    runs = np.zeros(100, RUN)
+    runs["line"], runs["size"], runs["block"] = np.arange(100), 10, 7
+    found = list(_meetings(80)(iter([pa.RecordBatch.from_arrays([pa.array([0]), pa.array([runs.tobytes()])], ["bucket", "runs"])])))
+    assert len(found) == 1
+    pairs = set(zip(found[0].column("a").to_pylist(), found[0].column("b").to_pylist()))
+    assert found[0].num_rows == 4950 and pairs == {(a, b) for b in range(100) for a in range(b)}
+
+
+def test_lines_keep_their_numbers_beside_blank_ones():
+    texts = [None, "", "\n", "a b\n\n", "\n \na  b\none two three four five\n7\n", "7"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(6)), pa.array(texts)], ["doc_id", "text"])
+    rows = pa.Table.from_batches(list(_lines(iter([batch])))).to_pylist()
+    keys = {(r["doc_id"], r["line"]): r["key"] for r in rows}
+    assert sorted(keys) == [(3, 0), (4, 2), (4, 3), (4, 4), (5, 0)] and len(rows) == 5
+    assert keys[3, 0] == keys[4, 2] and keys[4, 4] == keys[5, 0] and len(set(keys.values())) == 3
+
+
 def test_filter_marks_the_keys_of_all_batches(spark):
     keys = spark.range(0, 5000, 1, 4)
     found = mark_batches(keys, lambda batch: batch.column(0).to_numpy().view("u8"), 1 << 20)
