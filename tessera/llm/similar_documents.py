@@ -18,7 +18,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -223,22 +222,21 @@ def _screened(percent: int):
     return run
 
 
-def _wanted(marked):
-    """Rows that may belong to a marked document."""
+def _wanted(batches: Iterator[pa.RecordBatch], marked) -> Iterator[pa.RecordBatch]:
+    """Slices of the rows that may belong to a marked document.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("doc_id").to_numpy().view(np.uint64)
-            yield batch.filter(pa.array(is_marked(marked.value, ids)))
-
-    return run
+    Filtering in the function that reads the rows spares each task a second Python process.
+    """
+    for batch in batches:
+        ids = batch.column("doc_id").to_numpy().view(np.uint64)
+        yield from slices(iter([batch.filter(pa.array(is_marked(marked.value, ids)))]))
 
 
-def _summaries(size: int):
-    """For each set, a bit for every value that the hashes of its shingles take."""
+def _summaries(size: int, marked):
+    """For each marked document's set, a bit for every value that the hashes of its shingles take."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in _wanted(batches, marked):
             hashes, _, n, nodes = _sets(batch, size)
             places = (mix(hashes, 19) % np.uint64(SUMMARY_BITS)).astype(np.int64)
             bits = []
@@ -253,16 +251,16 @@ def _summaries(size: int):
     return run
 
 
-def _whole_sets(size: int):
-    """Sorted shingles of each set."""
+def _whole_sets(size: int, marked):
+    """Sorted shingles of each marked document's set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in _wanted(batches, marked):
             hashes, _, n, nodes = _sets(batch, size)
             tokens = [t.tobytes() for t in np.split(hashes, np.cumsum(n)[:-1])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes.view(np.int64)), pa.array(tokens, pa.binary())], ["node", "tokens"]).filter(
-                    pa.compute.equal(batch.column("node"), pa.array(nodes.view(np.int64))))
+                [batch.column("doc_id"), pa.array(nodes.view(np.int64)), pa.array(tokens, pa.binary())],
+                ["doc_id", "node", "tokens"])
 
     return run
 
@@ -280,18 +278,17 @@ def _verified(percent: int):
     return run
 
 
-def _texts_with(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """Texts whose doc_id is in ``ids``, and a few others."""
-    marked = texts.sparkSession.sparkContext.broadcast(mark_keys(ids.select("doc_id"), WANTED_BITS))
-    return texts.mapInArrow(_wanted(marked), texts.schema)
+def _marked(documents: DataFrame):
+    """A filter that lets through the doc_ids of ``documents``, and a few others."""
+    return documents.sparkSession.sparkContext.broadcast(mark_keys(documents.select("doc_id"), WANTED_BITS))
 
 
 def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
     """The similar ones of stored ``pairs``. Only sets that occur in a pair are built whole."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     ends = materialize(ends.join(nodes, "node").select("doc_id", "node"), "paired-sets")
-    sets = materialize(_texts_with(texts, ends).join(ends, "doc_id").select("node", "text")
-                       .mapInArrow(_whole_sets(size), "node long, tokens binary"), "whole-sets")
+    sets = materialize(texts.mapInArrow(_whole_sets(size, _marked(ends)), "doc_id long, node long, tokens binary")
+                       .join(ends, ["doc_id", "node"]).select("node", "tokens"), "whole-sets")
     return materialize(pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
                        .mapInArrow(_verified(percent), "a long, b long"), "set-links")
 
@@ -332,7 +329,7 @@ def similar_groups(documents: DataFrame, percent: int = 80, size: int = 5, order
         found.join(nodes, "node").withColumn("most", least - 1 + F.col("met")).where(F.col("most") >= least)
         .select("node", "doc_id", "n", "most", "wide"), "join-candidates")
     summaries = materialize(
-        _texts_with(texts, candidates).mapInArrow(_summaries(size), "doc_id long, node long, bits binary")
+        texts.mapInArrow(_summaries(size, _marked(candidates)), "doc_id long, node long, bits binary")
         .join(candidates.select("doc_id", "node", "n"), ["doc_id", "node"]).select("node", "n", "bits"), "set-summaries")
 
     members = shared.join(candidates.select("node", "n", "most", "wide"), "node")

@@ -3,7 +3,9 @@
 import random
 import re
 
+from tessera.llm import similar_documents
 from tessera.llm.similar_documents import similar_groups
+from tests.conftest import plan_text
 
 
 def brute_force(rows, percent=80, size=5):
@@ -65,3 +67,17 @@ def test_empty_table_and_missing_ids(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     df = spark.createDataFrame([(None, "a b c"), (3, "a b c"), (3, "a b c")], "doc_id long, text string")
     assert sorted(map(tuple, similar_groups(df).collect())) == [(3, 1, 3), (3, 1, 3)]
+
+
+def test_tasks_need_one_python_process(spark, monkeypatch):
+    plans, store = [], similar_documents.materialize
+
+    def keep_plan(df, label):
+        plans.append(plan_text(df))
+        return store(df, label)
+
+    monkeypatch.setattr(similar_documents, "materialize", keep_plan)
+    similar_groups(spark.createDataFrame([(1, "a b c d e f g h"), (2, "a b c d e f g h i")], "doc_id long, text string"))
+    within_a_task = r"(?:[^\n]*(?:Project|Filter|BroadcastHashJoin)[^\n]*\n)*"
+    assert any("MapInArrow" in plan for plan in plans)
+    assert not any(re.search(rf"MapInArrow[^\n]*\n{within_a_task}[^\n]*MapInArrow", plan) for plan in plans)
