feed_archive_merge: read each delivery once

Symptom: Merging 1.6 million lines read 20.5 million rows; each hourly delivery scanned the whole table twice, so the cost grew with hours times rows.
Evidence: Per delivery the plan had one scan to find the hours it touches and one to merge, and range partitioning ran the join a second time to take its sample (399 MB of shuffle read for 260 MB written).
Fix: Lines are written apart by hour of arrival first, the touched hours of all deliveries come from one pass over them, and new lines are rebalanced by hour, which needs no sample.
Effect: at 1 GB of input CPU 789 -> 523 s, shuffle 2.64 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 2.99 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 84 -> 302 MB; at 6 GB of input CPU 2224 -> 1883 s, shuffle 15.75 -> 15.71 GB, spill 0.00 -> 0.00 GB, read 28.08 -> 17.85 GB, longest task 7 -> 17 s, peak JVM execution memory of a task 268 -> 470 MB; with hot keys, at 1 GB of input CPU 689 -> 542 s, shuffle 2.64 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 2.99 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 84 -> 302 MB.

@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tessera.functions.time import HOUR, clock_unit, unit_start
+from tessera.session import scratch_path
 
 #: The folders' column: hours since 1970.
 HOUR_COLUMN = "utc_hour"
 
+#: The hour of arrival, by which deliveries are kept apart until they are merged.
+ARRIVAL_COLUMN = "arrival_utc_hour"
+
 
 def read_archive(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All records in the archive with columns ``schema``, and the start of their hour (``sent_hour``)."""
@@ -23,24 +27,37 @@ def read_archive(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return stored.select(*schema.names, unit_start(F.col(HOUR_COLUMN), HOUR).alias("sent_hour"))
 
 
-def merge_delivery(delivery: DataFrame, path: str, key: str = "line_id", time: str = "sent_at") -> None:
+def merge_delivery(delivery: DataFrame, path: str, key: str = "line_id", time: str = "sent_at",
+                   hours: list[int] | None = None) -> None:
     """Add the records of ``delivery`` whose ``key`` the archive lacks to the hours of their ``time``.
 
     Copies of a record are equal in every column. Only the keys of the hours that the delivery
     touches are read. A large hour is written by several tasks, and small ones share a task.
+    ``hours`` are those that the delivery touches; unless given, they are looked up in it.
     """
     spark = delivery.sparkSession
     hourly = delivery.withColumn(HOUR_COLUMN, clock_unit(F.col(time), HOUR))
     hourly.limit(0).write.partitionBy(HOUR_COLUMN).mode("ignore").parquet(path)
-    hours = [row[0] for row in hourly.select(HOUR_COLUMN).distinct().collect()]  # One row per clock hour.
+    if hours is None:
+        hours = [row[0] for row in hourly.select(HOUR_COLUMN).distinct().collect()]  # One row per clock hour.
     stored = spark.read.schema(hourly.schema).parquet(path).where(F.col(HOUR_COLUMN).isin(hours))
     new = hourly.dropDuplicates([key]).join(stored.select(key), key, "left_anti").select(hourly.columns)
-    new.repartitionByRange(HOUR_COLUMN, key).write.partitionBy(HOUR_COLUMN).mode("append").parquet(path)
+    # Unlike a range partitioning, this needs no sample, for which the join would run twice.
+    new.hint("rebalance", HOUR_COLUMN).write.partitionBy(HOUR_COLUMN).mode("append").parquet(path)
+
 
+def merge_deliveries(lines: DataFrame, path: str, arrival: str = "arrived_at", time: str = "sent_at") -> None:
+    """Merge ``lines`` into the archive by UTC hour of arrival, one delivery after another.
 
-def merge_deliveries(lines: DataFrame, path: str, arrival: str = "arrived_at") -> None:
-    """Merge ``lines`` into the archive by UTC hour of arrival, one delivery after another."""
-    hours = lines.select(clock_unit(F.col(arrival), HOUR)).distinct().collect()  # One row per clock hour.
-    for (hour,) in sorted(hours):
-        start, end = (unit_start(F.lit(h), HOUR) for h in (hour, hour + 1))
-        merge_delivery(lines.where((F.col(arrival) >= start) & (F.col(arrival) < end)), path)
+    The lines are first written to a new folder below ``spark.checkpoint.dir``, apart by that
+    hour, so that a merge reads its own delivery only, however many there are.
+    """
+    spark = lines.sparkSession
+    arrived = lines.withColumn(ARRIVAL_COLUMN, clock_unit(F.col(arrival), HOUR))
+    apart = scratch_path(spark, "deliveries")
+    arrived.write.partitionBy(ARRIVAL_COLUMN).parquet(apart)
+    deliveries = spark.read.schema(arrived.schema).parquet(apart)
+    touched = deliveries.groupBy(ARRIVAL_COLUMN).agg(F.collect_set(clock_unit(F.col(time), HOUR)))
+    for arrival_hour, hours in sorted(touched.collect()):  # One row per clock hour.
+        delivery = deliveries.where(F.col(ARRIVAL_COLUMN).eqNullSafe(arrival_hour)).select(lines.columns)
+        merge_delivery(delivery, path, time=time, hours=hours)

@@ -62,6 +62,28 @@ def test_archive_keeps_files_and_takes_deliveries_in_any_order(spark, tmp_path):
     assert rows_in(one) == rows_in(other) == [(1, "a", 0.0), (2, "\t ", 3600.0), (3, "", 0.0), (4, "d", 7200.0), (5, "e", 3600.0)]
 
 
+def test_each_merge_reads_its_own_delivery_only(spark, tmp_path, monkeypatch):
+    # Made-up lines in three deliveries: a copy in one and in the next, a late line, a null text and a null time of sending.
+    lines = spark.createDataFrame(
+        [(1, 10, 20, "a"), (1, 10, 20, "a"), (2, 3700, 3800, None), (1, 10, 3900, "a"), (3, 30, 7300, ""), (4, None, 7400, "d")],
+        "line_id long, sent long, arrived long, line string").selectExpr(
+        "line_id", "timestamp_seconds(sent) AS sent_at", "timestamp_seconds(arrived) AS arrived_at", "line")
+    merge, merged = archive.merge_delivery, []
+
+    def watched(delivery, *args, **kwargs):
+        merged.append((sorted(r.line_id for r in delivery.collect()), plan_text(delivery)))
+        merge(delivery, *args, **kwargs)
+
+    monkeypatch.setattr(archive, "merge_delivery", watched)
+    for _ in range(2):
+        archive.merge_deliveries(lines, str(tmp_path / "archive"))
+    assert [ids for ids, _ in merged] == [[1, 1], [1, 2], [3, 4]] * 2
+    assert all(f"PartitionFilters: [({archive.ARRIVAL_COLUMN}" in plan for _, plan in merged)
+    stored = archive.read_archive(spark, str(tmp_path / "archive"), lines.schema).where("sent_at IS NOT NULL")
+    assert sorted((r.line_id, r.line, r.arrived_at.timestamp(), r.sent_hour.timestamp()) for r in stored.collect()) == [
+        (1, "a", 20.0, 0.0), (2, None, 3800.0, 3600.0), (3, "", 7300.0, 0.0)]
+
+
 def test_managed_table_create_if_absent_and_append(spark, tmp_path):
     # A made-up delimited file: key and value separated by U+0001, empty fields missing.
     lines = ["1\x01val_1", "2\x01", "\x01", "\x01val_x", "3\x01a \"quoted\" value "]
