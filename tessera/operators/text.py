line_frequency_by_word_split: count lines as text, then split

Symptom: Counting lines by their words shuffled 190 MB for 0.07 GB of lines, far more than it read.
Evidence: The grouping key was the array of words, which takes an offset and padding for every word, and these arrays crossed the network.
Fix: Lines have the same words exactly when they are equal without trailing spaces, so they are counted as that text and split into words after the shuffle.
Effect: at 1 GB of input CPU 344 -> 260 s, shuffle 1.89 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 1085 -> 860 s, shuffle 11.32 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 2.88 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 604 -> 336 MB; with hot keys, at 1 GB of input CPU 243 -> 259 s, shuffle 1.89 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -123,9 +123,16 @@ def phrases(lines: DataFrame, least_count: int, least_lift: int) -> DataFrame:
 
 
 def word_array_frequency(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """How often each word array occurs: duplicates found after splitting."""
-    return lines.groupBy(space_split(F.col(line_col)).alias("words")).agg(
-        F.count(F.lit(1)).alias("count"))
+    """How often each word array occurs: duplicates found after splitting.
+
+    Two lines have the same words exactly when they are equal without their trailing spaces. Only
+    a line of nothing but spaces has to keep one, as it has no words and an empty line has one.
+    So lines are counted as text, which is far smaller than its array of words, and split afterwards.
+    """
+    line = F.col(line_col)
+    text = F.when((line != "") & (F.rtrim(line) == ""), " ").otherwise(F.rtrim(line))
+    counts = lines.groupBy(text.alias("text")).agg(F.count(F.lit(1)).alias("count"))
+    return counts.select(space_split(F.col("text")).alias("words"), "count")
 
 
 def string_lengths(lines: DataFrame, id_col: str = "line_id", line_col: str = "line") -> DataFrame:

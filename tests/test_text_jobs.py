@@ -2,8 +2,9 @@
 
 import pytest
 
+from tessera.operators import text as ops
 from tessera.plans import text_jobs as tj
-from tests.conftest import assert_matches_sql
+from tests.conftest import assert_matches_sql, plan_text
 
 CASES = [
     (tj.text_lines_row_count, tj.ROW_COUNT_SQL),
@@ -47,3 +48,11 @@ def test_trending_words_across_a_gap(spark, tmp_path):
     assert sorted(found) == [
         (0, 1, "a", 2, 0, 0.666667), (0, 2, "b", 1, 0, 0.333333), (1, 1, "b", 3, 1, 0.416667), (1, 2, "a", 1, 2, -0.416667),
         (3, 1, "\tb", 1, 0, 0.5), (3, 2, "b", 1, 0, 0.5)]
+
+
+def test_word_arrays_are_counted_as_text_and_split_afterwards(spark):
+    lines = ["a b", "a b  ", " a b", "a  b", "a b\t", "", "", " ", "   ", None, None]
+    counts = ops.word_array_frequency(spark.createDataFrame([(line,) for line in lines], "line string"))
+    assert "split(" not in plan_text(counts).split("Exchange", 1)[1]
+    found = {None if words is None else tuple(words): count for words, count in counts.collect()}
+    assert found == {("a", "b"): 2, ("", "a", "b"): 1, ("a", "", "b"): 1, ("a", "b\t"): 1, ("",): 2, (): 2, None: 2}
