@@ -35,8 +35,8 @@ COUNT_LEAST = 4
 FREQUENT_FROM = 32
 FREQUENT_MOST = 1 << 20
 
-#: Bits of the summary by which a pair is screened, and of the filter that marks wanted
-#: documents (4 MB). Both only save work: neither can turn away a similar pair.
+#: Least bits of the summary by which a pair is screened, and bits of the filter that marks
+#: wanted documents (4 MB). Both only save work: neither can turn away a similar pair.
 SUMMARY_BITS = 1 << 11
 WANTED_BITS = 1 << 25
 
@@ -152,15 +152,19 @@ def _could_match(i, j, n, most, percent):
     return -(-percent * (n[i] + n[j]) // (100 + percent)) <= np.minimum(most[i], most[j])
 
 
-def _close(x: np.ndarray, y: np.ndarray, total: np.ndarray, percent: int) -> np.ndarray:
-    """Whether summaries differ in no more bits than similar sets can differ in tokens."""
-    differing = np.bitwise_count(x ^ y).sum(axis=-1, dtype=np.int64)
-    return (100 + percent) * differing <= (100 - percent) * total
+def _summary_bits(n: np.ndarray) -> np.ndarray:
+    """Width of the summary of a set of ``n``: doubled until it has a bit for each token, so that none fills up."""
+    return SUMMARY_BITS << np.ceil(np.log2(np.maximum(n / SUMMARY_BITS, 1))).astype(np.int64)
+
 
+def _folded(summary: bytes, size: int) -> np.ndarray:
+    """Words of the summary that the same set has at a width of only ``size`` bytes."""
+    return np.bitwise_xor.reduce(np.frombuffer(summary, dtype=np.uint64).reshape(-1, size // 8))
 
-def _as_bits(column: pa.Array | np.ndarray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist() if isinstance(column, pa.Array) else column),
-                         dtype=np.uint64).reshape(-1, SUMMARY_BITS // 64)
+
+def _close(differing: np.ndarray, total: np.ndarray, percent: int) -> np.ndarray:
+    """Whether summaries differ in no more bits than similar sets can differ in tokens."""
+    return (100 + percent) * differing <= (100 - percent) * total
 
 
 def _pairs(percent: int):
@@ -196,12 +200,13 @@ def _pairs_across(percent: int):
         for key, node, n, most, group, bits in key_runs(batches):
             starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
             for s, e in zip(starts, np.r_[starts[1:], len(key)]):
-                summary = _as_bits(bits[s:e])
+                summary = np.stack([_folded(b, SUMMARY_BITS // 8) for b in bits[s:e]])
                 for at in range(s, e):
                     j = np.arange(at + 1, e)
                     j = j[group[j] != group[at]]
                     j = j[_could_match(np.full(len(j), at), j, n, most, percent)]
-                    j = j[_close(summary[at - s], summary[j - s], n[at] + n[j], percent)]
+                    differing = np.bitwise_count(summary[at - s] ^ summary[j - s]).sum(axis=-1, dtype=np.int64)
+                    j = j[_close(differing, n[at] + n[j], percent)]
                     if len(j):
                         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(node[at], node[j])),
                                                           pa.array(np.maximum(node[at], node[j]))], ["a", "b"])
@@ -214,10 +219,12 @@ def _screened(percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                near = _close(_as_bits(batch.column("x")), _as_bits(batch.column("y")),
-                              batch.column("total").to_numpy(), percent)
-                yield batch.select(["a", "b"]).filter(pa.array(near))
+            differing = np.zeros(batch.num_rows, dtype=np.int64)
+            for at, (x, y) in enumerate(zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())):
+                size = min(len(x), len(y))
+                differing[at] = np.bitwise_count(_folded(x, size) ^ _folded(y, size)).sum()
+            near = _close(differing, batch.column("total").to_numpy(), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(near))
 
     return run
 
@@ -233,17 +240,18 @@ def _wanted(batches: Iterator[pa.RecordBatch], marked) -> Iterator[pa.RecordBatc
 
 
 def _summaries(size: int, marked):
-    """For each marked document's set, a bit for every value that the hashes of its shingles take."""
+    """For each marked document's set, which values an odd number of its shingles hash to.
+
+    A shingle that only one of two sets has changes one bit, so summaries never differ in more bits.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _wanted(batches, marked):
-            hashes, _, n, nodes = _sets(batch, size)
-            places = (mix(hashes, 19) % np.uint64(SUMMARY_BITS)).astype(np.int64)
-            bits = []
-            for part in np.split(places, np.cumsum(n)[:-1]):
-                flags = np.zeros(SUMMARY_BITS, dtype=bool)
-                flags[part] = True
-                bits.append(np.packbits(flags).tobytes())
+            hashes, rows, n, nodes = _sets(batch, size)
+            widths = _summary_bits(n)
+            places = (mix(hashes, 19) % widths[rows].astype(np.uint64)).astype(np.int64)
+            bits = [np.packbits(np.bincount(part, minlength=width) & 1).tobytes()
+                    for part, width in zip(np.split(places, np.cumsum(n)[:-1]), widths)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(nodes.view(np.int64)), pa.array(bits, pa.binary())],
                 ["doc_id", "node", "bits"])

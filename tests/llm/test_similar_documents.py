@@ -81,3 +81,20 @@ def test_tasks_need_one_python_process(spark, monkeypatch):
     within_a_task = r"(?:[^\n]*(?:Project|Filter|BroadcastHashJoin)[^\n]*\n)*"
     assert any("MapInArrow" in plan for plan in plans)
     assert not any(re.search(rf"MapInArrow[^\n]*\n{within_a_task}[^\n]*MapInArrow", plan) for plan in plans)
+
+
+def test_only_similar_long_documents_are_compared_in_full(spark, monkeypatch):
+    # Made-up texts: 2 has two thirds of the words of 1; 3 is 1 with a few more words, which double the width of its summary.
+    words = [f"w{i}" for i in range(5400)]
+    rows = [(1, " ".join(words[:4090])), (2, " ".join(words[1300:5390])), (3, " ".join(words[:4110]))]
+    compared, store = [], similar_documents.materialize
+
+    def keep_pairs(df, label):
+        stored = store(df, label)
+        compared.extend(stored.collect() if label == "close-pairs" else [])
+        return stored
+
+    monkeypatch.setattr(similar_documents, "materialize", keep_pairs)
+    groups = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, groups.collect())) == [(1, 4086, 1), (2, 4086, 2), (3, 4106, 1)]
+    assert len(compared) == 1
